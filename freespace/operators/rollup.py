@@ -24,7 +24,9 @@ from freespace.schemas import (
     WRITE_ORDER,
 )
 
-MEAN = F.avg("availability").alias("avg_availability")
+
+def _mean():
+    return F.avg("availability").alias("avg_availability")
 
 
 def hourly_mean(archive: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def hourly_mean(archive: DataFrame) -> DataFrame:
     Nothing is filtered. One aggregate with a map-side partial step, so one
     shuffle of partial sums however the rows are spread.
     """
-    return archive.groupBy(*HOURLY_GROUP).agg(MEAN).select(*HOURLY_MEAN_COLUMNS)
+    return archive.groupBy(*HOURLY_GROUP).agg(_mean()).select(*HOURLY_MEAN_COLUMNS)
 
 
 def rollup_summary(means: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def build_rollup(archive: DataFrame) -> DataFrame:
     read and shuffled once.
     """
     groups = archive.groupBy(*HOURLY_GROUP).agg(
-        MEAN, F.max(F.struct(*WRITE_ORDER)).alias("_last_write")
+        _mean(), F.max(F.struct(*WRITE_ORDER)).alias("_last_write")
     )
     keyed = groups.withColumn("_id", integer_id("facility_id")).where(F.col("_id").isNotNull())
     winners = latest_per_key(
@@ -107,7 +109,7 @@ def calendar_hourly_mean(archive: DataFrame) -> DataFrame:
     return (
         archive.withColumn("ingest_date", utc_date("ingest_minute"))
         .groupBy(*CALENDAR_GROUP)
-        .agg(MEAN)
+        .agg(_mean())
     )
 
 
