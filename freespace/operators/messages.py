@@ -18,7 +18,7 @@ from freespace.functions.clock import (
     utc_hour,
 )
 from freespace.functions.decode import decode_reading, payload_text, reading_fields
-from freespace.functions.json_types import bad_fields, is_object
+from freespace.functions.json_types import bad_field_names, field_types
 from freespace.functions.measures import available_pct
 from freespace.schemas import ARCHIVE_COLUMNS, DECODED_COLUMNS
 
@@ -120,18 +120,19 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
         "partition", "offset", "timestamp",
         F.try_parse_json(payload_text("value")).alias("_payload"),
     )
-    checked = parsed.select(
-        "partition", "offset", "timestamp",
-        is_object(F.col("_payload")).alias("_is_object"),
-        bad_fields(F.col("_payload")).alias("_fields"),
+    typed = parsed.select("partition", "offset", "timestamp", *field_types(F.col("_payload")))
+    # Each message yields zero or one quarantine record. Selecting with a
+    # generator rather than a filter keeps the type checks in one projection:
+    # a filter would be pushed below it with every check inlined.
+    fields = bad_field_names()
+    record = F.struct(
+        F.when(~F.col("_is_object"), F.lit("unreadable")).otherwise(F.lit("bad_field")).alias("problem"),
+        F.when(F.col("_is_object"), fields).alias("fields"),
+    )
+    bad = ~F.col("_is_object") | fields.isNotNull()
+    return typed.select(
+        "partition", "offset", "timestamp", F.inline(F.when(bad, F.array(record)))
     )
-    return checked.select(
-        "partition", "offset", "timestamp",
-        F.when(~F.col("_is_object"), F.lit("unreadable"))
-        .when(F.col("_fields").isNotNull(), F.lit("bad_field"))
-        .alias("problem"),
-        F.when(F.col("_is_object"), F.col("_fields")).alias("fields"),
-    ).where(F.col("problem").isNotNull())
 
 
 # Offsets are dense within a partition, so a fixed range of offsets bounds the

@@ -31,8 +31,12 @@ def table(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.read_messages(spark, table(tables_dir, "feed_messages"))
+    return files.read_messages(spark, table(tables_dir, "feed_messages"), _parallelism(spark))
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.read_polls(spark, table(tables_dir, "feed_polls"))
+    return files.read_polls(spark, table(tables_dir, "feed_polls"), _parallelism(spark))
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,21 @@ from freespace.schemas import (
 )
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks, as Kafka's ``minPartitions`` does.
+
+    Decoding JSON is CPU-bound; a source landed as a few large unsplittable
+    files would otherwise decode in a few tasks. Large inputs already scan in
+    many tasks and are left as they are, so no shuffle is added at scale.
+    """
+    if min_partitions is None or df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
+def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Topic messages landed as Parquet (a message folder)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path), min_partitions)
 
 
 def stream_path(path: str) -> str:
@@ -71,9 +83,9 @@ def read_topic(
     return reader.load()
 
 
-def read_polls(spark: SparkSession, path: str) -> DataFrame:
+def read_polls(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Landed endpoint responses."""
-    return spark.read.schema(POLL_SCHEMA).parquet(path)
+    return spread(spark.read.schema(POLL_SCHEMA).parquet(path), min_partitions)
 
 
 def read_poll_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
