@@ -69,3 +69,9 @@ def assert_same_rows(spark_df: DataFrame, tables_dir: str, sql: str) -> int:
     only_d = list((d - s).elements())[:5]
     assert s == d, f"{len(s_rows)} vs {len(d_rows)} rows; only spark: {only_s}; only duckdb: {only_d}"
     return len(s_rows)
+
+
+def assert_same_frames(a: DataFrame, b: DataFrame) -> None:
+    """Equal as multisets of rows (duplicates counted)."""
+    assert a.columns == b.columns
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
