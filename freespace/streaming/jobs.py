@@ -132,16 +132,19 @@ def start_pipeline(
     return [archive, live]
 
 
-def run_until_stopped(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until any query ends; then stop the others and re-raise its failure."""
+def run_until_stopped(queries: list[StreamingQuery], poll_s: float = 1.0) -> None:
+    """Block until any of ``queries`` ends; then stop the others and re-raise its failure.
+
+    Only these queries are watched, not every query of the session.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            time.sleep(poll_s)
     finally:
-        errors = [q.exception() for q in queries if not q.isActive and q.exception() is not None]
         for q in queries:
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()
+    errors = [q.exception() for q in queries if q.exception() is not None]
     if errors:
         raise errors[0]
 
