@@ -27,15 +27,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """One flat reading row per message, with its message metadata.
 
     No message is dropped: a payload that is null or not a JSON object gives
-    null reading columns. The JSON is parsed once per message, in its own
-    projection, and then flattened.
+    null reading columns. Each payload is parsed once. The parse runs inside
+    a one-row ``inline``: filters on decoded fields then stay above it,
+    whereas through a plain projection Spark would push them below, parse
+    the payload again for the filter, and do so before any repartition.
     """
     parsed = messages.select(
         F.col("timestamp").alias("ingest_ts"),
         F.col("partition").alias("ingest_partition"),
         F.col("offset").alias("ingest_seq"),
         floor_minute("timestamp").alias("ingest_minute"),
-        decode_reading(payload_text("value")).alias("_reading"),
+        F.inline(F.array(F.struct(decode_reading(payload_text("value")).alias("_reading")))),
     )
     return parsed.select(
         "ingest_ts", "ingest_partition", "ingest_seq", "ingest_minute",
