@@ -47,15 +47,24 @@ def merge_live(existing: DataFrame, fresh: DataFrame) -> DataFrame:
 
     Keys found only in ``existing`` are unchanged.
     """
-    both = existing.select(*LIVE_COLUMNS).unionByName(fresh.select(*LIVE_COLUMNS))
-    return latest_per_key(both, LIVE_KEY)
+    return latest_per_key(upserted_candidates(existing, fresh), LIVE_KEY)
 
 
 def latest_per_facility(live: DataFrame) -> DataFrame:
-    """Each facility's most recent live row: greatest minute, then write order."""
+    """Each facility's most recent live row: greatest minute, then write order.
+
+    ``live`` may be the keyed table or its candidates before keying: the row
+    that is greatest over all candidates also wins its own (facility, minute)
+    key, so keying first would only add a shuffle.
+    """
     return latest_by_aggregate(live.select(*LIVE_COLUMNS), ["facility_id"], ["ingest_minute", *WRITE_ORDER])
 
 
+def upserted_candidates(existing: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored live rows together with new candidate rows, before keying."""
+    return existing.select(*LIVE_COLUMNS).unionByName(fresh.select(*LIVE_COLUMNS))
+
+
 def stale_facilities(latest: DataFrame) -> DataFrame:
     """Facilities whose most recent live row is not known to be fresh."""
     return latest.where(~F.coalesce(F.col("is_fresh"), F.lit(False))).select(

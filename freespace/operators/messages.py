@@ -177,10 +177,27 @@ def late_arrivals(messages: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
 
 
 def repeated_payloads(messages: DataFrame) -> DataFrame:
-    """Payloads published two or more times, compared byte for byte."""
+    """Payloads published two or more times, compared byte for byte.
+
+    Most payloads are unique, so grouping every payload by its bytes would
+    shuffle them all. Candidates are found first from a 64-bit hash and the
+    length (a shuffle of a few bytes per distinct payload and task); only
+    messages whose hash and length recur are then grouped by their exact
+    bytes, so hash collisions cost time, never correctness.
+    """
+    present = messages.where(F.col("value").isNotNull()).select(
+        "value", "timestamp", "partition", "offset",
+        F.xxhash64("value").alias("_hash"), F.length("value").alias("_length"),
+    )
+    recurring = (
+        present.groupBy("_hash", "_length")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_hash", "_length")
+    )
     first = F.struct("timestamp", "partition", "offset")
     return (
-        messages.where(F.col("value").isNotNull())
+        present.join(recurring, ["_hash", "_length"], "left_semi")
         .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("copies"),

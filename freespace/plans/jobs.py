@@ -170,16 +170,17 @@ def freshness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.freshness_summary(live.live_candidates(_decoded(spark, tables_dir)))
 
 
-def _merged_live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live.merge_live(_live_state(spark, tables_dir), live.live_candidates(_decoded(spark, tables_dir)))
+def _upserted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return live.upserted_candidates(_live_state(spark, tables_dir), live.live_candidates(_decoded(spark, tables_dir)))
 
 
 def latest_status_per_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live.latest_per_facility(_merged_live(spark, tables_dir))
+    """Each facility's current row after merging the topic into the live table."""
+    return live.latest_per_facility(_upserted(spark, tables_dir))
 
 
 def stale_facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live.stale_facilities(live.latest_per_facility(_merged_live(spark, tables_dir)))
+    return live.stale_facilities(live.latest_per_facility(_upserted(spark, tables_dir)))
 
 
 def rebuild_live_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
