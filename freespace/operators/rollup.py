@@ -67,17 +67,22 @@ def rollup_key_collisions(means: DataFrame) -> DataFrame:
     )
 
 
-def build_rollup(archive: DataFrame) -> DataFrame:
-    """One mean per slot and integer facility id, ready to upsert.
+def hourly_groups(archive: DataFrame) -> DataFrame:
+    """Hourly-mean groups, each with the write order of its latest archive row.
+
+    The order is tracked inside the same aggregate as the mean, so the
+    archive is read and shuffled once for the means, their rejects, their
+    summary and the serving rollup.
+    """
+    return archive.groupBy(*HOURLY_GROUP).agg(_mean(), F.max(F.struct(*WRITE_ORDER)).alias("_last_write"))
+
+
+def rollup_from_groups(groups: DataFrame) -> DataFrame:
+    """One mean per slot and integer facility id from :func:`hourly_groups`.
 
     When several groups share a key, the group holding the archive row with
-    the greatest write order wins, with its name, position and mean. That
-    order is tracked inside the same aggregate as the mean, so the archive is
-    read and shuffled once.
+    the greatest write order wins, with its name, position and mean.
     """
-    groups = archive.groupBy(*HOURLY_GROUP).agg(
-        _mean(), F.max(F.struct(*WRITE_ORDER)).alias("_last_write")
-    )
     keyed = groups.withColumn("_id", integer_id("facility_id")).where(F.col("_id").isNotNull())
     winners = latest_per_key(
         keyed.select(*[c for c in keyed.columns if c != "facility_id"], F.col("_last_write.*")),
@@ -87,6 +92,11 @@ def build_rollup(archive: DataFrame) -> DataFrame:
     return winners.withColumn("facility_id", F.col("_id")).select(*ROLLUP_COLUMNS)
 
 
+def build_rollup(archive: DataFrame) -> DataFrame:
+    """One mean per slot and integer facility id, ready to upsert."""
+    return rollup_from_groups(hourly_groups(archive))
+
+
 def merge_rollup(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh rows replace stored rows with the same key; other stored rows stay.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from freespace.operators import facilities, live, messages, reports, rollup, snapshots, stats
 from freespace.plans.workspace import work_dir
-from freespace.schemas import LIVE_COLUMNS, LIVE_KEY
+from freespace.schemas import HOURLY_MEAN_COLUMNS, LIVE_KEY
 from freespace.sources import files, sinks
 from freespace.streaming import jobs as streams
 
@@ -233,12 +233,21 @@ def rollup_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reduce the archive to the serving table; write rejects apart; report size."""
+    """Reduce the archive to the serving table; write rejects apart; report size.
+
+    The hourly groups are computed once and kept for the three outputs; they
+    hold one row per slot and facility variant, far fewer than the archive.
+    """
     out = work_dir(spark, "rollup")
-    archive = _archive(spark, tables_dir)
-    means = rollup.hourly_mean(archive)
-    rollup.rollup_key_rejects(means).write.parquet(f"{out}/rejects")
-    sinks.upsert_rollup(rollup.build_rollup(archive), f"{out}/table", exists=False)
+    groups = rollup.hourly_groups(_archive(spark, tables_dir)).persist()
+    try:
+        means = groups.select(*HOURLY_MEAN_COLUMNS)
+        rollup.rollup_key_rejects(means).write.parquet(f"{out}/rejects")
+        summary = rollup.rollup_summary(means).first()
+        print(f"hourly means: {summary.row_count} rows over {summary.distinct_hours} distinct hours")
+        sinks.upsert_rollup(rollup.rollup_from_groups(groups), f"{out}/table", exists=False)
+    finally:
+        groups.unpersist()
     return files.read_rollup(spark, f"{out}/table")
 
 
