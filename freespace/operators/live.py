@@ -8,7 +8,7 @@ replaces the whole row, and the latest write wins. Here that becomes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freespace.functions.clock import floor_second, is_fresh, parse_observed
+from freespace.functions.clock import floor_second, is_fresh, parse_observed, utc_date, utc_hour
 from freespace.functions.measures import available_pct
 from freespace.operators.keyed import latest_by_aggregate, latest_per_key
 from freespace.schemas import DECODED_COLUMNS, LIVE_COLUMNS, LIVE_KEY, WRITE_ORDER
@@ -96,3 +96,27 @@ def cluster_by_key(df: DataFrame, group: list[str], order: list[str]) -> DataFra
     """
     cols = [*group, *order]
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+
+
+def weekday_hour_availability(live: DataFrame) -> DataFrame:
+    """Percentage free per facility, ISO day of week (1 = Monday) and hour, in UTC.
+
+    Over live rows (active readings); null percentages are skipped in the
+    mean and the extremes. One aggregate, combined map-side.
+    """
+    minute = F.col("ingest_minute")
+    return (
+        live.select(
+            "facility_id",
+            (F.weekday(utc_date(minute)) + F.lit(1)).alias("day_of_week"),
+            utc_hour(minute).alias("hour_of_day"),
+            "available_pct",
+        )
+        .groupBy("facility_id", "day_of_week", "hour_of_day")
+        .agg(
+            F.count(F.lit(1)).alias("reading_count"),
+            F.avg("available_pct").alias("mean_pct"),
+            F.min("available_pct").alias("min_pct"),
+            F.max("available_pct").alias("max_pct"),
+        )
+    )

@@ -183,6 +183,21 @@ def stale_facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.stale_facilities(live.latest_per_facility(_upserted(spark, tables_dir)))
 
 
+def compact_live_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the topic into a copy of the live table, then compact it into one batch."""
+    out = work_dir(spark, "live_compaction")
+    path = _seeded_live(spark, tables_dir, out)
+    sinks.write_live_batch(live.live_rows(_decoded(spark, tables_dir)), path, "topic")
+    sinks.compact_live(spark, path, f"{out}/compacted")
+    return files.read_live_rows(spark, f"{out}/compacted")
+
+
+def weekday_hour_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage free by facility, weekday and hour over the merged live table."""
+    merged = live.merge_live(_live_state(spark, tables_dir), live.live_candidates(_decoded(spark, tables_dir)))
+    return live.weekday_hour_availability(merged)
+
+
 def rebuild_live_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the keyed live table from archived history."""
     out = work_dir(spark, "live_rebuild")

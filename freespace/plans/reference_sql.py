@@ -387,6 +387,13 @@ SELECT poll_id, fetched_at AS ingest_ts, 0 AS ingest_partition, CAST(pos AS BIGI
     CAST(day(timezone('UTC', fetched_at)) AS INTEGER) AS day_of_month
 FROM elements"""
 
+WEEKDAY_HOUR_AVAILABILITY = f"""WITH {_MERGED_LIVE}
+SELECT facility_id, CAST(isodow(timezone('UTC', ingest_minute)) AS INTEGER) AS day_of_week,
+    CAST(hour(timezone('UTC', ingest_minute)) AS INTEGER) AS hour_of_day,
+    count(*) AS reading_count, avg(available_pct) AS mean_pct, min(available_pct) AS min_pct,
+    max(available_pct) AS max_pct
+FROM merged GROUP BY ALL"""
+
 # Query name -> reference SQL. Jobs whose output is JSON text (message
 # values), approximate (percentiles), a sample (preview) or a forecast have
 # no entry; their tests use round trips, bounds or held-out data instead.
@@ -407,6 +414,8 @@ REFERENCE_SQL = {
     "live_rows": LIVE_ROWS,
     "live_clustered_export": LIVE_ROWS,
     "stream_live_upsert": STREAM_LIVE_UPSERT,
+    "compact_live_table": STREAM_LIVE_UPSERT,
+    "weekday_hour_availability": WEEKDAY_HOUR_AVAILABILITY,
     "latest_status_per_facility": LATEST_STATUS_PER_FACILITY,
     "stream_latest_status": LATEST_STATUS_PER_FACILITY,
     "stale_facilities": STALE_FACILITIES,

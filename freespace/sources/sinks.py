@@ -49,6 +49,19 @@ def write_live_batch(df: DataFrame, path: str, batch: str) -> None:
     df.select(*LIVE_COLUMNS).write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
+def compact_live(spark, source: str, target: str) -> None:
+    """Rewrite a live table's batches as one batch with one row per key.
+
+    Readers of ``target`` then merge nothing. Rows are clustered by facility
+    and minute, so a lookup by facility reads few files. ``source`` is left
+    as it is; point readers at ``target`` once it is written.
+    """
+    from freespace.sources.files import read_live
+
+    rows = cluster_by_key(read_live(spark, source), ["facility_id"], ["ingest_minute"])
+    rows.select(*LIVE_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch=compacted")
+
+
 def write_clustered(df: DataFrame, path: str, group: list[str], order: list[str]) -> None:
     """Write rows with each group together, ascending by ``order`` within files."""
     cluster_by_key(df, group, order).write.mode("overwrite").parquet(path)
