@@ -102,3 +102,28 @@ def test_forecast_beats_profile_free_baseline_on_held_out_hours(spark):
     fc_err = sum(abs(fc[i + 1] - held_out[i][4]) for i in range(6))
     naive_err = sum(abs(last - held_out[i][4]) for i in range(6))
     assert fc_err < naive_err
+
+
+def test_percentiles_on_archive_within_one_percent_of_exact_ranks(spark):
+    import os
+
+    from freespace.sources import files
+    from tests.conftest import data_root
+
+    for dataset in ("sf0.01", "odd"):
+        archive = files.read_archive(spark, os.path.join(data_root(), dataset, "reading_archive.parquet"))
+        got = {(r.facility_id, r.hour_of_day): r for r in stats.availability_percentiles(archive).collect()}
+        pdf = archive.where("facility_id IS NOT NULL AND availability IS NOT NULL").select(
+            "facility_id", "hour_of_day", "availability"
+        ).toPandas()
+        groups = pdf.groupby(["facility_id", "hour_of_day"])["availability"]
+        assert len(got) == groups.ngroups
+        for key, values in groups:
+            data = sorted(values.tolist())
+            n = len(data)
+            row = got[key]
+            assert row.reading_count == n
+            for q, value in ((0.5, row.p50), (0.9, row.p90)):
+                target = math.ceil(q * n)
+                ranks = [i + 1 for i, v in enumerate(data) if v == value]
+                assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (key, q)
