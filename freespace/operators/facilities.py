@@ -88,8 +88,10 @@ def inactive_periods(decoded: DataFrame, bucket_us: int = MICROS_PER_HOUR) -> Da
     )
     before = Window.partitionBy("facility_id").orderBy("_bucket")
     prior = before.rowsBetween(Window.unboundedPreceding, -1)
+    # Summarised from the numbered rows, which are already partitioned by
+    # (facility, bucket): no second scan or decode, no extra shuffle.
     buckets = (
-        rows.groupBy("facility_id", "_bucket")
+        numbered.groupBy("facility_id", "_bucket")
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum("_inactive").alias("_i"),

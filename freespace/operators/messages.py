@@ -163,7 +163,7 @@ def late_arrivals(messages: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     chunks = (
-        rows.groupBy("partition", "_chunk")
+        local.groupBy("partition", "_chunk")
         .agg(F.max("timestamp").alias("_chunk_max"))
         .withColumn("_before_max", F.max("_chunk_max").over(across))
         .select("partition", "_chunk", "_before_max")

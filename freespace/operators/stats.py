@@ -42,17 +42,24 @@ def availability_forecast(history: DataFrame, horizon_hours: int = 6, decay: flo
     hours follow the current state and far hours fall back to the profile.
 
     ``history`` holds archive rows (facility_id, ingest_ts, ingest_partition,
-    ingest_seq, availability, hour_of_day). The profile is an aggregate with a
-    map-side partial step; the per-facility latest reading is an aggregate
-    too, and only one row per facility and horizon hour is ever joined.
+    ingest_seq, availability, hour_of_day). It is read once, by an aggregate
+    with a map-side partial step; only one row per facility and horizon hour
+    is ever joined. Needs the session's checkpoint folder.
     """
     rows = history.where(F.col("facility_id").isNotNull() & F.col("availability").isNotNull())
-    profile = rows.groupBy("facility_id", "hour_of_day").agg(
-        F.avg("availability").alias("profile_mean"), F.count(F.lit(1)).alias("profile_readings")
-    )
-    latest = rows.groupBy("facility_id").agg(
-        F.max_by(F.struct("ingest_ts", "availability"), F.struct(*WRITE_ORDER)).alias("_last")
-    ).select(
+    # One pass over the history: per facility and hour, the mean and the
+    # latest reading; the facility's latest reading is the latest of its
+    # hours. This result is small (24 rows per facility) and is used three
+    # times, so it is checkpointed once rather than recomputed from the
+    # history by each use.
+    by_hour = rows.groupBy("facility_id", "hour_of_day").agg(
+        F.avg("availability").alias("profile_mean"),
+        F.count(F.lit(1)).alias("profile_readings"),
+        F.max_by(F.struct("ingest_ts", "availability"), F.struct(*WRITE_ORDER)).alias("_last"),
+        F.max(F.struct(*WRITE_ORDER)).alias("_last_order"),
+    ).checkpoint(eager=True)
+    profile = by_hour.select("facility_id", "hour_of_day", "profile_mean", "profile_readings")
+    latest = by_hour.groupBy("facility_id").agg(F.max_by("_last", "_last_order").alias("_last")).select(
         "facility_id",
         F.col("_last.ingest_ts").alias("last_observed_at"),
         F.col("_last.availability").alias("last_availability"),

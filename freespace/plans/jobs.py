@@ -11,8 +11,9 @@ back from storage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freespace.functions.decode import encode_reading
 from freespace.operators import facilities, live, messages, reports, rollup, snapshots, stats
-from freespace.plans.workspace import work_dir
+from freespace.plans.workspace import checkpoint_root, work_dir
 from freespace.schemas import HOURLY_MEAN_COLUMNS, LIVE_KEY
 from freespace.sources import files, sinks
 from freespace.streaming import jobs as streams
@@ -97,8 +98,6 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived readings as keyless JSON messages that decode back to the same values."""
-    from freespace.functions.decode import encode_reading
-
     return _archive(spark, tables_dir).select(
         "ingest_partition", "ingest_seq", F.col("ingest_ts").alias("timestamp"), encode_reading().alias("value")
     )
@@ -343,6 +342,7 @@ def availability_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def availability_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast per facility from the archive plus the archived topic messages."""
+    checkpoint_root(spark)
     history = _archive(spark, tables_dir).unionByName(messages.archive_rows(_messages(spark, tables_dir)))
     return stats.availability_forecast(history)
 

@@ -5,7 +5,6 @@ reads as zero typed rows, and a missing path is an error.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from freespace.operators.keyed import latest_per_key
 from freespace.schemas import (
@@ -16,7 +15,6 @@ from freespace.schemas import (
     MESSAGE_SCHEMA,
     POLL_SCHEMA,
     ROLLUP_SCHEMA,
-    ROLLUP_COLUMNS,
 )
 
 
@@ -124,5 +122,3 @@ def read_live(spark: SparkSession, path: str) -> DataFrame:
     """
     return latest_per_key(read_live_rows(spark, path), LIVE_KEY)
 
-
-EPOCH_FIELD = T.StructField("epoch", T.LongType())

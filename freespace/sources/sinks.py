@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from freespace.operators.live import cluster_by_key
 from freespace.operators.rollup import merge_rollup
 from freespace.schemas import LIVE_COLUMNS, ROLLUP_COLUMNS, SLOT_COLUMNS
-from freespace.sources.files import read_rollup
+from freespace.sources.files import read_live, read_rollup
 
 
 def write_archive(df: DataFrame, path: str, partition_by: Sequence[str] = SLOT_COLUMNS, mode: str = "append") -> None:
@@ -56,8 +55,6 @@ def compact_live(spark, source: str, target: str) -> None:
     and minute, so a lookup by facility reads few files. ``source`` is left
     as it is; point readers at ``target`` once it is written.
     """
-    from freespace.sources.files import read_live
-
     rows = cluster_by_key(read_live(spark, source), ["facility_id"], ["ingest_minute"])
     rows.select(*LIVE_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch=compacted")
 
@@ -100,9 +97,3 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     df.printSchema()
     rows.show(n, truncate=False)
     return rows
-
-
-def count_and_hours(means: DataFrame) -> tuple[int, int]:
-    """Row count and distinct hours of hourly means, in one job."""
-    row = means.agg(F.count(F.lit(1)), F.count_distinct("hour_of_day")).first()
-    return int(row[0]), int(row[1])

@@ -34,10 +34,11 @@ from freespace.schemas import (
     SLOT_COLUMNS,
     WRITE_ORDER,
 )
-from freespace.sources.files import EPOCH_FIELD
 from freespace.sources.sinks import write_live_batch
 
 ARCHIVE_TRIGGER = {"processingTime": "600 seconds"}
+# Micro-batch number of the rows a foreachBatch writer stored.
+EPOCH_FIELD = T.StructField("epoch", T.LongType())
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
