@@ -30,6 +30,13 @@ def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
     return df.repartition(min_partitions)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if missing, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
+
+
 def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Topic messages landed as Parquet (a message folder)."""
     return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path), min_partitions)

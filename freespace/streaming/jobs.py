@@ -34,6 +34,7 @@ from freespace.schemas import (
     SLOT_COLUMNS,
     WRITE_ORDER,
 )
+from freespace.sources.files import ensure_folder
 from freespace.sources.sinks import write_live_batch
 
 ARCHIVE_TRIGGER = {"processingTime": "600 seconds"}
@@ -108,6 +109,7 @@ def start_live_upsert(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Upsert active readings into the keyed live table, per micro-batch."""
+    ensure_folder(messages.sparkSession, live_path)
     writer = (
         messages.writeStream.foreachBatch(live_upsert_batch(live_path, rejects_path))
         .option("checkpointLocation", checkpoint)
@@ -207,6 +209,7 @@ def start_hourly_means(
     :func:`read_hourly_means` serves the latest value of every group. Late
     messages update their own slot; no watermark drops them.
     """
+    ensure_folder(messages.sparkSession, result_path)
     means = hourly_mean(archive_rows(messages))
     writer = (
         means.writeStream.outputMode("update")
@@ -235,6 +238,7 @@ def start_latest_status(
     holds however many readings one facility sends. Each micro-batch writes
     the facilities it changed.
     """
+    ensure_folder(messages.sparkSession, status_path)
     rows = live_candidates(decode_messages(messages))
     order = F.struct("ingest_minute", *WRITE_ORDER)
     latest = rows.groupBy("facility_id").agg(

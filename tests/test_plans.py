@@ -74,3 +74,13 @@ def test_recent_refresh_pushes_date_bound_to_both_scans(spark):
     text = plan(df)
     assert text.count("PushedFilters: [IsNotNull(") >= 2
     assert "GreaterThanOrEqual(timestamp" in text and "GreaterThanOrEqual(ingest_ts" in text
+
+
+def test_per_facility_results_combine_map_side(spark):
+    """A facility holding a large share of the feed is reduced before any shuffle."""
+    t = _tables()
+    for name in ["latest_status_per_facility", "facility_directory", "freshness_summary", "source_lag_by_facility"]:
+        text = plan(getattr(jobs, name)(spark, t))
+        assert "partial_" in text, name
+    text = plan(jobs.repeated_payloads(spark, t))
+    assert "partial_count" in text

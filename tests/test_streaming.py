@@ -128,3 +128,23 @@ def test_pipeline_stops_when_a_sink_fails(spark, feed, scratch_dir):
     with pytest.raises(Exception):
         streams.run_until_stopped(queries, poll_s=0.2)
     assert not any(q.isActive for q in queries)
+
+
+def test_empty_stream_changes_nothing(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    state = files.read_live_rows(spark, os.path.join(_tables(), "live_state.parquet"))
+    stream = files.read_message_stream(spark, landing)
+    out = {n: os.path.join(scratch_dir, n) for n in ("means", "status", "live", "archive")}
+    sinks.write_live_batch(state, out["live"], "seed")
+    queries = [
+        streams.start_hourly_means(stream, out["means"], os.path.join(scratch_dir, "c1"), DRAIN),
+        streams.start_latest_status(stream, out["status"], os.path.join(scratch_dir, "c2"), DRAIN),
+        streams.start_live_upsert(stream, out["live"], os.path.join(scratch_dir, "c3"), None, DRAIN),
+        streams.start_archive(stream, out["archive"], os.path.join(scratch_dir, "c4"), DRAIN),
+    ]
+    for q in queries:
+        q.awaitTermination()
+    assert streams.read_hourly_means(spark, out["means"]).count() == 0
+    assert_same_frames(streams.read_latest_status(spark, out["status"], seed=state), live.latest_per_facility(state))
+    assert_same_frames(files.read_live(spark, out["live"]), state.select(*LIVE_COLUMNS))
