@@ -11,6 +11,7 @@ back from storage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freespace.functions.clock import MICROS_PER_DAY
 from freespace.functions.decode import encode_reading
 from freespace.operators import facilities, live, messages, reports, rollup, snapshots, stats
 from freespace.plans.workspace import checkpoint_root, work_dir
@@ -301,7 +302,7 @@ def _recent_history(spark: SparkSession, tables_dir: str, start_date: str) -> Da
     The date bound is applied to the stored timestamps, so both scans skip
     older data before anything is decoded.
     """
-    start = F.to_utc_timestamp(F.lit(start_date).cast("timestamp_ntz"), "UTC")
+    start = F.timestamp_micros(F.unix_date(F.lit(start_date).cast("date")).cast("long") * F.lit(MICROS_PER_DAY))
     archived = _archive(spark, tables_dir).where(F.col("ingest_ts") >= start)
     fresh = messages.archive_rows(_messages(spark, tables_dir).where(F.col("timestamp") >= start))
     return archived.unionByName(fresh)

@@ -18,3 +18,21 @@ def test_matches_reference_sql(spark, name, dataset):
     tables_dir = os.path.join(data_root(), dataset)
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same_rows(df, tables_dir, REFERENCE_SQL[name])
+
+
+ZONE_SENSITIVE = [
+    "minute_and_slot", "archive_messages", "freshness_flags", "live_rows", "calendar_hourly_mean",
+    "incremental_calendar_rollup", "weekday_hour_availability", "archive_polls", "source_lag_by_facility",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_zone(spark, name):
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = getattr(jobs, name)(spark, tables_dir)
+        assert_same_rows(df, tables_dir, REFERENCE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
