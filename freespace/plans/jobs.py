@@ -98,10 +98,13 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived readings as keyless JSON messages that decode back to the same values."""
-    return _archive(spark, tables_dir).select(
+    """Re-publish archived readings as keyless JSON messages; return what was published."""
+    out = work_dir(spark, "republished")
+    messages_out = _archive(spark, tables_dir).select(
         "ingest_partition", "ingest_seq", F.col("ingest_ts").alias("timestamp"), encode_reading().alias("value")
     )
+    sinks.publish_messages(messages_out, path=out)
+    return spark.read.parquet(out).select("ingest_partition", "ingest_seq", "timestamp", "value")
 
 
 def minute_and_slot(spark: SparkSession, tables_dir: str) -> DataFrame:

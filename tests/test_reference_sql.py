@@ -36,3 +36,21 @@ def test_results_do_not_depend_on_session_zone(spark, name):
         assert_same_rows(df, tables_dir, REFERENCE_SQL[name])
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+ANSI_SENSITIVE = [
+    "percent_available", "freshness_flags", "parse_observed_time", "rollup_key_rejects", "build_rollup",
+    "quarantine_bad_messages", "decode_messages", "map_points_all_slots", "poll_record_counts",
+]
+
+
+@pytest.mark.parametrize("name", ANSI_SENSITIVE)
+def test_results_do_not_depend_on_ansi_mode(spark, name):
+    tables_dir = os.path.join(data_root(), "odd")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false" if previous == "true" else "true")
+    try:
+        df = getattr(jobs, name)(spark, tables_dir)
+        assert_same_rows(df, tables_dir, REFERENCE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
