@@ -131,7 +131,11 @@ def start_pipeline(
     :func:`run_until_stopped` to stop both when either fails.
     """
     archive = start_archive(messages, archive_path, f"{checkpoint_root}/archive", trigger)
-    live = start_live_upsert(messages, live_path, f"{checkpoint_root}/live", rejects_path, trigger)
+    try:
+        live = start_live_upsert(messages, live_path, f"{checkpoint_root}/live", rejects_path, trigger)
+    except Exception:
+        archive.stop()
+        raise
     return [archive, live]
 
 

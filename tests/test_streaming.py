@@ -122,14 +122,32 @@ def test_pipeline_stops_when_a_sink_fails(spark, feed, scratch_dir):
     blocker = os.path.join(scratch_dir, "not_a_folder")
     with open(blocker, "w") as fh:
         fh.write("x")
+    # The live sink fails on its first micro-batch, when it writes rejects.
     queries = streams.start_pipeline(
-        stream, os.path.join(scratch_dir, "archive"), os.path.join(blocker, "live"), os.path.join(scratch_dir, "ck")
+        stream,
+        os.path.join(scratch_dir, "archive"),
+        os.path.join(scratch_dir, "live"),
+        os.path.join(scratch_dir, "ck"),
+        rejects_path=os.path.join(blocker, "rejects"),
     )
     with pytest.raises(Exception):
         streams.run_until_stopped(queries, poll_s=0.2)
     assert not any(q.isActive for q in queries)
 
 
+def test_pipeline_start_failure_leaves_nothing_running(spark, feed, scratch_dir):
+    stream = files.read_message_stream(spark, os.path.join(_tables(), "feed_messages.parquet"))
+    blocker = os.path.join(scratch_dir, "not_a_folder")
+    with open(blocker, "w") as fh:
+        fh.write("x")
+    before = {q.id for q in spark.streams.active}
+    with pytest.raises(Exception):
+        streams.start_pipeline(
+            stream, os.path.join(scratch_dir, "archive"), os.path.join(blocker, "live"), os.path.join(scratch_dir, "ck")
+        )
+    assert {q.id for q in spark.streams.active} == before
+
+
 def test_empty_stream_changes_nothing(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
