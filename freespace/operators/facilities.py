@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freespace.functions.clock import MICROS_PER_HOUR, micros_between, parse_observed
+from freespace.functions.clock import MICROS_PER_MINUTE, micros_between, parse_observed
 from freespace.schemas import WRITE_ORDER
 
 
@@ -62,7 +62,13 @@ def source_lag_by_facility(decoded: DataFrame) -> DataFrame:
     )
 
 
-def inactive_periods(decoded: DataFrame, bucket_us: int = MICROS_PER_HOUR) -> DataFrame:
+# Ordering buckets of five minutes, the feed's poll interval. A facility that
+# holds a third of a year of 100 TB still puts only a few hundred MB into one
+# bucket, while its per-bucket summary stays near 105,000 rows a year.
+ORDER_BUCKET_US = 5 * MICROS_PER_MINUTE
+
+
+def inactive_periods(decoded: DataFrame, bucket_us: int = ORDER_BUCKET_US) -> DataFrame:
     """Maximal runs of consecutive inactive readings per facility.
 
     Readings are ordered per facility by (ingest_ts, ingest_partition,
