@@ -127,3 +127,42 @@ def inactive_periods(decoded: DataFrame, bucket_us: int = ORDER_BUCKET_US) -> Da
         )
         .select("facility_id", "started_at", "ended_at", "reading_count", "next_active_at")
     )
+
+
+def capacity_changes(decoded: DataFrame, bucket_us: int = ORDER_BUCKET_US) -> DataFrame:
+    """Readings whose capacity differs from the facility's previous known capacity.
+
+    Over readings with a facility id and a capacity, ordered per facility by
+    (ingest_ts, ingest_partition, ingest_seq); the first such reading of a
+    facility is not a change. The previous value is found within time
+    buckets of ``bucket_us``, and for a bucket's first reading from the last
+    reading of the facility's previous non-empty bucket, so no task orders a
+    whole facility's history.
+    """
+    rows = _identified(decoded).where(F.col("capacity").isNotNull()).select(
+        "facility_id", "ingest_ts", "ingest_partition", "ingest_seq", "capacity",
+        F.floor(F.unix_micros("ingest_ts") / F.lit(bucket_us)).alias("_bucket"),
+    )
+    in_bucket = Window.partitionBy("facility_id", "_bucket").orderBy(*WRITE_ORDER)
+    local = rows.withColumn("_prev_local", F.lag("capacity").over(in_bucket))
+    before = Window.partitionBy("facility_id").orderBy("_bucket")
+    buckets = (
+        local.groupBy("facility_id", "_bucket")
+        .agg(F.max_by("capacity", F.struct(*WRITE_ORDER)).alias("_last"))
+        .select("facility_id", "_bucket", F.lag("_last").over(before).alias("_prev_bucket"))
+    )
+    first_in_bucket = F.col("_prev_local").isNull()
+    previous = F.when(first_in_bucket, F.col("_prev_bucket")).otherwise(F.col("_prev_local"))
+    return (
+        local.join(buckets, ["facility_id", "_bucket"])
+        .withColumn("previous_capacity", previous)
+        .where(F.col("previous_capacity").isNotNull() & (F.col("previous_capacity") != F.col("capacity")))
+        .select(
+            "facility_id",
+            F.col("ingest_ts").alias("changed_at"),
+            "ingest_partition",
+            "ingest_seq",
+            "previous_capacity",
+            "capacity",
+        )
+    )

@@ -223,6 +223,10 @@ def inactive_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facilities.inactive_periods(_decoded(spark, tables_dir))
 
 
+def facility_capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facilities.capacity_changes(_decoded(spark, tables_dir))
+
+
 def source_lag_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facilities.source_lag_by_facility(_decoded(spark, tables_dir))
 

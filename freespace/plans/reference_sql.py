@@ -394,6 +394,16 @@ SELECT facility_id, CAST(isodow(timezone('UTC', ingest_minute)) AS INTEGER) AS d
     max(available_pct) AS max_pct
 FROM merged GROUP BY ALL"""
 
+FACILITY_CAPACITY_CHANGES = f"""WITH {_DECODED},
+ordered AS (
+    SELECT facility_id, ingest_ts AS changed_at, ingest_partition, ingest_seq,
+        lag(capacity) OVER (PARTITION BY facility_id ORDER BY ingest_ts, ingest_partition, ingest_seq)
+            AS previous_capacity,
+        capacity
+    FROM decoded WHERE facility_id IS NOT NULL AND capacity IS NOT NULL
+)
+SELECT * FROM ordered WHERE previous_capacity IS NOT NULL AND previous_capacity <> capacity"""
+
 # Query name -> reference SQL. Jobs whose output is JSON text (message
 # values), approximate (percentiles), a sample (preview) or a forecast have
 # no entry; their tests use round trips, bounds or held-out data instead.
@@ -416,6 +426,7 @@ REFERENCE_SQL = {
     "stream_live_upsert": STREAM_LIVE_UPSERT,
     "compact_live_table": STREAM_LIVE_UPSERT,
     "weekday_hour_availability": WEEKDAY_HOUR_AVAILABILITY,
+    "facility_capacity_changes": FACILITY_CAPACITY_CHANGES,
     "latest_status_per_facility": LATEST_STATUS_PER_FACILITY,
     "stream_latest_status": LATEST_STATUS_PER_FACILITY,
     "stale_facilities": STALE_FACILITIES,

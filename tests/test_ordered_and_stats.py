@@ -127,3 +127,27 @@ def test_percentiles_on_archive_within_one_percent_of_exact_ranks(spark):
                 target = math.ceil(q * n)
                 ranks = [i + 1 for i, v in enumerate(data) if v == value]
                 assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (key, q)
+
+
+def test_capacity_changes_across_buckets_match_brute_force(spark):
+    rnd = random.Random(17)
+    rows = []
+    for i in range(300):
+        ts = T0 + dt.timedelta(minutes=rnd.randint(0, 900))
+        cap = rnd.choice([100, 100, 100, 120, None])
+        rows.append((i, rnd.randint(0, 1), ts, reading(grp_identifiant=rnd.choice(["A", "B"]), grp_exploitation=cap)))
+    decoded = messages.decode_messages(make_messages(spark, rows))
+    got = sorted(
+        (r.facility_id, r.ingest_partition, r.ingest_seq, r.previous_capacity, r.capacity)
+        for r in facilities.capacity_changes(decoded, bucket_us=20 * 60 * 1_000_000).collect()
+    )
+    expected = []
+    for fid in ("A", "B"):
+        mine = sorted(
+            (ts, p, o, r["grp_exploitation"]) for o, p, ts, r in rows
+            if r["grp_identifiant"] == fid and r["grp_exploitation"] is not None
+        )
+        for prev, cur in zip(mine, mine[1:]):
+            if prev[3] != cur[3]:
+                expected.append((fid, cur[1], cur[2], prev[3], cur[3]))
+    assert got == sorted(expected) and expected
