@@ -269,6 +269,8 @@ def read_latest_status(spark: SparkSession, status_path: str, seed: DataFrame |
 
 __all__ = [
     "ARCHIVE_TRIGGER",
+    "EPOCH_FIELD",
+    "await_batches",
     "live_upsert_batch",
     "read_hourly_means",
     "read_latest_status",
