@@ -3,7 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from freespace.schemas import WIRE_SCHEMA
+from collections.abc import Sequence
+
+from pyspark.sql import types as T
+
+from freespace.schemas import COLUMN_TO_WIRE, READING_COLUMNS, WIRE_SCHEMA
 
 
 def _col(c) -> Column:
@@ -16,7 +20,17 @@ def payload_text(value) -> Column:
     return F.when(F.is_valid_utf8(v), v.cast("string"))
 
 
-def decode_reading(text) -> Column:
+def wire_schema(columns: Sequence[str] = READING_COLUMNS) -> T.StructType:
+    """The wire schema restricted to the fields behind ``columns``.
+
+    Parsing against fewer fields is cheaper, and gives the same values for
+    those fields: a field of the wrong type only ever nulls itself.
+    """
+    wanted = {COLUMN_TO_WIRE[c] for c in columns}
+    return T.StructType([f for f in WIRE_SCHEMA.fields if f.name in wanted])
+
+
+def decode_reading(text, schema: T.StructType = WIRE_SCHEMA) -> Column:
     """Decode reading JSON permissively against the ten wire fields.
 
     Names are case-sensitive and unknown fields are ignored. Text that is not
@@ -24,25 +38,14 @@ def decode_reading(text) -> Column:
     or an int field holding a quoted number, a fraction or a value beyond the
     int range, is null on its own while the other fields are kept.
     """
-    return F.from_json(_col(text), WIRE_SCHEMA)
+    return F.from_json(_col(text), schema)
 
 
-def reading_fields(decoded) -> list[Column]:
-    """The eleven flat reading columns of a decoded struct, in table order."""
+def reading_fields(decoded, columns: Sequence[str] = READING_COLUMNS) -> list[Column]:
+    """Flat reading columns of a decoded struct, in the order of ``columns``."""
     d = _col(decoded)
-    return [
-        d["grp_identifiant"].alias("facility_id"),
-        d["grp_nom"].alias("facility_name"),
-        d["grp_statut"].alias("status"),
-        d["grp_disponible"].alias("available"),
-        d["grp_exploitation"].alias("capacity"),
-        d["grp_complet"].alias("full_level"),
-        d["grp_horodatage"].alias("observed_at_text"),
-        d["idobj"].alias("object_id"),
-        d["location"]["lon"].alias("longitude"),
-        d["location"]["lat"].alias("latitude"),
-        d["disponibilite"].alias("availability"),
-    ]
+    coordinates = {"longitude": d["location"]["lon"], "latitude": d["location"]["lat"]}
+    return [(coordinates[c] if c in coordinates else d[COLUMN_TO_WIRE[c]]).alias(c) for c in columns]
 
 
 def encode_reading() -> Column:

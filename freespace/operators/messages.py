@@ -5,6 +5,8 @@ Input frames carry a topic's columns (``value``, ``timestamp``,
 message folder or a stream.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,31 +19,34 @@ from freespace.functions.clock import (
     utc_day_of_month,
     utc_hour,
 )
-from freespace.functions.decode import decode_reading, payload_text, reading_fields
+from freespace.functions.decode import decode_reading, payload_text, reading_fields, wire_schema
 from freespace.functions.json_types import bad_field_names, field_types
 from freespace.functions.measures import available_pct
-from freespace.schemas import ARCHIVE_COLUMNS, DECODED_COLUMNS
+from freespace.schemas import ARCHIVE_COLUMNS, DECODED_COLUMNS, READING_COLUMNS
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """One flat reading row per message, with its message metadata.
 
     No message is dropped: a payload that is null or not a JSON object gives
-    null reading columns. Each payload is parsed once. The parse runs inside
-    a one-row ``inline``: filters on decoded fields then stay above it,
-    whereas through a plain projection Spark would push them below, parse
-    the payload again for the filter, and do so before any repartition.
+    null reading columns. ``columns`` picks the reading columns to decode
+    (all by default); fewer columns parse faster. Each payload is parsed
+    once. The parse runs inside a one-row ``inline``: filters on decoded
+    fields then stay above it, whereas through a plain projection Spark would
+    push them below, parse the payload again for the filter, and do so
+    before any repartition.
     """
+    schema = wire_schema(columns)
     parsed = messages.select(
         F.col("timestamp").alias("ingest_ts"),
         F.col("partition").alias("ingest_partition"),
         F.col("offset").alias("ingest_seq"),
         floor_minute("timestamp").alias("ingest_minute"),
-        F.inline(F.array(F.struct(decode_reading(payload_text("value")).alias("_reading")))),
+        F.inline(F.array(F.struct(decode_reading(payload_text("value"), schema).alias("_reading")))),
     )
     return parsed.select(
         "ingest_ts", "ingest_partition", "ingest_seq", "ingest_minute",
-        *reading_fields("_reading"),
+        *reading_fields("_reading", columns),
     )
 
 

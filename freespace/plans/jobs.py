@@ -41,7 +41,10 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_messages(spark, table(tables_dir, "feed_messages"), _parallelism(spark))
 
 
-def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _decoded(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Decoded topic messages; only ``columns`` of the reading when given."""
+    if columns:
+        return messages.decode_messages(_messages(spark, tables_dir), columns)
     return messages.decode_messages(_messages(spark, tables_dir))
 
 
@@ -123,15 +126,15 @@ def active_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_observed_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.parse_observed_time(_decoded(spark, tables_dir))
+    return messages.parse_observed_time(_decoded(spark, tables_dir, "observed_at_text"))
 
 
 def percent_available(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.percent_available(_decoded(spark, tables_dir))
+    return messages.percent_available(_decoded(spark, tables_dir, "available", "capacity"))
 
 
 def freshness_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.freshness_flags(_decoded(spark, tables_dir))
+    return messages.freshness_flags(_decoded(spark, tables_dir, "observed_at_text"))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,23 +215,25 @@ def rebuild_live_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def facility_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facilities.facility_directory(_decoded(spark, tables_dir))
+    return facilities.facility_directory(
+        _decoded(spark, tables_dir, "facility_id", "facility_name", "object_id", "longitude", "latitude", "capacity")
+    )
 
 
 def facility_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facilities.facility_name_history(_decoded(spark, tables_dir))
+    return facilities.facility_name_history(_decoded(spark, tables_dir, "facility_id", "facility_name"))
 
 
 def inactive_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facilities.inactive_periods(_decoded(spark, tables_dir))
+    return facilities.inactive_periods(_decoded(spark, tables_dir, "facility_id", "status"))
 
 
 def facility_capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facilities.capacity_changes(_decoded(spark, tables_dir))
+    return facilities.capacity_changes(_decoded(spark, tables_dir, "facility_id", "capacity"))
 
 
 def source_lag_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facilities.source_lag_by_facility(_decoded(spark, tables_dir))
+    return facilities.source_lag_by_facility(_decoded(spark, tables_dir, "facility_id", "observed_at_text"))
 
 
 # ---- archive and rollups ---------------------------------------------------------

@@ -53,6 +53,9 @@ WIRE_TO_COLUMN = {
     "disponibilite": "availability",
 }
 
+# Table column -> the wire field it is decoded from.
+COLUMN_TO_WIRE = {**{c: w for w, c in WIRE_TO_COLUMN.items()}, "longitude": "location", "latitude": "location"}
+
 TEXT_WIRE_FIELDS = ["grp_identifiant", "grp_nom", "grp_horodatage", "idobj"]
 INT_WIRE_FIELDS = [
     "grp_statut",

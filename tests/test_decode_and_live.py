@@ -178,3 +178,19 @@ def test_quarantine_names_fields_in_wire_order(spark):
         5: ("unreadable", None),
         7: ("unreadable", None),
     }
+
+
+def test_narrow_decode_equals_projected_full_decode(spark):
+    import os
+
+    from freespace.sources import files
+    from tests.compare import assert_same_frames
+    from tests.conftest import data_root
+
+    msgs = files.read_messages(spark, os.path.join(data_root(), "odd", "feed_messages.parquet"))
+    full = messages.decode_messages(msgs)
+    for cols in (["facility_id", "status"], ["latitude", "capacity", "observed_at_text"], ["longitude"]):
+        narrow = messages.decode_messages(msgs, cols)
+        keep = ["ingest_ts", "ingest_partition", "ingest_seq", "ingest_minute", *cols]
+        assert narrow.columns == keep
+        assert_same_frames(narrow, full.select(*keep))
