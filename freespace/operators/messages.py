@@ -22,7 +22,7 @@ from freespace.functions.clock import (
 from freespace.functions.decode import decode_reading, payload_text, reading_fields, wire_schema
 from freespace.functions.json_types import bad_field_names, field_types
 from freespace.functions.measures import available_pct
-from freespace.schemas import ARCHIVE_COLUMNS, DECODED_COLUMNS, READING_COLUMNS
+from freespace.schemas import ARCHIVE_COLUMNS, READING_COLUMNS
 
 
 def decode_messages(messages: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
@@ -57,7 +57,7 @@ def slot_columns(minute) -> list[Column]:
 
 def with_slot(decoded: DataFrame) -> DataFrame:
     """Add the slot (hour of day, day of month) of each row's ingest minute."""
-    return decoded.select(*DECODED_COLUMNS, *slot_columns(F.col("ingest_minute")))
+    return decoded.select(*decoded.columns, *slot_columns(F.col("ingest_minute")))
 
 
 def archive_rows(messages: DataFrame) -> DataFrame:

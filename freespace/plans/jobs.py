@@ -15,7 +15,7 @@ from freespace.functions.clock import MICROS_PER_DAY
 from freespace.functions.decode import encode_reading
 from freespace.operators import facilities, live, messages, reports, rollup, snapshots, stats
 from freespace.plans.workspace import checkpoint_root, work_dir
-from freespace.schemas import HOURLY_MEAN_COLUMNS, LIVE_KEY
+from freespace.schemas import CALENDAR_GROUP, HOURLY_GROUP, HOURLY_MEAN_COLUMNS, LIVE_KEY, READING_COLUMNS, WRITE_ORDER
 from freespace.sources import files, sinks
 from freespace.streaming import jobs as streams
 
@@ -48,6 +48,23 @@ def _decoded(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return messages.decode_messages(_messages(spark, tables_dir))
 
 
+def _history(spark: SparkSession, tables_dir: str, columns: list[str], since=None) -> DataFrame:
+    """Archive rows together with the topic's messages archived the same way.
+
+    Only ``columns`` are kept, so the messages decode just the reading fields
+    needed. ``since`` (a timestamp column) bounds both scans by message time
+    before anything is decoded.
+    """
+    archived = _archive(spark, tables_dir)
+    fresh = _messages(spark, tables_dir)
+    if since is not None:
+        archived = archived.where(F.col("ingest_ts") >= since)
+        fresh = fresh.where(F.col("timestamp") >= since)
+    reading = [c for c in columns if c in READING_COLUMNS]
+    decoded = messages.with_slot(messages.decode_messages(fresh, reading))
+    return archived.select(*columns).unionByName(decoded.select(*columns))
+
+
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_polls(spark, table(tables_dir, "feed_polls"), _parallelism(spark))
 
@@ -309,15 +326,10 @@ def calendar_hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _recent_history(spark: SparkSession, tables_dir: str, start_date: str) -> DataFrame:
-    """Archive rows and newly archived messages from ``start_date`` (UTC) on.
-
-    The date bound is applied to the stored timestamps, so both scans skip
-    older data before anything is decoded.
-    """
+    """Archive rows and newly archived messages from ``start_date`` (UTC) on."""
     start = F.timestamp_micros(F.unix_date(F.lit(start_date).cast("date")).cast("long") * F.lit(MICROS_PER_DAY))
-    archived = _archive(spark, tables_dir).where(F.col("ingest_ts") >= start)
-    fresh = messages.archive_rows(_messages(spark, tables_dir).where(F.col("timestamp") >= start))
-    return archived.unionByName(fresh)
+    columns = ["ingest_ts", "ingest_minute", *[c for c in CALENDAR_GROUP if c != "ingest_date"], "availability"]
+    return _history(spark, tables_dir, columns, since=start)
 
 
 def incremental_calendar_rollup(spark: SparkSession, tables_dir: str, start_date: str = REFRESH_FROM) -> DataFrame:
@@ -345,8 +357,7 @@ def archive_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def full_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly means over the archive and every topic message, archived alike."""
-    history = _archive(spark, tables_dir).unionByName(messages.archive_rows(_messages(spark, tables_dir)))
-    return rollup.hourly_mean(history)
+    return rollup.hourly_mean(_history(spark, tables_dir, [*HOURLY_GROUP, "availability"]))
 
 
 def availability_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,7 +367,7 @@ def availability_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def availability_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast per facility from the archive plus the archived topic messages."""
     checkpoint_root(spark)
-    history = _archive(spark, tables_dir).unionByName(messages.archive_rows(_messages(spark, tables_dir)))
+    history = _history(spark, tables_dir, ["facility_id", *WRITE_ORDER, "availability", "hour_of_day"])
     return stats.availability_forecast(history)
 
 
