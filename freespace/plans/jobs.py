@@ -103,6 +103,10 @@ def archive_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*rows.columns)
 
 
+def facility_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.facility_uptime(_polls(spark, tables_dir))
+
+
 # ---- topic messages ----------------------------------------------------------
 
 

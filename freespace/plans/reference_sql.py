@@ -404,6 +404,24 @@ ordered AS (
 )
 SELECT * FROM ordered WHERE previous_capacity IS NOT NULL AND previous_capacity <> capacity"""
 
+FACILITY_UPTIME = f"""
+WITH readings AS ({ARCHIVE_POLLS}),
+readable AS (
+    SELECT poll_id, CAST(timezone('UTC', fetched_at) AS DATE) AS poll_date
+    FROM feed_polls
+    WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT' AND json_type(body::JSON, '$.results') = 'ARRAY'
+),
+day_polls AS (SELECT poll_date, count(*) AS day_polls FROM readable GROUP BY poll_date),
+per_poll AS (
+    SELECT facility_id, poll_id, CAST(timezone('UTC', ingest_ts) AS DATE) AS poll_date,
+        max(CASE WHEN status > 0 THEN 1 ELSE 0 END) AS active
+    FROM readings WHERE facility_id IS NOT NULL GROUP BY ALL
+)
+SELECT facility_id, poll_date, day_polls, count(*) AS polls_seen, CAST(sum(active) AS BIGINT) AS active_polls,
+    CAST(sum(active) AS DOUBLE) / day_polls AS uptime
+FROM per_poll JOIN day_polls USING (poll_date)
+GROUP BY facility_id, poll_date, day_polls"""
+
 # Query name -> reference SQL. Jobs whose output is JSON text (message
 # values), approximate (percentiles), a sample (preview) or a forecast have
 # no entry; their tests use round trips, bounds or held-out data instead.
@@ -427,6 +445,7 @@ REFERENCE_SQL = {
     "compact_live_table": STREAM_LIVE_UPSERT,
     "weekday_hour_availability": WEEKDAY_HOUR_AVAILABILITY,
     "facility_capacity_changes": FACILITY_CAPACITY_CHANGES,
+    "facility_uptime": FACILITY_UPTIME,
     "latest_status_per_facility": LATEST_STATUS_PER_FACILITY,
     "stream_latest_status": LATEST_STATUS_PER_FACILITY,
     "stale_facilities": STALE_FACILITIES,

@@ -88,3 +88,20 @@ def test_empty_source_writes_nothing(spark, scratch_dir):
     path = os.path.join(scratch_dir, "archive")
     sinks.write_archive(empty, path)
     assert files.read_archive(spark, path).count() == 0
+
+
+def test_facility_uptime_counts_missing_and_empty_polls(spark):
+    def body(*readings):
+        return json.dumps({"total_count": len(readings), "results": list(readings)})
+
+    polls = make_polls(
+        spark,
+        [
+            (1, T0, 200, body(reading(grp_identifiant="A"), reading(grp_identifiant="B", grp_statut=0))),
+            (2, T0, 200, body(reading(grp_identifiant="A", grp_statut=0), reading(grp_identifiant="A"))),
+            (3, T0, 200, body()),
+            (4, T0, 502, "<html>Bad Gateway</html>"),
+        ],
+    )
+    got = {r.facility_id: (r.day_polls, r.polls_seen, r.active_polls, r.uptime) for r in snapshots.facility_uptime(polls).collect()}
+    assert got == {"A": (3, 2, 2, 2 / 3), "B": (3, 1, 0, 0.0)}
