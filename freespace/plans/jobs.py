@@ -30,6 +30,7 @@ REFRESH_FROM = "2026-02-20"
 
 
 def table(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -92,6 +93,7 @@ def publish_poll_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poll_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every landed poll, how many readings its response carried (null when unreadable)."""
     return snapshots.poll_record_counts(_polls(spark, tables_dir))
 
 
@@ -104,6 +106,7 @@ def archive_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def facility_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per facility and day, the share of readable polls in which it reported an active status."""
     return snapshots.facility_uptime(_polls(spark, tables_dir))
 
 
@@ -111,6 +114,7 @@ def facility_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic message as flat reading columns with its message metadata."""
     return _decoded(spark, tables_dir)
 
 
@@ -132,6 +136,7 @@ def encode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minute_and_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message's ingest minute and slot (hour of day, day of month, UTC)."""
     return messages.minute_and_slot(_messages(spark, tables_dir))
 
 
@@ -143,30 +148,37 @@ def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages whose status is above 0."""
     return messages.active_only(_decoded(spark, tables_dir))
 
 
 def parse_observed_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message's source time text and the instant it parses to (or null)."""
     return messages.parse_observed_time(_decoded(spark, tables_dir, "observed_at_text"))
 
 
 def percent_available(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message's percentage of free spaces, dividing first; null without capacity."""
     return messages.percent_available(_decoded(spark, tables_dir, "available", "capacity"))
 
 
 def freshness_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message's freshness, checked at its own time truncated to the second."""
     return messages.freshness_flags(_decoded(spark, tables_dir, "observed_at_text"))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages created earlier than a message before them on their partition, and by how much."""
     return messages.late_arrivals(_messages(spark, tables_dir))
 
 
 def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads published two or more times, with how often and when."""
     return messages.repeated_payloads(_messages(spark, tables_dir))
 
 
 def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, the offsets and times held, and how many payloads are null."""
     return messages.partition_offsets(_messages(spark, tables_dir))
 
 
@@ -183,6 +195,7 @@ def live_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active readings the live table cannot take because their facility id is null."""
     return live.live_key_rejects(_decoded(spark, tables_dir))
 
 
@@ -194,6 +207,7 @@ def live_clustered_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def freshness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per facility, active readings that arrived fresh, stale or with an unknown source time."""
     return live.freshness_summary(live.live_candidates(_decoded(spark, tables_dir)))
 
 
@@ -207,6 +221,7 @@ def latest_status_per_facility(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stale_facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facilities whose current live row is not known to be fresh."""
     return live.stale_facilities(live.latest_per_facility(_upserted(spark, tables_dir)))
 
 
@@ -236,24 +251,29 @@ def rebuild_live_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def facility_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facilities seen on the topic with the attributes of their latest message."""
     return facilities.facility_directory(
         _decoded(spark, tables_dir, "facility_id", "facility_name", "object_id", "longitude", "latitude", "capacity")
     )
 
 
 def facility_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name each facility id was published under, with when it was seen."""
     return facilities.facility_name_history(_decoded(spark, tables_dir, "facility_id", "facility_name"))
 
 
 def inactive_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per facility, the unbroken runs of inactive readings and the reading that ended each."""
     return facilities.inactive_periods(_decoded(spark, tables_dir, "facility_id", "status"))
 
 
 def facility_capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose capacity differs from the facility's previous known capacity."""
     return facilities.capacity_changes(_decoded(spark, tables_dir, "facility_id", "capacity"))
 
 
 def source_lag_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per facility, how far the source time runs behind the message time."""
     return facilities.source_lag_by_facility(_decoded(spark, tables_dir, "facility_id", "observed_at_text"))
 
 
@@ -261,22 +281,27 @@ def source_lag_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Print the archive's schema and a few rows; return those rows."""
     return sinks.preview(_archive(spark, tables_dir), PREVIEW_ROWS)
 
 
 def hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean availability per slot and (name, id, position) over the whole archive."""
     return rollup.hourly_mean(_archive(spark, tables_dir))
 
 
 def rollup_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and distinct hours of the hourly means."""
     return rollup.rollup_summary(rollup.hourly_mean(_archive(spark, tables_dir)))
 
 
 def rollup_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly-mean groups whose facility id is not an integer."""
     return rollup.rollup_key_rejects(rollup.hourly_mean(_archive(spark, tables_dir)))
 
 
 def rollup_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving-table keys that two or more hourly-mean groups map to."""
     return rollup.rollup_key_collisions(rollup.hourly_mean(_archive(spark, tables_dir)))
 
 
@@ -326,6 +351,7 @@ def archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar_hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly means per calendar date instead of day of month."""
     return rollup.calendar_hourly_mean(_archive(spark, tables_dir))
 
 
@@ -356,6 +382,7 @@ def incremental_calendar_rollup(spark: SparkSession, tables_dir: str, start_date
 
 
 def archive_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive with rows appended twice by retried writes collapsed."""
     return rollup.archive_dedup(_archive(spark, tables_dir))
 
 
@@ -365,6 +392,7 @@ def full_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def availability_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of free spaces per facility and hour."""
     return stats.availability_percentiles(_archive(spark, tables_dir))
 
 
@@ -379,26 +407,32 @@ def availability_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One facility's means through the hours of one day, ascending by hour."""
     return reports.hourly_profile(_rollup_state(spark, tables_dir), PROFILE_FACILITY, PROFILE_DAY)
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located facilities of one slot with rounded means and marker labels."""
     return reports.map_points(_rollup_state(spark, tables_dir), MAP_DAY, MAP_HOUR)
 
 
 def slot_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored means of one slot, located or not."""
     return reports.slot_means(_rollup_state(spark, tables_dir), MAP_DAY, MAP_HOUR)
 
 
 def rounded_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored mean with whole-number free spaces, halves to even."""
     return reports.rounded_means(_rollup_state(spark, tables_dir))
 
 
 def map_points_all_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map points for every slot at once."""
     return reports.map_points_all_slots(_rollup_state(spark, tables_dir))
 
 
 def hourly_profile_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per facility and day, the 24 hourly means as one array."""
     return reports.hourly_profile_grid(_rollup_state(spark, tables_dir))
 
 
@@ -462,6 +496,7 @@ def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_polls_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish one message per reading as responses land, as a stream; return the messages."""
     out = work_dir(spark, "stream_polls")
     polls = files.read_poll_stream(spark, table(tables_dir, "feed_polls"))
     q = streams.start_polls_to_messages(polls, f"{out}/messages", f"{out}/checkpoint", DRAIN)
@@ -470,6 +505,7 @@ def stream_polls_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep hourly means up to date as messages arrive, as a stream; return the current means."""
     out = work_dir(spark, "stream_means")
     q = streams.start_hourly_means(_message_stream(spark, tables_dir), f"{out}/means", f"{out}/checkpoint", DRAIN)
     q.awaitTermination()
@@ -477,6 +513,7 @@ def stream_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain each facility's current live row as a stream; return the current rows."""
     out = work_dir(spark, "stream_status")
     q = streams.start_latest_status(_message_stream(spark, tables_dir), f"{out}/status", f"{out}/checkpoint", DRAIN)
     q.awaitTermination()
