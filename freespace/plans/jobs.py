@@ -110,6 +110,11 @@ def facility_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.facility_uptime(_polls(spark, tables_dir))
 
 
+def facility_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of consecutive readable polls that each facility was missing from."""
+    return snapshots.facility_gaps(_polls(spark, tables_dir))
+
+
 # ---- topic messages ----------------------------------------------------------
 
 

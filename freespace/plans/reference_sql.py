@@ -422,6 +422,35 @@ SELECT facility_id, poll_date, day_polls, count(*) AS polls_seen, CAST(sum(activ
 FROM per_poll JOIN day_polls USING (poll_date)
 GROUP BY facility_id, poll_date, day_polls"""
 
+FACILITY_GAPS = f"""
+WITH readings AS ({ARCHIVE_POLLS}),
+numbered AS (
+    SELECT poll_id, fetched_at, row_number() OVER (ORDER BY fetched_at, poll_id) AS poll_no
+    FROM feed_polls
+    WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT' AND json_type(body::JSON, '$.results') = 'ARRAY'
+),
+seen AS (
+    SELECT DISTINCT r.facility_id, n.poll_no
+    FROM readings r JOIN numbered n USING (poll_id)
+    WHERE r.facility_id IS NOT NULL
+),
+ordered AS (
+    SELECT facility_id, poll_no,
+        lag(poll_no) OVER (PARTITION BY facility_id ORDER BY poll_no) AS prev,
+        lead(poll_no) OVER (PARTITION BY facility_id ORDER BY poll_no) AS next
+    FROM seen
+),
+stretches AS (
+    SELECT facility_id, prev + 1 AS first_no, poll_no - 1 AS final_no, false AS ongoing
+    FROM ordered WHERE prev IS NOT NULL AND poll_no - prev > 1
+    UNION ALL
+    SELECT facility_id, poll_no + 1, (SELECT max(poll_no) FROM numbered), true
+    FROM ordered WHERE next IS NULL AND poll_no < (SELECT max(poll_no) FROM numbered)
+)
+SELECT s.facility_id, a.fetched_at AS first_missing_at, b.fetched_at AS last_missing_at,
+    s.final_no - s.first_no + 1 AS missed_polls, s.ongoing
+FROM stretches s JOIN numbered a ON a.poll_no = s.first_no JOIN numbered b ON b.poll_no = s.final_no"""
+
 # Query name -> reference SQL. Jobs whose output is JSON text (message
 # values), approximate (percentiles), a sample (preview) or a forecast have
 # no entry; their tests use round trips, bounds or held-out data instead.
@@ -446,6 +475,7 @@ REFERENCE_SQL = {
     "weekday_hour_availability": WEEKDAY_HOUR_AVAILABILITY,
     "facility_capacity_changes": FACILITY_CAPACITY_CHANGES,
     "facility_uptime": FACILITY_UPTIME,
+    "facility_gaps": FACILITY_GAPS,
     "latest_status_per_facility": LATEST_STATUS_PER_FACILITY,
     "stream_latest_status": LATEST_STATUS_PER_FACILITY,
     "stale_facilities": STALE_FACILITIES,

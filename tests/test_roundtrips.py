@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from freespace.functions.decode import encode_reading
 from freespace.operators import snapshots
@@ -105,3 +106,36 @@ def test_facility_uptime_counts_missing_and_empty_polls(spark):
     )
     got = {r.facility_id: (r.day_polls, r.polls_seen, r.active_polls, r.uptime) for r in snapshots.facility_uptime(polls).collect()}
     assert got == {"A": (3, 2, 2, 2 / 3), "B": (3, 1, 0, 0.0)}
+
+
+def test_facility_gaps_across_days(spark):
+    def body(*ids):
+        return json.dumps({"total_count": len(ids), "results": [reading(grp_identifiant=i) for i in ids]})
+
+    day = dt.timedelta(days=1)
+    polls = make_polls(
+        spark,
+        [
+            (1, T0, 200, body("A", "B")),
+            (2, T0 + dt.timedelta(hours=1), 200, body("B")),
+            (3, T0 + day, 200, body("B")),
+            (4, T0 + day + dt.timedelta(hours=1), 502, "<html>Bad Gateway</html>"),
+            (5, T0 + 2 * day, 200, body("A", "B")),
+            (6, T0 + 3 * day, 200, body("A")),
+            (7, T0 + 3 * day + dt.timedelta(hours=2), 200, body()),
+        ],
+    )
+    gaps = snapshots.facility_gaps(polls).select(
+        "facility_id", F.unix_micros("first_missing_at"), F.unix_micros("last_missing_at"), "missed_polls", "ongoing"
+    )
+    got = sorted(tuple(r) for r in gaps.collect())
+    us = lambda t: int(t.timestamp()) * 1_000_000
+    ts = {1: T0, 2: T0 + dt.timedelta(hours=1), 3: T0 + day, 6: T0 + 3 * day, 7: T0 + 3 * day + dt.timedelta(hours=2)}
+    expected = sorted(
+        [
+            ("A", us(ts[2]), us(ts[3]), 2, False),
+            ("B", us(ts[6]), us(ts[7]), 2, True),
+            ("A", us(ts[7]), us(ts[7]), 1, True),
+        ]
+    )
+    assert got == expected
