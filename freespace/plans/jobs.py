@@ -196,7 +196,8 @@ def live_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = _decoded(spark, tables_dir)
     sinks.write_live_batch(live.live_rows(decoded), f"{out}/table", "build")
     live.live_key_rejects(decoded).write.parquet(f"{out}/rejects")
-    return files.read_live(spark, f"{out}/table")
+    # The table holds this one keyed batch, so its rows need no merging.
+    return files.read_live_rows(spark, f"{out}/table")
 
 
 def live_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +250,7 @@ def rebuild_live_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame
     """Rebuild the keyed live table from archived history."""
     out = work_dir(spark, "live_rebuild")
     sinks.write_live_batch(live.live_rows(_archive(spark, tables_dir)), out, "rebuild")
-    return files.read_live(spark, out)
+    return files.read_live_rows(spark, out)
 
 
 # ---- facilities ----------------------------------------------------------------
