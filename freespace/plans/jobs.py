@@ -324,7 +324,7 @@ def build_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         rollup.rollup_key_rejects(means).write.parquet(f"{out}/rejects")
         summary = rollup.rollup_summary(means).first()
         print(f"hourly means: {summary.row_count} rows over {summary.distinct_hours} distinct hours")
-        sinks.upsert_rollup(rollup.rollup_from_groups(groups), f"{out}/table", exists=False)
+        sinks.upsert_rollup(rollup.rollup_from_groups(groups), f"{out}/table")
     finally:
         groups.unpersist()
     return files.read_rollup(spark, f"{out}/table")
@@ -333,8 +333,8 @@ def build_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rollup_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rerun the rollup against a copy of the stored serving table."""
     out = work_dir(spark, "rollup_merge")
-    sinks.upsert_rollup(_rollup_state(spark, tables_dir), f"{out}/table", exists=False)
-    sinks.upsert_rollup(rollup.build_rollup(_archive(spark, tables_dir)), f"{out}/table", exists=True)
+    sinks.upsert_rollup(_rollup_state(spark, tables_dir), f"{out}/table")
+    sinks.upsert_rollup(rollup.build_rollup(_archive(spark, tables_dir)), f"{out}/table")
     return files.read_rollup(spark, f"{out}/table")
 
 

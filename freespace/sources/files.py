@@ -30,11 +30,22 @@ def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
     return df.repartition(min_partitions)
 
 
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` (and parents) if missing, on whatever file system it names."""
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    target, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(target))
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if missing, on whatever file system it names."""
+    target, fs = _hadoop_path(spark, path)
+    fs.mkdirs(target)
 
 
 def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from freespace.operators.live import cluster_by_key
 from freespace.operators.rollup import merge_rollup
 from freespace.schemas import LIVE_COLUMNS, ROLLUP_COLUMNS, SLOT_COLUMNS
-from freespace.sources.files import read_live, read_rollup
+from freespace.sources.files import path_exists, read_live, read_rollup
 
 
 def write_archive(df: DataFrame, path: str, partition_by: Sequence[str] = SLOT_COLUMNS, mode: str = "append") -> None:
@@ -64,7 +64,7 @@ def write_clustered(df: DataFrame, path: str, group: list[str], order: list[str]
     cluster_by_key(df, group, order).write.mode("overwrite").parquet(path)
 
 
-def upsert_rollup(fresh: DataFrame, path: str, exists: bool) -> DataFrame:
+def upsert_rollup(fresh: DataFrame, path: str) -> DataFrame:
     """Upsert rollup rows into the serving table at ``path``, by key.
 
     The table is partitioned by day of month. Only the days the fresh rows
@@ -74,8 +74,8 @@ def upsert_rollup(fresh: DataFrame, path: str, exists: bool) -> DataFrame:
     Returns the merged rows of the touched days.
     """
     fresh = fresh.select(*ROLLUP_COLUMNS)
-    if exists:
-        spark = fresh.sparkSession
+    spark = fresh.sparkSession
+    if path_exists(spark, path):
         days = fresh.select("day_of_month").distinct()
         stored = read_rollup(spark, path).join(days, "day_of_month", "left_semi")
         merged = merge_rollup(stored, fresh).checkpoint(eager=True)
