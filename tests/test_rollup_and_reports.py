@@ -118,3 +118,23 @@ def test_dedup_keeps_distinct_messages_with_equal_payloads(spark):
     rows = [(1, 0, T0, reading()), (2, 0, T0, reading())]
     a = archive(spark, rows)
     assert rollup.archive_dedup(a.unionByName(a)).count() == 2
+
+
+def test_upsert_rollup_on_disk(spark, scratch_dir):
+    import os
+
+    from freespace.sources import files, sinks
+
+    path = os.path.join(scratch_dir, "serving")
+    stored = _rollup(spark, [(1, 1, 1, "a", 1.0, 1.0, 1.0), (2, 1, 1, "b", 1.0, 1.0, 2.0), (1, 2, 1, "c", 1.0, 1.0, 3.0)])
+    sinks.upsert_rollup(stored, path)
+    day2 = sorted(os.listdir(os.path.join(path, "day_of_month=2")))
+    fresh = _rollup(spark, [(1, 1, 1, "new", 1.0, 1.0, 9.0), (5, 1, 7, "added", None, None, None)])
+    sinks.upsert_rollup(fresh, path)
+    once = files.read_rollup(spark, path)
+    got = sorted((r.hour_of_day, r.day_of_month, r.facility_id, r.facility_name) for r in once.collect())
+    assert got == [(1, 1, 1, "new"), (1, 2, 1, "c"), (2, 1, 1, "b"), (5, 1, 7, "added")]
+    assert sorted(os.listdir(os.path.join(path, "day_of_month=2"))) == day2
+    sinks.upsert_rollup(fresh, path)
+    again = sorted((r.hour_of_day, r.day_of_month, r.facility_id, r.facility_name) for r in files.read_rollup(spark, path).collect())
+    assert again == got
