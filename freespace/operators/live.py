@@ -72,19 +72,27 @@ def stale_facilities(latest: DataFrame) -> DataFrame:
     )
 
 
-def freshness_summary(candidates: DataFrame) -> DataFrame:
+def freshness_summary(readings: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Per facility, active readings that arrived fresh, stale or unknown.
 
-    Counted before one row is kept per key, so repeated payloads count each
-    time.
+    Over the readings the live table takes (status above 0, a facility id),
+    counted before one row is kept per key, so repeated payloads count each
+    time. Needs only facility_id, status, observed_at_text and ingest_ts,
+    so callers may decode just those. ``as_of`` as in :func:`live_candidates`.
     """
-    fresh = F.col("is_fresh")
-    return candidates.groupBy("facility_id").agg(
-        F.count(F.lit(1)).alias("active_count"),
-        F.count_if(fresh).alias("fresh_count"),
-        F.count_if(~fresh).alias("stale_count"),
-        F.count_if(fresh.isNull()).alias("unknown_count"),
-        F.max("ingest_ts").alias("last_ingest_ts"),
+    check = floor_second("ingest_ts") if as_of is None else as_of
+    fresh = is_fresh(parse_observed("observed_at_text"), check)
+    return (
+        readings.where((F.col("status") > 0) & F.col("facility_id").isNotNull())
+        .select("facility_id", "ingest_ts", fresh.alias("_fresh"))
+        .groupBy("facility_id")
+        .agg(
+            F.count(F.lit(1)).alias("active_count"),
+            F.count_if(F.col("_fresh")).alias("fresh_count"),
+            F.count_if(~F.col("_fresh")).alias("stale_count"),
+            F.count_if(F.col("_fresh").isNull()).alias("unknown_count"),
+            F.max("ingest_ts").alias("last_ingest_ts"),
+        )
     )
 
 

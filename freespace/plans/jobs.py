@@ -214,7 +214,7 @@ def live_clustered_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def freshness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per facility, active readings that arrived fresh, stale or with an unknown source time."""
-    return live.freshness_summary(live.live_candidates(_decoded(spark, tables_dir)))
+    return live.freshness_summary(_decoded(spark, tables_dir, "facility_id", "status", "observed_at_text"))
 
 
 def _upserted(spark: SparkSession, tables_dir: str) -> DataFrame:
