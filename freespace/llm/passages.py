@@ -69,6 +69,8 @@ def _level(docs: DataFrame, length: int, before: int | None, window: int) -> Dat
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if before:
+                batch = batch.filter(batch.column("repeated").is_valid())
             found, offset = [], 0
             for part in text_slices(batch, "text"):
                 row, at, h = _runs(part, length, before, window)
@@ -86,9 +88,11 @@ def _level(docs: DataFrame, length: int, before: int | None, window: int) -> Dat
             again = (place != place[first]) | (at != at[first])
             if length < window:
                 again |= np.bincount(first, minlength=len(h))[first] > 1
-            spread = mix(h + np.arange(len(h), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            h = np.where(new, h, mix(h + np.arange(len(h), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+            # Back in the order of the texts, in which ids and places take less room in the shuffle.
+            given = np.argsort(order)
             yield pa.record_batch([
-                batch.column("id").take(pa.array(row)), pa.array(at.astype(np.int32)), pa.array(np.where(new, h, spread).view(np.int64)), pa.array(again),
+                batch.column("id").take(pa.array(row[given])), pa.array(at[given].astype(np.int32)), pa.array(h[given].view(np.int64)), pa.array(again[given]),
             ], names=["id", "at", "h", "again"])
 
     return docs.mapInArrow(look, f"id {docs.schema['id'].dataType.simpleString()}, at int, h long, again boolean")
@@ -108,7 +112,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, first_level: i
         else:
             counts = F.col("again") | (F.rank().over(same.orderBy(F.asc_nulls_first("id"), "at")) > 1)
         repeated = runs.withColumn("counts", counts).where("counts").groupBy("id").agg(F.collect_list("at").alias("repeated"))
-        searched, before = docs.join(repeated, "id"), length
+        # A left join, so that all joins read one shuffle of the texts; the next level skips documents without runs.
+        searched, before = docs.join(repeated, "id", "left"), length
     return repeated
 
 
