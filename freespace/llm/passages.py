@@ -22,6 +22,8 @@ from freespace.llm.words import Words, mix, text_slices, window_hashes
 
 WINDOW_WORDS = 20
 FIRST_LEVEL = 10
+#: Before the last level 48 bits of a hash do: two runs taken for equal are told apart later.
+_SHORT = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def levels(window: int, first: int) -> list[int]:
@@ -60,7 +62,7 @@ def _runs(part: pa.RecordBatch, length: int, before: int | None, window: int) ->
 
 
 def _level(docs: DataFrame, length: int, before: int | None, window: int) -> DataFrame:
-    """(id, at, h, again): runs of one level; ``again`` if the same batch settles that they count.
+    """(h, id, at, again): runs of one level; ``again`` if the same batch settles that they count.
 
     Of equal runs in a batch of rows only the first is left open, so a passage in a third of
     all documents sends one open row for each batch to the task that compares it. The others
@@ -89,13 +91,15 @@ def _level(docs: DataFrame, length: int, before: int | None, window: int) -> Dat
             if length < window:
                 again |= np.bincount(first, minlength=len(h))[first] > 1
             h = np.where(new, h, mix(h + np.arange(len(h), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+            if length < window:
+                h = h & _SHORT
             # Back in the order of the texts, in which ids and places take less room in the shuffle.
             given = np.argsort(order)
             yield pa.record_batch([
-                batch.column("id").take(pa.array(row[given])), pa.array(at[given].astype(np.int32)), pa.array(h[given].view(np.int64)), pa.array(again[given]),
-            ], names=["id", "at", "h", "again"])
+                pa.array(h[given].view(np.int64)), batch.column("id").take(pa.array(row[given])), pa.array(at[given].astype(np.int32)), pa.array(again[given]),
+            ], names=["h", "id", "at", "again"])
 
-    return docs.mapInArrow(look, f"id {docs.schema['id'].dataType.simpleString()}, at int, h long, again boolean")
+    return docs.mapInArrow(look, f"h long, id {docs.schema['id'].dataType.simpleString()}, at int, again boolean")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, first_level: int = FIRST_LEVEL) -> DataFrame:
