@@ -33,11 +33,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet files")
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--target", help="lasting table or archive that the job updates, for jobs that keep one")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
     args = parser.parse_args(argv)
 
+    keeps = "target" in inspect.signature(known[args.job]).parameters
+    if args.target and not keeps:
+        parser.error(f"{args.job} keeps no table, so it takes no --target")
+
     spark = SparkSession.builder.appName(f"freespace-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.tables_dir)
+    result = known[args.job](spark, args.tables_dir, **({"target": args.target} if args.target else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 from freespace.schemas import COLUMN_TO_WIRE, READING_COLUMNS, WIRE_SCHEMA
 
 
+#: Quotes and numbers as the JSON standard has them: no 'single quotes', no bare or quoted NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -38,7 +42,7 @@ def decode_reading(text, schema: T.StructType = WIRE_SCHEMA) -> Column:
     or an int field holding a quoted number, a fraction or a value beyond the
     int range, is null on its own while the other fields are kept.
     """
-    return F.from_json(_col(text), schema)
+    return F.from_json(_col(text), schema, STRICT_JSON)
 
 
 def reading_fields(decoded, columns: Sequence[str] = READING_COLUMNS) -> list[Column]:

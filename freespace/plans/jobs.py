@@ -8,6 +8,8 @@ folder under the session's checkpoint folder and return what they wrote, read
 back from storage.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +36,8 @@ def table(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _parallelism(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.read_messages(spark, table(tables_dir, "feed_messages"), _parallelism(spark))
+    return files.read_messages(spark, table(tables_dir, "feed_messages"))
 
 
 def _decoded(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -67,7 +65,7 @@ def _history(spark: SparkSession, tables_dir: str, columns: list[str], since=Non
 
 
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.read_polls(spark, table(tables_dir, "feed_polls"), _parallelism(spark))
+    return files.read_polls(spark, table(tables_dir, "feed_polls"))
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +100,7 @@ def archive_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "poll_archive")
     rows = snapshots.poll_archive_rows(_polls(spark, tables_dir))
     sinks.write_archive(rows, out)
-    return spark.read.parquet(out).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
 def facility_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,9 +143,9 @@ def minute_and_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.minute_and_slot(_messages(spark, tables_dir))
 
 
-def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode every message and append it to a partitioned archive; return the rows appended."""
-    out = work_dir(spark, "archive")
+def archive_messages(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Decode every message and append it to the archive at ``target``, or to a new one; return the archive."""
+    out = target or work_dir(spark, "archive")
     sinks.write_archive(messages.archive_rows(_messages(spark, tables_dir)), out)
     return files.read_archive(spark, out)
 
@@ -311,17 +309,20 @@ def rollup_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.rollup_key_collisions(rollup.hourly_mean(_archive(spark, tables_dir)))
 
 
-def build_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_rollup(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Reduce the archive to the serving table; write rejects apart; report size.
 
+    ``target`` is a folder to keep: a later run upserts the table in it by key and adds its
+    rejects in a folder of their own. Without one, each run builds a new table.
+
     The hourly groups are computed once and kept for the three outputs; they
     hold one row per slot and facility variant, far fewer than the archive.
     """
-    out = work_dir(spark, "rollup")
+    out = target or work_dir(spark, "rollup")
     groups = rollup.hourly_groups(_archive(spark, tables_dir)).persist()
     try:
         means = groups.select(*HOURLY_MEAN_COLUMNS)
-        rollup.rollup_key_rejects(means).write.parquet(f"{out}/rejects")
+        rollup.rollup_key_rejects(means).write.parquet(f"{out}/rejects/run={uuid.uuid4().hex}")
         summary = rollup.rollup_summary(means).first()
         print(f"hourly means: {summary.row_count} rows over {summary.distinct_hours} distinct hours")
         sinks.upsert_rollup(rollup.rollup_from_groups(groups), f"{out}/table")
@@ -368,13 +369,16 @@ def _recent_history(spark: SparkSession, tables_dir: str, start_date: str) -> Da
     return _history(spark, tables_dir, columns, since=start)
 
 
-def incremental_calendar_rollup(spark: SparkSession, tables_dir: str, start_date: str = REFRESH_FROM) -> DataFrame:
+def incremental_calendar_rollup(
+    spark: SparkSession, tables_dir: str, start_date: str = REFRESH_FROM, target: str | None = None,
+) -> DataFrame:
     """Refresh calendar-grain means for dates from ``start_date`` on.
 
     Whole dates at or after ``start_date`` are overwritten in the calendar
-    rollup (partitioned by date); earlier dates are left as stored.
+    rollup (partitioned by date) at ``target``; earlier dates are left as stored there.
+    Without a target the refreshed dates make a new table.
     """
-    out = work_dir(spark, "calendar_rollup")
+    out = target or work_dir(spark, "calendar_rollup")
     means = rollup.calendar_hourly_mean(_recent_history(spark, tables_dir, start_date))
     means = means.where(F.col("ingest_date") >= F.lit(start_date).cast("date"))
     (
@@ -384,7 +388,7 @@ def incremental_calendar_rollup(spark: SparkSession, tables_dir: str, start_date
         .partitionBy("ingest_date")
         .parquet(out)
     )
-    return spark.read.parquet(out).select(*means.columns)
+    return spark.read.schema(means.schema).parquet(out).select(*means.columns)
 
 
 def archive_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,8 +500,7 @@ def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries = streams.start_pipeline(
         _message_stream(spark, tables_dir), f"{out}/archive", path, f"{out}/checkpoints", f"{out}/rejects", DRAIN
     )
-    for q in queries:
-        q.awaitTermination()
+    streams.run_until_stopped(queries, poll_s=0.2)
     return files.read_archive(spark, f"{out}/archive")
 
 

@@ -18,18 +18,6 @@ from freespace.schemas import (
 )
 
 
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks, as Kafka's ``minPartitions`` does.
-
-    Decoding JSON is CPU-bound; a source landed as a few large unsplittable
-    files would otherwise decode in a few tasks. Large inputs already scan in
-    many tasks and are left as they are, so no shuffle is added at scale.
-    """
-    if min_partitions is None or df.rdd.getNumPartitions() >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
-
-
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
@@ -42,15 +30,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
+def file_time(spark: SparkSession, path: str) -> int:
+    """When the file at ``path`` was last written, in milliseconds since 1970."""
+    target, fs = _hadoop_path(spark, path)
+    return fs.getFileStatus(target).getModificationTime()
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) if missing, on whatever file system it names."""
     target, fs = _hadoop_path(spark, path)
     fs.mkdirs(target)
 
 
-def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Topic messages landed as Parquet (a message folder)."""
-    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path), min_partitions)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
 def stream_path(path: str) -> str:
@@ -99,9 +93,9 @@ def read_topic(
     return reader.load()
 
 
-def read_polls(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_polls(spark: SparkSession, path: str) -> DataFrame:
     """Landed endpoint responses."""
-    return spread(spark.read.schema(POLL_SCHEMA).parquet(path), min_partitions)
+    return spark.read.schema(POLL_SCHEMA).parquet(path)
 
 
 def read_poll_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -76,6 +76,8 @@ def upsert_rollup(fresh: DataFrame, path: str) -> DataFrame:
     fresh = fresh.select(*ROLLUP_COLUMNS)
     spark = fresh.sparkSession
     if path_exists(spark, path):
+        # Read three times below; without this each read would aggregate the archive again.
+        fresh = fresh.checkpoint(eager=True)
         days = fresh.select("day_of_month").distinct()
         stored = read_rollup(spark, path).join(days, "day_of_month", "left_semi")
         merged = merge_rollup(stored, fresh).checkpoint(eager=True)

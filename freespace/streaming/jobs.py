@@ -34,11 +34,12 @@ from freespace.schemas import (
     SLOT_COLUMNS,
     WRITE_ORDER,
 )
-from freespace.sources.files import ensure_folder
+from freespace.sources.files import ensure_folder, file_time
 from freespace.sources.sinks import write_live_batch
 
 ARCHIVE_TRIGGER = {"processingTime": "600 seconds"}
-# Micro-batch number of the rows a foreachBatch writer stored.
+# The run and micro-batch number of the rows a foreachBatch writer stored.
+RUN_FIELD = T.StructField("run", T.StringType())
 EPOCH_FIELD = T.StructField("epoch", T.LongType())
 
 
@@ -48,8 +49,19 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-def _epoch_name(epoch_id: int) -> str:
-    return f"{epoch_id:012d}"
+def checkpoint_run(spark: SparkSession, checkpoint: str) -> str:
+    """A name for the run of a query that a checkpoint belongs to; later runs sort after earlier ones.
+
+    Spark keeps the query's id in the checkpoint, so a restart has the same name and
+    replaces its own unfinished batch, while a query with a new checkpoint, whose batches
+    count from 0 again, writes beside what earlier ones stored.
+    """
+    started, query_id = file_time(spark, f"{checkpoint}/metadata"), spark.read.json(f"{checkpoint}/metadata").first()["id"]
+    return f"{started:015d}-{query_id}"
+
+
+def _batch_name(batch: DataFrame, checkpoint: str, epoch_id: int) -> str:
+    return f"{checkpoint_run(batch.sparkSession, checkpoint)}-{epoch_id:012d}"
 
 
 def start_archive(
@@ -77,12 +89,14 @@ def start_archive(
     return _start(writer, trigger)
 
 
-def live_upsert_batch(live_path: str, rejects_path: str | None = None) -> Callable[[DataFrame, int], None]:
+def live_upsert_batch(live_path: str, checkpoint: str, rejects_path: str | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer upserting a micro-batch of messages into the live table.
 
     Within the batch the rows are reduced to the latest write per key before
     they are written, so the table grows by at most one row per key and batch.
-    Active readings without a facility id go to ``rejects_path``.
+    Active readings without a facility id go to ``rejects_path``. Folders are named by the
+    query's ``checkpoint`` and the batch, so queries with checkpoints of their own can feed
+    one table.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -90,11 +104,11 @@ def live_upsert_batch(live_path: str, rejects_path: str | None = None) -> Callab
         try:
             rows = latest_per_key(live_candidates(decoded), LIVE_KEY)
             if not rows.isEmpty():
-                write_live_batch(rows, live_path, _epoch_name(epoch_id))
+                write_live_batch(rows, live_path, _batch_name(batch, checkpoint, epoch_id))
             if rejects_path is not None:
                 rejects = live_key_rejects(decoded)
                 if not rejects.isEmpty():
-                    rejects.write.mode("overwrite").parquet(f"{rejects_path}/epoch={_epoch_name(epoch_id)}")
+                    rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={_batch_name(batch, checkpoint, epoch_id)}")
         finally:
             decoded.unpersist()
 
@@ -111,7 +125,7 @@ def start_live_upsert(
     """Upsert active readings into the keyed live table, per micro-batch."""
     ensure_folder(messages.sparkSession, live_path)
     writer = (
-        messages.writeStream.foreachBatch(live_upsert_batch(live_path, rejects_path))
+        messages.writeStream.foreachBatch(live_upsert_batch(live_path, checkpoint, rejects_path))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
@@ -140,12 +154,13 @@ def start_pipeline(
 
 
 def run_until_stopped(queries: list[StreamingQuery], poll_s: float = 1.0) -> None:
-    """Block until any of ``queries`` ends; then stop the others and re-raise its failure.
+    """Block until all ``queries`` have ended; if one fails, stop the others and re-raise its failure.
 
-    Only these queries are watched, not every query of the session.
+    A query that ends because it has drained its source leaves the others running. Only
+    these queries are watched, not every query of the session.
     """
     try:
-        while all(q.isActive for q in queries):
+        while any(q.isActive for q in queries) and all(q.isActive or q.exception() is None for q in queries):
             time.sleep(poll_s)
     finally:
         for q in queries:
@@ -192,10 +207,11 @@ def start_polls_to_messages(
     return _start(writer, trigger)
 
 
-def _write_epoch(path: str) -> Callable[[DataFrame, int], None]:
+def _write_epoch(path: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch_id: int) -> None:
         if not batch.isEmpty():
-            batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+            run = checkpoint_run(batch.sparkSession, checkpoint)
+            batch.write.mode("overwrite").parquet(f"{path}/run={run}/epoch={epoch_id}")
 
     return write
 
@@ -217,16 +233,19 @@ def start_hourly_means(
     means = hourly_mean(archive_rows(messages))
     writer = (
         means.writeStream.outputMode("update")
-        .foreachBatch(_write_epoch(result_path))
+        .foreachBatch(_write_epoch(result_path, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
 
 
 def read_hourly_means(spark: SparkSession, result_path: str) -> DataFrame:
-    """The current hourly means written by :func:`start_hourly_means`."""
-    rows = spark.read.schema(T.StructType([*HOURLY_MEAN_SCHEMA.fields, EPOCH_FIELD])).parquet(result_path)
-    return latest_per_key(rows, HOURLY_GROUP, ["epoch"]).select(*HOURLY_MEAN_COLUMNS)
+    """The current hourly means written by :func:`start_hourly_means`.
+
+    The latest run's value counts: means rebuilt with a new checkpoint replace earlier ones.
+    """
+    rows = spark.read.schema(T.StructType([*HOURLY_MEAN_SCHEMA.fields, RUN_FIELD, EPOCH_FIELD])).parquet(result_path)
+    return latest_per_key(rows, HOURLY_GROUP, ["run", "epoch"]).select(*HOURLY_MEAN_COLUMNS)
 
 
 def start_latest_status(
@@ -250,7 +269,7 @@ def start_latest_status(
     ).select("facility_id", "_best.*")
     writer = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_write_epoch(status_path))
+        .foreachBatch(_write_epoch(status_path, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
@@ -270,7 +289,9 @@ def read_latest_status(spark: SparkSession, status_path: str, seed: DataFrame |
 __all__ = [
     "ARCHIVE_TRIGGER",
     "EPOCH_FIELD",
+    "RUN_FIELD",
     "await_batches",
+    "checkpoint_run",
     "live_upsert_batch",
     "read_hourly_means",
     "read_latest_status",

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from freespace.functions.decode import decode_reading
 from freespace.operators import live, messages
 from tests.builders import T0, UTC, messages as make_messages, reading
 
@@ -194,3 +195,10 @@ def test_narrow_decode_equals_projected_full_decode(spark):
         keep = ["ingest_ts", "ingest_partition", "ingest_seq", "ingest_minute", *cols]
         assert narrow.columns == keep
         assert_same_frames(narrow, full.select(*keep))
+
+
+def test_only_standard_json_decodes(spark):
+    # Payloads made up for the test.
+    payloads = ["{'grp_nom': 'A'}", '{"grp_disponible": NaN}', '{"grp_nom": "A", "location": {"lon": "NaN", "lat": 1.5}}']
+    rows = spark.createDataFrame([(p,) for p in payloads], "p string").select(decode_reading("p").alias("r")).select("r.grp_nom", "r.location.*").collect()
+    assert [tuple(r) for r in rows] == [(None, None, None), (None, None, None), ("A", None, 1.5)]

@@ -43,9 +43,10 @@ def test_hourly_mean_one_shuffle_partial_aggregate_pruned_scan(spark):
 
 
 def test_payload_parsed_once_even_under_filters(spark):
-    msgs = files.read_messages(spark, os.path.join(_tables(), "feed_messages.parquet"), 8)
+    msgs = files.read_messages(spark, os.path.join(_tables(), "feed_messages.parquet"))
     text = plan(live.live_candidates(messages.decode_messages(msgs)))
     assert text.count("from_json(") == 1
+    assert "Exchange" not in text  # decoding happens where the payloads are read
 
 
 def test_quarantine_parses_once(spark):

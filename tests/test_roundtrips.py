@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from freespace.functions.decode import encode_reading
 from freespace.operators import snapshots
 from freespace.operators.messages import archive_rows, decode_messages
+from freespace.plans import jobs
 from freespace.schemas import ARCHIVE_SCHEMA, READING_COLUMNS
 from freespace.sources import files, sinks
 from tests.builders import T0, messages as make_messages, polls as make_polls, reading
@@ -139,3 +140,17 @@ def test_facility_gaps_across_days(spark):
         ]
     )
     assert got == expected
+
+
+def test_rollup_runs_update_one_lasting_table(spark, scratch_dir):
+    tables, target = os.path.join(data_root(), "sf0.001"), os.path.join(scratch_dir, "serving")
+    once = jobs.build_rollup(spark, tables, target).collect()
+    again = jobs.build_rollup(spark, tables, target).collect()
+    assert once and sorted(map(str, once)) == sorted(map(str, again))
+
+
+def test_calendar_refresh_leaves_earlier_dates(spark, scratch_dir):
+    tables, target = os.path.join(data_root(), "sf0.001"), os.path.join(scratch_dir, "calendar")
+    every = jobs.incremental_calendar_rollup(spark, tables, "2026-01-01", target).count()
+    assert jobs.incremental_calendar_rollup(spark, tables, "2026-02-20", target).count() == every
+    assert jobs.incremental_calendar_rollup(spark, tables, "2100-01-01").count() == 0

@@ -166,3 +166,35 @@ def test_empty_stream_changes_nothing(spark, scratch_dir):
     assert streams.read_hourly_means(spark, out["means"]).count() == 0
     assert_same_frames(streams.read_latest_status(spark, out["status"], seed=state), live.latest_per_facility(state))
     assert_same_frames(files.read_live(spark, out["live"]), state.select(*LIVE_COLUMNS))
+
+
+def test_streams_with_own_checkpoints_share_a_live_table(spark, feed, scratch_dir):
+    live_path = os.path.join(scratch_dir, "live")
+    for part in range(2):
+        landing = os.path.join(scratch_dir, f"landing{part}")
+        _land(feed, landing, "offset", 2, part, part + 1)
+        streams.start_live_upsert(
+            files.read_message_stream(spark, landing), live_path, os.path.join(scratch_dir, f"ckpt{part}"), None, DRAIN
+        ).awaitTermination()
+    assert_same_frames(files.read_live(spark, live_path), live.live_rows(messages.decode_messages(feed)))
+
+
+def test_rebuilt_means_replace_earlier_ones(spark, feed, scratch_dir):
+    landing, means = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "means")
+    # The first run takes two batches, so its numbers are higher than the rebuild's.
+    for run, (start, stop, files_per_batch) in enumerate([(0, 2, 1), (2, 3, None)]):
+        _land(feed, landing, "offset", 3, start, stop)
+        stream = files.read_message_stream(spark, landing, files_per_batch)
+        streams.start_hourly_means(stream, means, os.path.join(scratch_dir, f"ckpt{run}"), DRAIN).awaitTermination()
+    assert_same_frames(streams.read_hourly_means(spark, means), rollup.hourly_mean(messages.archive_rows(feed)))
+
+
+def test_drained_pipeline_completes_both_sinks(spark, feed, scratch_dir):
+    landing, archive, live_path = (os.path.join(scratch_dir, n) for n in ("landing", "archive", "live"))
+    _land(feed, landing, "offset", 2, 0, 2)
+    queries = streams.start_pipeline(
+        files.read_message_stream(spark, landing, 1), archive, live_path, os.path.join(scratch_dir, "ck"), trigger=DRAIN
+    )
+    streams.run_until_stopped(queries, poll_s=0.1)
+    assert files.read_archive(spark, archive).count() == feed.count()
+    assert_same_frames(files.read_live(spark, live_path), live.live_rows(messages.decode_messages(feed)))
