@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of
 tables, and returns a DataFrame. ``run`` writes every stage's result below the session's
 checkpoint folder and reads it back as the next one's input.
+
+Documents without an id are told apart by their texts; rows that share an id are judged together.
 """
 
 from __future__ import annotations
@@ -14,6 +16,12 @@ from freespace.llm import decontaminate, language, mixture, shards, simhash
 from freespace.llm.storage import stored
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: a document's id, or without one a number made from its text that sorts after ids."""
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("_key", F.coalesce("doc_id", by_text))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep documents whose text has a language; those without a letter go."""
     found = language.language_of(F.col("text"), language.learn_profiles(docs))
@@ -21,15 +29,18 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = simhash.near_duplicates(docs).where("id = component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates, and a repeated row once."""
+    keyed = _keyed(docs)
+    first = simhash.near_duplicates(keyed, id_col="_key").where("id = component_id").select(F.col("id").alias("_key"))
+    kept = keyed.join(first, "_key", "left_semi").withColumn("_text", F.xxhash64("text"))
+    return kept.dropDuplicates(["_key", "_text"]).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    hits = decontaminate.benchmark_hits(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return docs.join(hits.where(F.size("spans") > 0).select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    hits = decontaminate.benchmark_hits(keyed, spark.read.parquet(f"{tables}/benchmark.parquet"), id_col="_key")
+    return keyed.join(hits.where(F.size("spans") > 0).select(F.col("id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The corpus pipeline over small tables."""
 
 import corpus_pipeline
-from tests.llm.corpora import ENGLISH, SCHEMA, documents, prose
+from tests.llm.corpora import ENGLISH, FRENCH, SCHEMA, documents, prose, row
 
 
 def test_stages_take_effect(spark, scratch_dir):
@@ -19,3 +19,14 @@ def test_stages_take_effect(spark, scratch_dir):
     assert kept["near duplicates"] - kept["decontamination"] == {21, 22, 23}
     out = corpus_pipeline.run(spark, scratch_dir)
     assert out.columns[-2:] == ["shard", "slot"] and {r.doc_id for r in out.collect()} <= kept["decontamination"]
+
+
+def test_repeated_rows_and_missing_ids(spark, scratch_dir):
+    passage, other, third = prose(ENGLISH, 40, 2), prose(ENGLISH, 80, 7), prose(FRENCH, 80, 8)
+    rows = [row(1, other), row(1, other), row(None, other), row(None, third), row(None, third), row(None, passage)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = corpus_pipeline.one_of_near_duplicates(spark, docs, scratch_dir)
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(1, other), (0, third), (0, passage)])
+    docs = corpus_pipeline.without_benchmark(spark, docs, scratch_dir)
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(1, other), (0, third)])
