@@ -3,7 +3,8 @@
 Most pieces that the tokenizer splits a text into are whole tokens of the vocabulary.
 Which strings those are is proved once, by encoding every vocabulary string alone. Counting
 then means splitting a text and looking its pieces up; only pieces that aren't whole tokens
-go through the tokenizer's merges.
+go through the tokenizer's merges. A piece never reaches over a space that follows a word, so
+the stretches between such spaces are counted alone, and each distinct one once.
 """
 
 from __future__ import annotations
@@ -24,7 +25,13 @@ from tokenizers import Tokenizer
 
 #: How byte-level tokenizers split text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_MERGES_KEPT = 1 << 17
+#: A space that follows a word: a piece ends before it, whatever comes next.
+_AFTER_WORD = re.compile(r" (?<=\S )")
+#: Any other space. Texts without one are cut at every space.
+_AFTER_SPACE = re.compile(r" (?<!\S )")
+#: How many stretches of at most how many characters keep their counts.
+_STRETCHES_KEPT = 1 << 17
+_LONGEST_KEPT = 64
 
 
 def _byte_letters() -> list[str]:
@@ -65,7 +72,7 @@ class TokenCounter:
                 except UnicodeDecodeError:
                     pass  # part of a character: never a piece of its own
         self._unassigned = _unassigned()
-        self.merged = lru_cache(_MERGES_KEPT)(self._merged)
+        self._kept_spaced = lru_cache(_STRETCHES_KEPT)(self._spaced)
 
     def _merged(self, piece: str) -> int:
         return len(self._merge("".join(self._letters[b] for b in piece.encode())))
@@ -75,13 +82,21 @@ class TokenCounter:
             return PIECES.findall(text)
         return [text[a:b] for _, (a, b) in self._split(text)]
 
+    def _stretch(self, text: str) -> int:
+        return sum(n if piece in self.whole else n * self._merged(piece) for piece, n in Counter(self._pieces(text)).items())
+
+    def _spaced(self, stretch: str) -> int:
+        return self._stretch(" " + stretch)
+
     def count(self, text: str | None) -> int:
         """Tokens of the whole text; a null text has none. Added tokens written in it count as one each."""
         parts = self._added.split(text or "") if self._added else [text or ""]
         total = len(parts) - 1
         for part in parts:
-            for piece, n in Counter(self._pieces(part)).items():
-                total += n if piece in self.whole else n * self.merged(piece)
+            first, *rest = _AFTER_WORD.split(part) if _AFTER_SPACE.search(part) else part.split(" ")
+            total += self._stretch(first)
+            for stretch, n in Counter(rest).items():
+                total += n * (self._kept_spaced if len(stretch) <= _LONGEST_KEPT else self._spaced)(stretch)
         return total
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -45,6 +46,18 @@ def test_tokens_equal_the_tokenizer(spark, docs, empty):
     assert empty.select(tokens.token_count(spark, F.col("text"), path)).count() == 0
 
 
+def test_tokens_of_odd_spacing_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        counter = tokens.TokenCounter(f.read())
+    tokenizer, rng = Tokenizer.from_file(path), random.Random(5)
+    parts = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "a", "the", "'s", "Don't", "1", "é", "\u0378", "?!", "中", "<|endoftext|>"]
+    for text in ("".join(rng.choices(parts, k=rng.randrange(10))) for _ in range(5000)):
+        assert counter.count(text) == len(tokenizer.encode(text, add_special_tokens=False)), repr(text)
+
+
 def test_benchmark_hits_equal_a_plain_search(spark, docs, empty):
     passage = prose(ENGLISH, 40, 2)
     rows = [(1, passage), (2, "Changed"), (2, None), (3, ""), (4, "é 12"), (None, "one"), (5, prose(ENGLISH, 25, 77)), (6, " ".join(passage.split()[3:15]))]
