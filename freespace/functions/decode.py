@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import types as T
 
-from freespace.schemas import COLUMN_TO_WIRE, READING_COLUMNS, WIRE_SCHEMA
+from freespace.schemas import COLUMN_TO_WIRE, READING_COLUMNS, TEXT_WIRE_FIELDS, WIRE_FIELDS, WIRE_SCHEMA
 
 
 #: Quotes and numbers as the JSON standard has them: no 'single quotes', no bare or quoted NaN.
@@ -34,15 +34,52 @@ def wire_schema(columns: Sequence[str] = READING_COLUMNS) -> T.StructType:
     return T.StructType([f for f in WIRE_SCHEMA.fields if f.name in wanted])
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
+def parse_whole(text: Column, schema: T.StructType) -> Column:
+    """Parse JSON text as struct<reading, seal>; see :func:`whole_reading`.
+
+    Spark's parser stops at the end of the first JSON value. So the text is parsed as one
+    field of an object, and a hash of the text follows in the next: if more than one value
+    stands in the text, the hash isn't reached.
+    """
+    framed = F.concat(F.lit('{"reading":'), text, F.lit(',"seal":'), _seal(text).cast("string"), F.lit("}"))
+    return F.from_json(framed, T.StructType([T.StructField("reading", schema), T.StructField("seal", T.LongType())]), STRICT_JSON)
+
+
+def whole_reading(parsed: Column, text: Column) -> Column:
+    """The reading of a parsed text; null unless all of the text is one JSON object."""
+    return F.when(parsed["seal"] == _seal(text), parsed["reading"])
+
+
+def as_variants(schema: T.StructType, fields: Sequence[str] = WIRE_FIELDS) -> T.StructType:
+    """``schema`` with ``fields`` read as VARIANT, which keeps the type each value was written in."""
+    return T.StructType([T.StructField(f.name, T.VariantType()) if f.name in fields else f for f in schema.fields])
+
+
+def _text_only(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def decode_reading(text, schema: T.StructType = WIRE_SCHEMA) -> Column:
     """Decode reading JSON permissively against the ten wire fields.
 
-    Names are case-sensitive and unknown fields are ignored. Text that is not
-    a JSON object gives a struct of nulls (or null); an absent or null field,
-    or an int field holding a quoted number, a fraction or a value beyond the
-    int range, is null on its own while the other fields are kept.
+    Names are case-sensitive, unknown fields are ignored, and the last of repeated
+    fields counts. Text that is not one JSON object gives null (or a struct of nulls);
+    an absent or null field, an int field holding a quoted number, a fraction or a value
+    beyond the int range, or a text field holding anything but text, is null on its own
+    while the other fields are kept.
     """
-    return F.from_json(_col(text), schema, STRICT_JSON)
+    text = _col(text)
+
+    def typed(parsed: Column) -> Column:
+        reading = whole_reading(parsed, text)
+        return F.struct(*((_text_only(reading[f]) if f in TEXT_WIRE_FIELDS else reading[f]).alias(f) for f in schema.names))
+
+    # Binding the parsed text to a variable parses it once for all fields.
+    return F.transform(F.array(parse_whole(text, as_variants(schema, TEXT_WIRE_FIELDS))), typed)[0]
 
 
 def reading_fields(decoded, columns: Sequence[str] = READING_COLUMNS) -> list[Column]:

@@ -19,7 +19,7 @@ from freespace.functions.clock import (
     utc_day_of_month,
     utc_hour,
 )
-from freespace.functions.decode import decode_reading, payload_text, reading_fields, wire_schema
+from freespace.functions.decode import as_variants, decode_reading, parse_whole, payload_text, reading_fields, whole_reading, wire_schema
 from freespace.functions.json_types import bad_field_names, field_types
 from freespace.functions.measures import available_pct
 from freespace.schemas import ARCHIVE_COLUMNS, READING_COLUMNS
@@ -120,14 +120,16 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is unreadable or has fields of the wrong type.
 
     ``problem`` is 'unreadable' for a null, empty, non-UTF-8 or non-JSON
-    payload, or JSON that is not an object (``fields`` is then null), and
-    otherwise 'bad_field' with the offending wire names in ``fields``.
+    payload, or text that is not one JSON object (``fields`` is then null), and
+    otherwise 'bad_field' with the offending wire names in ``fields``. Payloads
+    are read as the decoder reads them.
     """
+    text = payload_text("value")
     parsed = messages.select(
-        "partition", "offset", "timestamp",
-        F.try_parse_json(payload_text("value")).alias("_payload"),
-    )
-    typed = parsed.select("partition", "offset", "timestamp", *field_types(F.col("_payload")))
+        "partition", "offset", "timestamp", text.alias("_text"),
+        F.inline(F.array(F.struct(parse_whole(text, as_variants(wire_schema())).alias("_parsed")))),
+    ).select("partition", "offset", "timestamp", F.inline(F.array(F.struct(whole_reading(F.col("_parsed"), F.col("_text")).alias("_reading")))))
+    typed = parsed.select("partition", "offset", "timestamp", *field_types(F.col("_reading")))
     # Each message yields zero or one quarantine record. Selecting with a
     # generator rather than a filter keeps the type checks in one projection:
     # a filter would be pushed below it with every check inlined.

@@ -103,14 +103,22 @@ def archive_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
+def _reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facilities each readable poll reports, stored so that response bodies are parsed once."""
+    out = work_dir(spark, "poll_facilities")
+    rows = snapshots.poll_facilities(_polls(spark, tables_dir))
+    rows.write.parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
+
+
 def facility_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per facility and day, the share of readable polls in which it reported an active status."""
-    return snapshots.facility_uptime(_polls(spark, tables_dir))
+    return snapshots.facility_uptime(_reported(spark, tables_dir))
 
 
 def facility_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of consecutive readable polls that each facility was missing from."""
-    return snapshots.facility_gaps(_polls(spark, tables_dir))
+    return snapshots.facility_gaps(_reported(spark, tables_dir))
 
 
 # ---- topic messages ----------------------------------------------------------
@@ -121,11 +129,12 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decoded(spark, tables_dir)
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write unreadable or mistyped messages to a quarantine folder; return them."""
-    out = work_dir(spark, "quarantine")
-    messages.quarantine_messages(_messages(spark, tables_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Add unreadable or mistyped messages to the quarantine at ``target``, or to a new one; return the quarantine."""
+    out = target or work_dir(spark, "quarantine")
+    bad = messages.quarantine_messages(_messages(spark, tables_dir))
+    bad.write.mode("append").parquet(out)
+    return spark.read.schema(bad.schema).parquet(out)
 
 
 def encode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

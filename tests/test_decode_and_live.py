@@ -202,3 +202,20 @@ def test_only_standard_json_decodes(spark):
     payloads = ["{'grp_nom': 'A'}", '{"grp_disponible": NaN}', '{"grp_nom": "A", "location": {"lon": "NaN", "lat": 1.5}}']
     rows = spark.createDataFrame([(p,) for p in payloads], "p string").select(decode_reading("p").alias("r")).select("r.grp_nom", "r.location.*").collect()
     assert [tuple(r) for r in rows] == [(None, None, None), (None, None, None), ("A", None, 1.5)]
+
+
+def test_only_one_whole_object_with_typed_fields_decodes(spark):
+    # Payloads made up for the test: text after an object, wrong types in text fields, a repeated field.
+    payloads = {
+        '{"grp_nom": "A"} and more': (None, None, "unreadable", None),
+        '{"grp_nom": "A"} {"grp_nom": "B"}': (None, None, "unreadable", None),
+        '{"grp_nom": 5, "grp_statut": 1}': (None, 1, "bad_field", "grp_nom"),
+        '{"grp_nom": {"a": "b"}, "grp_statut": 1}': (None, 1, "bad_field", "grp_nom"),
+        '{"grp_nom": "A", "grp_nom": "B", "grp_statut": 1}': ("B", 1, None, None),
+        ' {"grp_nom": "5", "grp_statut": 1}\n': ("5", 1, None, None),
+    }
+    msgs = spark.createDataFrame([(p.encode(), n) for n, p in enumerate(payloads)], "value binary, offset long").selectExpr(
+        "value", "offset", "0 as partition", "timestamp'2026-03-01 00:00:00Z' as timestamp")
+    decoded = {r.ingest_seq: (r.facility_name, r.status) for r in messages.decode_messages(msgs).collect()}
+    bad = {r.offset: (r.problem, r.fields) for r in messages.quarantine_messages(msgs).collect()}
+    assert [(*decoded[n], *bad.get(n, (None, None))) for n in range(len(payloads))] == list(payloads.values())

@@ -51,7 +51,7 @@ def test_payload_parsed_once_even_under_filters(spark):
 
 def test_quarantine_parses_once(spark):
     msgs = files.read_messages(spark, os.path.join(_tables(), "feed_messages.parquet"))
-    assert plan(messages.quarantine_messages(msgs)).count("parseJson(") == 1
+    assert plan(messages.quarantine_messages(msgs)).count("from_json(") == 1
 
 
 def test_last_write_wins_trims_before_shuffle(spark):

@@ -105,7 +105,7 @@ def test_facility_uptime_counts_missing_and_empty_polls(spark):
             (4, T0, 502, "<html>Bad Gateway</html>"),
         ],
     )
-    got = {r.facility_id: (r.day_polls, r.polls_seen, r.active_polls, r.uptime) for r in snapshots.facility_uptime(polls).collect()}
+    got = {r.facility_id: (r.day_polls, r.polls_seen, r.active_polls, r.uptime) for r in snapshots.facility_uptime(snapshots.poll_facilities(polls)).collect()}
     assert got == {"A": (3, 2, 2, 2 / 3), "B": (3, 1, 0, 0.0)}
 
 
@@ -126,7 +126,7 @@ def test_facility_gaps_across_days(spark):
             (7, T0 + 3 * day + dt.timedelta(hours=2), 200, body()),
         ],
     )
-    gaps = snapshots.facility_gaps(polls).select(
+    gaps = snapshots.facility_gaps(snapshots.poll_facilities(polls)).select(
         "facility_id", F.unix_micros("first_missing_at"), F.unix_micros("last_missing_at"), "missed_polls", "ongoing"
     )
     got = sorted(tuple(r) for r in gaps.collect())
