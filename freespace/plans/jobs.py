@@ -64,6 +64,16 @@ def _history(spark: SparkSession, tables_dir: str, columns: list[str], since=Non
     return archived.select(*columns).unionByName(decoded.select(*columns))
 
 
+def _stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Write a narrow table that a job reads more than once, and read it back."""
+    out = work_dir(df.sparkSession, name)
+    if partition_by:
+        sinks.write_archive(df, out, partition_by)
+    else:
+        df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_polls(spark, table(tables_dir, "feed_polls"))
 
@@ -105,10 +115,7 @@ def archive_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _reported(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The facilities each readable poll reports, stored so that response bodies are parsed once."""
-    out = work_dir(spark, "poll_facilities")
-    rows = snapshots.poll_facilities(_polls(spark, tables_dir))
-    rows.write.parquet(out)
-    return spark.read.schema(rows.schema).parquet(out)
+    return _stored(snapshots.poll_facilities(_polls(spark, tables_dir)), "poll_facilities")
 
 
 def facility_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,12 +284,12 @@ def facility_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inactive_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per facility, the unbroken runs of inactive readings and the reading that ended each."""
-    return facilities.inactive_periods(_decoded(spark, tables_dir, "facility_id", "status"))
+    return facilities.inactive_periods(_stored(_decoded(spark, tables_dir, "facility_id", "status"), "statuses"))
 
 
 def facility_capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose capacity differs from the facility's previous known capacity."""
-    return facilities.capacity_changes(_decoded(spark, tables_dir, "facility_id", "capacity"))
+    return facilities.capacity_changes(_stored(_decoded(spark, tables_dir, "facility_id", "capacity"), "capacities"))
 
 
 def source_lag_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,10 +358,10 @@ def rollup_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_slot_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly means computed separately for each hour of day, then concatenated.
 
-    Over an archive laid out in hour folders each part reads only its own
-    folders.
+    The columns needed are laid out in hour folders first, so that each part
+    reads only its own.
     """
-    archive = _archive(spark, tables_dir)
+    archive = _stored(_archive(spark, tables_dir).select(*HOURLY_GROUP, "availability"), "hours", "hour_of_day")
     parts = [rollup.hourly_mean(archive.where(F.col("hour_of_day") == h)) for h in range(24)]
     return rollup.union_slot_means(parts)
 
