@@ -199,6 +199,19 @@ def test_licence_notices(spark, docs):
     assert docs.where(F.size(licences.licence_notices(F.col("text"))) > 0).count() == 0
 
 
+def test_licence_notices_within_sentences(spark):
+    around, long = prose(ENGLISH, 300, 1), licences.NOTICES["MIT"][2]
+    rows = [
+        ("MIT", "This project is licensed under the MIT License."), ("MIT", "Copyright (c) 2024 Jane Doe. Released under the MIT License."),
+        ("MIT", f"{around} {long.replace('sublicense', 'or sublicense')} {around}"), ("MIT", f"{around} {long} {around} " * 40),
+        ("CC-BY-NC-4.0", f"{around} licensed under CC BY-NC 4.0 {around}"), ("CC-BY-NC-ND-4.0", f"{around} licensed under CC BY-NC-ND 4.0 {around}"),
+        ("GPL-3.0", f"{around} it is licensed under the GNU General Public License, version 3, {around}"),
+        (None, f"{around} licensed under the terms of the shop {around}"),
+    ]
+    found = spark.createDataFrame(rows, "licence string, text string").select("licence", F.array_max(licences.licence_notices(F.col("text")))["licence"].alias("best"))
+    assert [r.best for r in found.collect()] == [r[0] for r in rows]
+
+
 @pytest.mark.parametrize("first", [5, 10, 20])
 def test_repeated_passages_equal_a_plain_search(docs, empty, first):
     found, seen = by_id(passages.drop_repeated_passages(docs, first_level=first)), set()
