@@ -4,8 +4,9 @@ Pages of one host are filled from a template. Its tokens, which are containers a
 texts, show in how often they occur: tokens that belong together occur equally often on
 every page. Such a set of tokens is an equivalence class, and one is valid if it nests, its
 texts lying inside its container. What lies between the template's tokens are its slots.
-The article is read from the slots outside menus, notices and other furniture, without the
-template's own texts.
+The article is read from the slot that holds most text, without the template's own texts.
+Tags and class names that tell of articles, menus or notices are hints: they weigh in when
+the slot is chosen, and leave out what lies beside it, but never the chosen slot itself.
 
 A token's occurrences over all pages of a host are summed up in one number, a sum of hashes
 of (page, count), so that a host with any number of pages is worked out from partial sums.
@@ -15,9 +16,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -29,12 +31,16 @@ from freespace.llm.storage import stored
 #: A class counts as template on at least so many pages, and this share of the host's pages.
 LEAST_PAGES = 10
 LEAST_SHARE = 0.2
+#: A hint for or against a slot weighs as much as so many times its text.
+HINT = 5
 
 CONTAINERS = frozenset(
     "html head body header footer nav aside main article section div form ul ol dl table tbody thead tfoot tr td th figure details dialog menu select button svg".split()
 )
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-FURNITURE = frozenset("head footer nav aside form dialog menu select button svg".split())
+#: Tags that never hold an article, and those that seldom do.
+NO_TEXT = frozenset("head title footer nav dialog menu select button svg".split())
+FURNITURE = NO_TEXT | {"aside", "form"}
 #: Words in class and id attributes that name furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo banner cookie cookies consent notice popup modal newsletter subscribe menu nav navigation navbar "
@@ -53,8 +59,6 @@ class Block:
 
     path: tuple[str, ...]
     text: str
-    furniture: bool
-    article: bool
 
     def token(self) -> int:
         return xxhash.xxh64_intdigest("/".join(self.path) + "\n" + self.text) - (1 << 63)
@@ -65,20 +69,55 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *names])
 
 
-def _is_furniture(label: str, in_article: bool) -> bool:
-    tag, *names = label.split(".")
-    return tag in FURNITURE or (tag == "header" and not in_article) or (tag not in ("html", "body") and not FURNITURE_NAMES.isdisjoint(names))
+@lru_cache(1 << 14)
+def _is_furniture(path: tuple[str, ...], slot: tuple[str, ...] = ()) -> bool:
+    """Whether a tag or name on the path hints at furniture.
+
+    The containers of the main ``slot`` don't count, nor do their names on other containers:
+    a site that calls its article a widget calls the headline one, too.
+    """
+    plain = {name for label in slot for name in label.split(".")[1:]}
+    for depth, label in enumerate(path):
+        tag, *names = label.split(".")
+        if path[:depth + 1] == slot[:depth + 1]:
+            continue
+        if tag in FURNITURE or (tag == "header" and not _article(path[:depth])):
+            return True
+        if tag not in ("html", "body") and not (FURNITURE_NAMES - plain).isdisjoint(names):
+            return True
+    return False
+
+
+def _article(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path down to the outermost container marked as an article, or an empty one."""
+    return next((path[:depth + 1] for depth, label in enumerate(path) if label.split(".")[0] in ("article", "main")), ())
+
+
+@lru_cache(1 << 14)
+def _weight(path: tuple[str, ...]) -> int:
+    """What a letter directly in this container counts when the main slot is chosen."""
+    if any(label.split(".")[0] in NO_TEXT for label in path):
+        return 0
+    return HINT ** (1 + bool(_article(path)) - _is_furniture(path))
+
+
+def _weights(blocks: list[Block]) -> Counter:
+    """Weighted letters directly in each container path."""
+    letters = Counter()
+    for b in blocks:
+        letters[b.path] += len(b.text) * _weight(b.path)
+    return letters
 
 
 def read_page(source: str | None) -> tuple[list[Block], Counter]:
     """The blocks of a page in order, and how often each container path opens."""
     source, blocks, opened = source or "", [], Counter()
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    stack: list[tuple[str, str]] = [("", "")]
     pieces: list[str] = []
 
     def close_block() -> None:
         if text := " ".join(html.unescape("".join(pieces)).split()):
-            blocks.append(Block(tuple(s[1] for s in stack[1:]), text, stack[-1][2], stack[-1][3]))
+            blocks.append(Block(tuple(s[1] for s in stack[1:]), text))
         pieces.clear()
 
     at = 0
@@ -97,9 +136,7 @@ def read_page(source: str | None) -> tuple[list[Block], Counter]:
         elif not (m[4] or "").endswith("/"):
             if tag == "body":  # ends an unclosed head
                 del stack[next((d for d, s in enumerate(stack) if s[0] == "head"), len(stack)):]
-            label = _label(tag, m[4] or "")
-            article = stack[-1][3] or tag in ("article", "main")
-            stack.append((tag, label, stack[-1][2] or _is_furniture(label, stack[-1][3]) or tag == "title", article))
+            stack.append((tag, _label(tag, m[4] or "")))
             opened["/".join(s[1] for s in stack[1:])] += 1
     pieces.append(source[at:])
     close_block()
@@ -109,13 +146,21 @@ def read_page(source: str | None) -> tuple[list[Block], Counter]:
 def article_text(source: str | None, fixed: frozenset[int] = frozenset(), slot: str | None = None) -> str:
     """The main text of a page: its blocks joined by one space.
 
-    These are the blocks outside furniture and not among the template's ``fixed`` texts. If the
-    page marks an article, only blocks inside it count; else only those in the host's main
-    ``slot``, if there is one on the page.
+    It is what the host's main ``slot`` holds, or all of the marked article around that slot,
+    without the template's ``fixed`` texts and without furniture beside the slot. A page without
+    text in that slot is read by its own fullest container, and whole if no article is marked.
     """
-    blocks = [b for b in read_page(source)[0] if not b.furniture]
-    inside = [b for b in blocks if b.article] or [b for b in blocks if slot and ("/".join(b.path) + "/").startswith(slot + "/")]
-    return " ".join(b.text for b in inside or blocks if b.token() not in fixed)
+    blocks = [b for b in read_page(source)[0] if b.token() not in fixed]
+    letters = _weights(blocks)
+    main = tuple(slot.split("/")) if slot else ()
+    if main and letters[main]:
+        around = _article(main) or main
+    else:
+        main = max(letters, key=letters.__getitem__, default=())
+        if not letters[main]:
+            return ""
+        around = _article(main)
+    return " ".join(b.text for b in blocks if b.path[:len(around)] == around and not _is_furniture(b.path, main))
 
 
 def url_host(url: Column) -> Column:
@@ -125,52 +170,49 @@ def url_host(url: Column) -> Column:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, fixed, slot) from (host, page, html): the template's own texts and its main slot.
+    """(host, fixed, slot) from (host, html): the template's own texts and its main slot.
 
     A text is the template's own if it is in one equivalence class with a container around it,
-    on enough pages. The main slot is the container outside furniture, one on every page, that
-    holds most text directly.
+    on enough pages. The main slot is the container on enough pages that directly holds most
+    text besides the template's own, hints weighed in.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
-            for host, page, source in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
+            contents, tokens = [], []
+            for source in batch.column("html").to_pylist():
                 blocks, opened = read_page(source)
-                seen = Counter((b.token(), "/".join(b.path), False, b.furniture) for b in blocks)
-                furniture = {"/".join(b.path[:d]) for b in blocks if b.furniture for d in range(1, len(b.path) + 1)}
-                seen.update({(0, path, True, path in furniture): n for path, n in opened.items()} | {(0, "", True, True): 1})
-                letters = Counter()
-                for b in blocks:
-                    letters["/".join(b.path)] += len(b.text)
-                for (token, path, container, aside), n in seen.items():
-                    entry = sums[host, token, path, container, aside]
-                    entry[0] += 1
-                    entry[1] += xxhash.xxh64_intdigest(f"{page} {n}") >> 16
-                    entry[2] += letters[path] if container else 0
-            rows = [(*key, *values) for key, values in sums.items()]
-            if rows:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
-
-    names = ["host", "token", "path", "container", "aside", "pages", "vector", "letters"]
-    kinds = [pa.string(), pa.int64(), pa.string(), pa.bool_(), pa.bool_(), pa.int64(), pa.decimal128(38), pa.int64()]
+                letters = _weights(blocks)
+                seen = Counter((b.token(), b.path) for b in blocks)
+                sizes = {b.token(): len(b.text) * _weight(b.path) for b in blocks}
+                tokens.append(
+                    [{"token": t, "path": "/".join(path), "container": False, "n": n, "letters": n * sizes[t]} for (t, path), n in seen.items()]
+                    + [{"token": 0, "path": path, "container": True, "n": n, "letters": letters[tuple(path.split("/"))]} for path, n in opened.items()]
+                    + [{"token": 0, "path": "", "container": True, "n": 1, "letters": 0}]
+                )
+                texts = [b.text for b in blocks if FURNITURE.isdisjoint(label.split(".")[0] for label in b.path)] or [b.text for b in blocks]
+                contents.append(xxhash.xxh64_intdigest("\n".join(texts)) - (1 << 63))
+            yield pa.record_batch([batch.column("host").cast(pa.string()), pa.array(contents, pa.int64()), pa.array(tokens, pa.list_(kind))], names=["host", "content", "tokens"])
+
+    kind = pa.struct([("token", pa.int64()), ("path", pa.string()), ("container", pa.bool_()), ("n", pa.int64()), ("letters", pa.int64())])
+    contents = pages.where("host is not null").select("host", "html").mapInArrow(
+        read, "host string, content long, tokens array<struct<token:long,path:string,container:boolean,n:long,letters:long>>")
+    occurrence = F.shiftrightunsigned(F.xxhash64("content", "n"), 16).cast("decimal(20,0)")
     tokens = stored(
-        pages.where("host is not null").mapInArrow(
-            count, "host string, token long, path string, container boolean, aside boolean, pages long, vector decimal(38,0), letters long")
-        .groupBy("host", "token", "path", "container")
-        .agg(F.max("aside").alias("aside"), F.sum("pages").alias("pages"), F.sum("vector").cast("decimal(38,0)").alias("vector"), F.sum("letters").alias("letters"))
+        contents.select("host", "content", F.inline("tokens")).groupBy("host", "token", "path", "container")
+        .agg(F.count("*").alias("pages"), F.sum(occurrence).alias("vector"), F.sum("letters").alias("letters"))
         .where(F.col("pages") >= LEAST_PAGES), "page-tokens",
     )
-    every = tokens.where("container and path = ''").select("host", F.col("pages").alias("of"), F.col("vector").alias("whole"))
+    every = tokens.where("container and path = ''").select("host", F.col("pages").alias("of"))
     common = tokens.join(every, "host").where(F.col("pages") >= LEAST_SHARE * F.col("of"))
-    around = common.where("container").select("host", "vector", F.col("path").alias("outer"))
-    fixed = (
-        common.where("not container").join(around, ["host", "vector"])
-        .where("outer = '' or path = outer or startswith(path, concat(outer, '/'))")
-        .groupBy("host").agg(F.collect_set("token").alias("fixed"))
+    around = common.where("container").select(F.col("host").alias("at"), F.col("vector").alias("same"), F.col("path").alias("outer"))
+    fixed = common.where("not container").join(
+        around, F.expr("host = at and vector = same and (outer = '' or path = outer or startswith(path, concat(outer, '/')))"), "left_semi",
     )
-    slots = common.where("container and not aside and vector = whole and letters > 0").groupBy("host").agg(F.max_by("path", F.struct("letters", "path")).alias("slot"))
-    return every.select("host").join(fixed, "host", "left").join(slots, "host", "left")
+    own = fixed.groupBy("host", "path").agg(F.sum("letters").alias("own"))
+    filled = common.where("container").join(own, ["host", "path"], "left").withColumn("letters", F.col("letters") - F.coalesce("own", F.lit(0)))
+    slots = filled.where("letters > 0").groupBy("host").agg(F.max_by("path", F.struct("letters", "path")).alias("slot"))
+    return every.select("host").join(fixed.groupBy("host").agg(F.collect_set("token").alias("fixed")), "host", "left").join(slots, "host", "left")
 
 
 def extract_articles(
@@ -180,10 +222,11 @@ def extract_articles(
 
     Character references are decoded, white space within a block is one space, and blocks are
     joined by one space. A null or empty page, or one without an article, gives an empty text.
-    Pages of hosts with fewer than LEAST_PAGES pages, or without a host, are read without a template.
+    Pages without a host, or of a host with fewer than LEAST_PAGES pages, are read without a template.
+    Pages are told apart by their contents, so ``id_col`` may repeat or be null.
     """
     host = url_host(F.col(url_col))
-    templates = stored(host_templates(pages.select(host.alias("host"), F.col(id_col).cast("string").alias("page"), F.col(html_col).cast("string").alias("html"))), "templates")
+    templates = stored(host_templates(pages.select(host.alias("host"), F.col(html_col).cast("string").alias("html"))), "templates")
 
     @F.arrow_udf("string")
     def read(sources: pa.Array, fixed: pa.Array, slots: pa.Array) -> pa.Array:

@@ -31,3 +31,23 @@ def test_broken_markup():
 def test_hosts(spark):
     urls = spark.createDataFrame([("HTTP://u@A.org:8/x",), ("a.org",), (None,)], "url string")
     assert [r[0] for r in urls.select(url_host(urls.url)).collect()] == ["a.org", None, None]
+
+
+def articles(spark, pages: list[str]) -> list[str]:
+    df = spark.createDataFrame([(k, f"http://a.org/?session={k}", p) for k, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.article for r in extract_articles(df).orderBy("page_id").collect()]
+
+
+def test_names_never_remove_the_main_slot(spark):
+    for wrap in ("elementor-widget-text-editor", "content-sidebar-wrap", "post social"):
+        for outer in ("article", "div"):
+            inner = [f"<p>Story {k} " + f"told {k} " * 60 for k in range(12)]
+            pages = [f"<body><nav>Menu</nav><{outer}><div class='{wrap}'>{p}</div><div class=related>More {k}</div></{outer}><footer>End" for k, p in enumerate(inner)]
+            want = [" ".join(p[3:].split()) for p in inner]
+            assert articles(spark, pages) == want
+            assert article_text(pages[0]) == want[0]
+
+
+def test_the_slot_outweighs_a_marked_teaser(spark):
+    pages = [f"<body><article>Teaser {k}</article><div class=story>" + f"Story {k} " * 60 + "</div>" for k in range(12)]
+    assert articles(spark, pages) == [" ".join([f"Story {k}"] * 60) for k in range(12)]
