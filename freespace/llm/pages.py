@@ -197,9 +197,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
     kind = pa.struct([("token", pa.int64()), ("path", pa.string()), ("container", pa.bool_()), ("n", pa.int64()), ("letters", pa.int64())])
     contents = pages.where("host is not null").select("host", "html").mapInArrow(
         read, "host string, content long, tokens array<struct<token:long,path:string,container:boolean,n:long,letters:long>>")
+    # Copies of a page count once, or their article would recur like a template's text.
+    distinct = contents.dropDuplicates(["host", "content"])
     occurrence = F.shiftrightunsigned(F.xxhash64("content", "n"), 16).cast("decimal(20,0)")
     tokens = stored(
-        contents.select("host", "content", F.inline("tokens")).groupBy("host", "token", "path", "container")
+        distinct.select("host", "content", F.inline("tokens")).groupBy("host", "token", "path", "container")
         .agg(F.count("*").alias("pages"), F.sum(occurrence).alias("vector"), F.sum("letters").alias("letters"))
         .where(F.col("pages") >= LEAST_PAGES), "page-tokens",
     )
@@ -222,7 +224,8 @@ def extract_articles(
 
     Character references are decoded, white space within a block is one space, and blocks are
     joined by one space. A null or empty page, or one without an article, gives an empty text.
-    Pages without a host, or of a host with fewer than LEAST_PAGES pages, are read without a template.
+    Copies of a page count as one page of their host. Pages without a host, or of a host with fewer
+    than LEAST_PAGES distinct pages, are read without a template.
     Pages are told apart by their contents, so ``id_col`` may repeat or be null.
     """
     host = url_host(F.col(url_col))

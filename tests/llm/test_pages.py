@@ -51,3 +51,10 @@ def test_names_never_remove_the_main_slot(spark):
 def test_the_slot_outweighs_a_marked_teaser(spark):
     pages = [f"<body><article>Teaser {k}</article><div class=story>" + f"Story {k} " * 60 + "</div>" for k in range(12)]
     assert articles(spark, pages) == [" ".join([f"Story {k}"] * 60) for k in range(12)]
+
+
+def test_copies_are_no_template(spark):
+    copies = [f"<body><nav>Visit {k}</nav><a href='?session={k}'></a><div class=story><table><td>One story</table><p>Its end</div>" for k in range(12)]
+    others = [f"<body><nav>Visit</nav><div class=story><p>Other {k}</div>" for k in range(12)]
+    assert articles(spark, copies) == ["One story Its end"] * 12
+    assert articles(spark, copies + others) == ["One story Its end"] * 12 + [f"Other {k}" for k in range(12)]
