@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from freespace.llm.storage import stored
 
-#: A class counts as template on at least so many pages, and this share of the host's pages.
-LEAST_PAGES = 10
+#: A class counts as template if it recurs, and on this share of the host's distinct pages.
+LEAST_PAGES = 2
 LEAST_SHARE = 0.2
 #: A hint for or against a slot weighs as much as so many times its text.
 HINT = 5
@@ -224,8 +224,8 @@ def extract_articles(
 
     Character references are decoded, white space within a block is one space, and blocks are
     joined by one space. A null or empty page, or one without an article, gives an empty text.
-    Copies of a page count as one page of their host. Pages without a host, or of a host with fewer
-    than LEAST_PAGES distinct pages, are read without a template.
+    Copies of a page count as one page of their host. Pages without a host, or of a host with one
+    distinct page, are read without a template.
     Pages are told apart by their contents, so ``id_col`` may repeat or be null.
     """
     host = url_host(F.col(url_col))

@@ -58,3 +58,9 @@ def test_copies_are_no_template(spark):
     others = [f"<body><nav>Visit</nav><div class=story><p>Other {k}</div>" for k in range(12)]
     assert articles(spark, copies) == ["One story Its end"] * 12
     assert articles(spark, copies + others) == ["One story Its end"] * 12 + [f"Other {k}" for k in range(12)]
+
+
+def test_small_hosts_have_templates(spark):
+    pages = [f"<body><div class=x><p>Fixed words<p>Story {k}</div>" for k in range(12)]
+    for n in (2, 3, 9, 12):
+        assert articles(spark, pages[:n]) == [f"Story {k}" for k in range(n)]
