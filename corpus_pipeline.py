@@ -23,9 +23,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep documents whose text has a language; those without a letter go."""
-    found = language.language_of(F.col("text"), language.learn_profiles(docs))
-    return docs.where(found["lang"] != language.UNKNOWN)
+    """Keep documents whose text has a language; those without a letter go.
+
+    If no document names its language, there is none to tell apart, and every text with a letter stays.
+    """
+    profiles = stored(language.learn_profiles(docs.where(F.col("lang") != language.UNKNOWN)), "profiles")
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.language_of(F.col("text"), profiles)["lang"] != language.UNKNOWN)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -30,3 +30,9 @@ def test_repeated_rows_and_missing_ids(spark, scratch_dir):
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(1, other), (0, third), (0, passage)])
     docs = corpus_pipeline.without_benchmark(spark, docs, scratch_dir)
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(1, other), (0, third)])
+
+
+def test_unlabelled_texts_stay(spark, scratch_dir):
+    for lang in (None, "und"):
+        docs = spark.createDataFrame([row(1, "one text", lang), row(2, "été", lang), row(3, "12 !", lang), row(4, None, lang)], SCHEMA)
+        assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch_dir).collect()} == {1, 2}
