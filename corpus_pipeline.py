@@ -4,7 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables, and returns a DataFrame. ``run`` writes every stage's result below the session's
 checkpoint folder and reads it back as the next one's input.
 
-Documents without an id are told apart by their texts; rows that share an id are judged together.
+Documents are told apart by their ids and texts together, so those that share only an id are
+judged each by its own text.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ from freespace.llm.storage import stored
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Add ``_key``: a document's id, or without one a number made from its text that sorts after ids."""
-    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    return docs.withColumn("_key", F.coalesce("doc_id", by_text))
+    """Add ``_key``: a number made from a document's id and text."""
+    return docs.withColumn("_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -36,9 +36,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and a repeated row once."""
     keyed = _keyed(docs)
-    first = simhash.near_duplicates(keyed, id_col="_key").where("id = component_id").select(F.col("id").alias("_key"))
-    kept = keyed.join(first, "_key", "left_semi").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["_key", "_text"]).select(*docs.columns)
+    groups = simhash.near_duplicates(keyed, id_col="_key").select(F.col("id").alias("_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    first = keyed.select("_key", "doc_id").distinct().join(groups, "_key").groupBy("component_id").agg(F.min(order)["_key"].alias("_key"))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

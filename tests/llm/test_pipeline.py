@@ -36,3 +36,13 @@ def test_unlabelled_texts_stay(spark, scratch_dir):
     for lang in (None, "und"):
         docs = spark.createDataFrame([row(1, "one text", lang), row(2, "été", lang), row(3, "12 !", lang), row(4, None, lang)], SCHEMA)
         assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch_dir).collect()} == {1, 2}
+
+
+def test_texts_that_share_an_id_are_judged_alone(spark, scratch_dir):
+    passage, clean, other = prose(ENGLISH, 40, 2), prose(FRENCH, 80, 8), prose(ENGLISH, 80, 7)
+    docs = spark.createDataFrame([row(1, other), row(2, other), row(2, clean), row(3, passage), row(3, clean + " fin")], SCHEMA)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    kept = corpus_pipeline.one_of_near_duplicates(spark, docs.where("doc_id < 3"), scratch_dir)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, other), (2, clean)]
+    kept = corpus_pipeline.without_benchmark(spark, docs.where("doc_id = 3"), scratch_dir)
+    assert [(r.doc_id, r.text) for r in kept.collect()] == [(3, clean + " fin")]
