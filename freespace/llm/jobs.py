@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freespace.llm import decontaminate, language, licences, mixture, pages, passages, quality, shards, simhash, tokens
+from freespace.llm import decontaminate, divergence, language, licences, mixture, packed, pages, passages, quality, repeats, shards, simhash, tokens
 from freespace.llm.storage import stored
+from freespace.plans.workspace import work_dir
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -111,3 +112,35 @@ def unrepeated_text(spark: SparkSession, tables: str) -> DataFrame:
     return passages.drop_repeated_passages(_table(spark, tables, "documents")).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"),
     )
+
+
+def source_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's words differ from those of the language's other sources, and which terms it uses most beyond the usual."""
+    pairs, terms = divergence.source_divergence(_table(spark, tables, "documents"))
+    return pairs.withColumn("part", F.lit("pair")).unionByName(terms.withColumn("part", F.lit("term"))).select("lang", "source", "part", "item", "value", "rank")
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """For each document (doc_id, text) its longest periodic run, and digests of all runs and of the text cut to one period each."""
+    found = docs.select("doc_id", repeats.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # The longest run; of equally long ones the first, then the one of the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    return found.withColumn("best", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.col2")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.col3")).alias("period"), F.call_function("div", 1000 * F.col("best.length"), -F.col("best.col3")).alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def packed_tokens(spark: SparkSession, tables: str, target: str | None = None, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:
+    """Write all documents' tokens as packed files at ``target``, or in a new folder, and report on what these files hold.
+
+    The tokenizer is word_bpe_49k.json in the folder that TOKENIZER_DIR names, unless given.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    out = target or work_dir(spark, "packed_tokens")
+    packed.write_packed(_table(spark, tables, "documents"), out, tokenizer_file, end_id)
+    return packed.read_packed(spark, out).select(
+        "doc_id", "start", F.call_function("div", F.octet_length("ids"), F.lit(4)).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
+    )
