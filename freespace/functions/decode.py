@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import types as T
 
-from freespace.schemas import COLUMN_TO_WIRE, READING_COLUMNS, TEXT_WIRE_FIELDS, WIRE_FIELDS, WIRE_SCHEMA
+from freespace.schemas import COLUMN_TO_WIRE, READING_COLUMNS, WIRE_FIELDS, WIRE_SCHEMA
 
 
 #: Quotes and numbers as the JSON standard has them: no 'single quotes', no bare or quoted NaN.
@@ -59,27 +59,18 @@ def as_variants(schema: T.StructType, fields: Sequence[str] = WIRE_FIELDS) -> T.
     return T.StructType([T.StructField(f.name, T.VariantType()) if f.name in fields else f for f in schema.fields])
 
 
-def _text_only(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
-
-
 def decode_reading(text, schema: T.StructType = WIRE_SCHEMA) -> Column:
     """Decode reading JSON permissively against the ten wire fields.
 
     Names are case-sensitive, unknown fields are ignored, and the last of repeated
-    fields counts. Text that is not one JSON object gives null (or a struct of nulls);
-    an absent or null field, an int field holding a quoted number, a fraction or a value
-    beyond the int range, or a text field holding anything but text, is null on its own
-    while the other fields are kept.
+    fields counts. Text that is not one JSON object gives null; an absent or null field, or an
+    int field holding a quoted number, a fraction or a value beyond the int range, is null on
+    its own while the other fields are kept. A text field holding a number, boolean, object or
+    array keeps that value's JSON text.
     """
     text = _col(text)
-
-    def typed(parsed: Column) -> Column:
-        reading = whole_reading(parsed, text)
-        return F.struct(*((_text_only(reading[f]) if f in TEXT_WIRE_FIELDS else reading[f]).alias(f) for f in schema.names))
-
     # Binding the parsed text to a variable parses it once for all fields.
-    return F.transform(F.array(parse_whole(text, as_variants(schema, TEXT_WIRE_FIELDS))), typed)[0]
+    return F.transform(F.array(parse_whole(text, schema)), lambda parsed: whole_reading(parsed, text))[0]
 
 
 def reading_fields(decoded, columns: Sequence[str] = READING_COLUMNS) -> list[Column]:

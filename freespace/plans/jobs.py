@@ -18,7 +18,7 @@ from freespace.functions.decode import encode_reading
 from freespace.operators import facilities, live, messages, reports, rollup, snapshots, stats
 from freespace.plans.workspace import checkpoint_root, work_dir
 from freespace.schemas import CALENDAR_GROUP, HOURLY_GROUP, HOURLY_MEAN_COLUMNS, LIVE_KEY, READING_COLUMNS, WRITE_ORDER
-from freespace.sources import files, sinks
+from freespace.sources import batches, files, sinks, tables
 from freespace.streaming import jobs as streams
 
 # Parameters of the report jobs: the facility, day and hour they show.
@@ -79,11 +79,11 @@ def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.read_archive(spark, table(tables_dir, "reading_archive"))
+    return tables.read_archive(spark, table(tables_dir, "reading_archive"))
 
 
 def _live_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.read_live_rows(spark, table(tables_dir, "live_state"))
+    return tables.read_live_rows(spark, table(tables_dir, "live_state"))
 
 
 def _rollup_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,11 +137,17 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Add unreadable or mistyped messages to the quarantine at ``target``, or to a new one; return the quarantine."""
+    """Add unreadable or mistyped messages to the quarantine at ``target``, or to a new one; return the quarantine.
+
+    Messages that the quarantine holds already aren't added again.
+    """
     out = target or work_dir(spark, "quarantine")
     bad = messages.quarantine_messages(_messages(spark, tables_dir))
-    bad.write.mode("append").parquet(out)
-    return spark.read.schema(bad.schema).parquet(out)
+    if batches.holds_batches(spark, out):
+        held = batches.read_batches(spark, out, bad.schema)
+        bad = bad.join(held.select("partition", "offset", "timestamp"), ["partition", "offset", "timestamp"], "left_anti").select(*bad.columns)
+    batches.write_batch(bad, out, batches.new_writer())
+    return batches.read_batches(spark, out, bad.schema).drop(batches.BATCH)
 
 
 def encode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,10 +166,12 @@ def minute_and_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_messages(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Decode every message and append it to the archive at ``target``, or to a new one; return the archive."""
+    """Decode every message and append it to the archive at ``target``, or to a new one; return the rows appended."""
     out = target or work_dir(spark, "archive")
-    sinks.write_archive(messages.archive_rows(_messages(spark, tables_dir)), out)
-    return files.read_archive(spark, out)
+    feed = _messages(spark, tables_dir)
+    if feed.isEmpty():
+        return tables.read_archive(spark, out, [])
+    return tables.read_archive(spark, out, [tables.append_archive(messages.archive_rows(feed), out)])
 
 
 def active_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,26 +212,30 @@ def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- live table --------------------------------------------------------------
 
 
-def live_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the keyed live table from the topic; quarantine rows without an id."""
-    out = work_dir(spark, "live")
-    decoded = _decoded(spark, tables_dir)
-    sinks.write_live_batch(live.live_rows(decoded), f"{out}/table", "build")
-    live.live_key_rejects(decoded).write.parquet(f"{out}/rejects")
-    # The table holds this one keyed batch, so its rows need no merging.
-    return files.read_live_rows(spark, f"{out}/table")
+def live_rows(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the topic's active readings into the live table at ``target``, or a new one; quarantine rows without an id.
+
+    The table lies in ``table`` and the rejected rows in ``rejects`` below the target. Returns the rows written.
+    """
+    out = target or work_dir(spark, "live")
+    # Stored, so that the topic is decoded once for the table and its rejects.
+    active = _stored(messages.active_only(_decoded(spark, tables_dir)), "active_readings")
+    tables.write_rejects(live.live_key_rejects(active), f"{out}/rejects")
+    # A batch holds one row per key, so the rows returned need no merging.
+    return tables.read_live_rows(spark, f"{out}/table", [tables.upsert_live(live.live_rows(active), f"{out}/table")])
 
 
-def live_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active readings the live table cannot take because their facility id is null."""
-    return live.live_key_rejects(_decoded(spark, tables_dir))
+def live_key_rejects(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Active readings the live table cannot take because their facility id is null, written to ``target`` or a new folder."""
+    rejects = live.live_key_rejects(_decoded(spark, tables_dir))
+    return tables.write_rejects(rejects, target or work_dir(spark, "live_rejects"))
 
 
 def live_clustered_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the live table with each facility's rows together, by minute."""
     out = work_dir(spark, "live_export")
     sinks.write_clustered(live.live_rows(_decoded(spark, tables_dir)), out, ["facility_id"], ["ingest_minute"])
-    return files.read_live_rows(spark, out).orderBy(*LIVE_KEY)
+    return tables.read_live_rows(spark, out).orderBy(*LIVE_KEY)
 
 
 def freshness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,12 +258,12 @@ def stale_facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_live_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the topic into a copy of the live table, then compact it into one batch."""
+    """Upsert the topic into a copy of the live table, then compact it in place."""
     out = work_dir(spark, "live_compaction")
     path = _seeded_live(spark, tables_dir, out)
-    sinks.write_live_batch(live.live_rows(_decoded(spark, tables_dir)), path, "topic")
-    sinks.compact_live(spark, path, f"{out}/compacted")
-    return files.read_live_rows(spark, f"{out}/compacted")
+    tables.upsert_live(live.live_rows(_decoded(spark, tables_dir)), path)
+    tables.compact_live(spark, path)
+    return tables.read_live(spark, path)
 
 
 def weekday_hour_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,11 +272,10 @@ def weekday_hour_availability(spark: SparkSession, tables_dir: str) -> DataFrame
     return live.weekday_hour_availability(merged)
 
 
-def rebuild_live_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the keyed live table from archived history."""
-    out = work_dir(spark, "live_rebuild")
-    sinks.write_live_batch(live.live_rows(_archive(spark, tables_dir)), out, "rebuild")
-    return files.read_live_rows(spark, out)
+def rebuild_live_from_archive(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the keyed live table from archived history, at ``target`` or anew; return the rows written."""
+    out = target or work_dir(spark, "live_rebuild")
+    return tables.read_live_rows(spark, out, [tables.upsert_live(live.live_rows(_archive(spark, tables_dir)), out)])
 
 
 # ---- facilities ----------------------------------------------------------------
@@ -370,7 +381,7 @@ def archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the archive as hour/day folders and read it back."""
     out = work_dir(spark, "archive_copy")
     sinks.write_archive(_archive(spark, tables_dir), out)
-    return files.read_archive(spark, out)
+    return tables.read_archive(spark, out)
 
 
 def calendar_hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,7 +487,7 @@ def stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_archive")
     q = streams.start_archive(_message_stream(spark, tables_dir), f"{out}/archive", f"{out}/checkpoint", DRAIN)
     q.awaitTermination()
-    return files.read_archive(spark, f"{out}/archive")
+    return tables.read_archive(spark, f"{out}/archive")
 
 
 def stream_archive_timed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,12 +500,12 @@ def stream_archive_timed(spark: SparkSession, tables_dir: str) -> DataFrame:
         streams.await_batches(q, 1)
     finally:
         q.stop()
-    return files.read_archive(spark, f"{out}/archive")
+    return tables.read_archive(spark, f"{out}/archive")
 
 
 def _seeded_live(spark: SparkSession, tables_dir: str, out: str) -> str:
     path = f"{out}/live"
-    sinks.write_live_batch(_live_state(spark, tables_dir), path, "seed")
+    tables.upsert_live(_live_state(spark, tables_dir), path)
     return path
 
 
@@ -506,7 +517,7 @@ def stream_live_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         _message_stream(spark, tables_dir), path, f"{out}/checkpoint", f"{out}/rejects", DRAIN
     )
     q.awaitTermination()
-    return files.read_live(spark, path)
+    return tables.read_live(spark, path)
 
 
 def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,7 +528,7 @@ def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
         _message_stream(spark, tables_dir), f"{out}/archive", path, f"{out}/checkpoints", f"{out}/rejects", DRAIN
     )
     streams.run_until_stopped(queries, poll_s=0.2)
-    return files.read_archive(spark, f"{out}/archive")
+    return tables.read_archive(spark, f"{out}/archive")
 
 
 def stream_polls_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

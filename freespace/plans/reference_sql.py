@@ -22,14 +22,14 @@ decoded AS (
         "partition" AS ingest_partition,
         "offset" AS ingest_seq,
         timezone('UTC', date_trunc('minute', timezone('UTC', "timestamp"))) AS ingest_minute,
-        CASE WHEN json_type(j, '$.grp_identifiant') = 'VARCHAR' THEN j ->> '$.grp_identifiant' END AS facility_id,
-        CASE WHEN json_type(j, '$.grp_nom') = 'VARCHAR' THEN j ->> '$.grp_nom' END AS facility_name,
+        j ->> '$.grp_identifiant' AS facility_id,
+        j ->> '$.grp_nom' AS facility_name,
         CASE WHEN json_type(j, '$.grp_statut') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j ->> '$.grp_statut' AS INTEGER) END AS status,
         CASE WHEN json_type(j, '$.grp_disponible') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j ->> '$.grp_disponible' AS INTEGER) END AS available,
         CASE WHEN json_type(j, '$.grp_exploitation') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j ->> '$.grp_exploitation' AS INTEGER) END AS capacity,
         CASE WHEN json_type(j, '$.grp_complet') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j ->> '$.grp_complet' AS INTEGER) END AS full_level,
-        CASE WHEN json_type(j, '$.grp_horodatage') = 'VARCHAR' THEN j ->> '$.grp_horodatage' END AS observed_at_text,
-        CASE WHEN json_type(j, '$.idobj') = 'VARCHAR' THEN j ->> '$.idobj' END AS object_id,
+        j ->> '$.grp_horodatage' AS observed_at_text,
+        j ->> '$.idobj' AS object_id,
         CASE WHEN json_type(j, '$.location.lon') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(j ->> '$.location.lon' AS DOUBLE) END AS longitude,
         CASE WHEN json_type(j, '$.location.lat') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(j ->> '$.location.lat' AS DOUBLE) END AS latitude,
         CASE WHEN json_type(j, '$.disponibilite') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j ->> '$.disponibilite' AS INTEGER) END AS availability
@@ -372,14 +372,14 @@ elements AS (
 )
 SELECT poll_id, fetched_at AS ingest_ts, 0 AS ingest_partition, CAST(pos AS BIGINT) AS ingest_seq,
     timezone('UTC', date_trunc('minute', timezone('UTC', fetched_at))) AS ingest_minute,
-    CASE WHEN json_type(j, '$.grp_identifiant') = 'VARCHAR' THEN j ->> '$.grp_identifiant' END AS facility_id,
-    CASE WHEN json_type(j, '$.grp_nom') = 'VARCHAR' THEN j ->> '$.grp_nom' END AS facility_name,
+    j ->> '$.grp_identifiant' AS facility_id,
+    j ->> '$.grp_nom' AS facility_name,
     CASE WHEN json_type(j, '$.grp_statut') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j ->> '$.grp_statut' AS INTEGER) END AS status,
     CASE WHEN json_type(j, '$.grp_disponible') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j ->> '$.grp_disponible' AS INTEGER) END AS available,
     CASE WHEN json_type(j, '$.grp_exploitation') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j ->> '$.grp_exploitation' AS INTEGER) END AS capacity,
     CASE WHEN json_type(j, '$.grp_complet') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j ->> '$.grp_complet' AS INTEGER) END AS full_level,
-    CASE WHEN json_type(j, '$.grp_horodatage') = 'VARCHAR' THEN j ->> '$.grp_horodatage' END AS observed_at_text,
-    CASE WHEN json_type(j, '$.idobj') = 'VARCHAR' THEN j ->> '$.idobj' END AS object_id,
+    j ->> '$.grp_horodatage' AS observed_at_text,
+    j ->> '$.idobj' AS object_id,
     CASE WHEN json_type(j, '$.location.lon') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(j ->> '$.location.lon' AS DOUBLE) END AS longitude,
     CASE WHEN json_type(j, '$.location.lat') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(j ->> '$.location.lat' AS DOUBLE) END AS latitude,
     CASE WHEN json_type(j, '$.disponibilite') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j ->> '$.disponibilite' AS INTEGER) END AS availability,

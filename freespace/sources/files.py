@@ -6,16 +6,7 @@ reads as zero typed rows, and a missing path is an error.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freespace.operators.keyed import latest_per_key
-from freespace.schemas import (
-    ARCHIVE_SCHEMA,
-    LIVE_COLUMNS,
-    LIVE_KEY,
-    LIVE_SCHEMA,
-    MESSAGE_SCHEMA,
-    POLL_SCHEMA,
-    ROLLUP_SCHEMA,
-)
+from freespace.schemas import MESSAGE_SCHEMA, POLL_SCHEMA, ROLLUP_SCHEMA
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -36,6 +27,45 @@ def file_time(spark: SparkSession, path: str) -> int:
     return fs.getFileStatus(target).getModificationTime()
 
 
+def file_names(spark: SparkSession, pattern: str, level: int = 0) -> list[str]:
+    """Names of the files and folders that match a path pattern; with ``level`` 1, of the folders they are in."""
+    target, fs = _hadoop_path(spark, pattern)
+    names = []
+    for status in fs.globStatus(target) or []:
+        found = status.getPath()
+        for _ in range(level):
+            found = found.getParent()
+        names.append(found.getName())
+    return names
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    target, fs = _hadoop_path(spark, path)
+    return fs.getContentSummary(target).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file's contents."""
+    target, fs = _hadoop_path(spark, path)
+    stream = fs.open(target)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears under its name only when it is complete."""
+    target, fs = _hadoop_path(spark, path)
+    unfinished, _ = _hadoop_path(spark, f"{path}.unfinished")
+    stream = fs.create(unfinished, True)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    if not fs.rename(unfinished, target):
+        raise OSError(f"could not write {path}")
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) if missing, on whatever file system it names."""
     target, fs = _hadoop_path(spark, path)
@@ -106,31 +136,6 @@ def read_poll_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(stream_path(path))
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The reading archive: a flat file or folders ``hour_of_day=H/day_of_month=D``.
-
-    With folders, the slot comes from the folder names, typed as int, and
-    filters on it prune folders. A folder written by a streaming sink shows
-    only committed micro-batches.
-    """
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_SCHEMA.names)
-
-
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     """The serving table of hourly means."""
     return spark.read.schema(ROLLUP_SCHEMA).parquet(path).select(*ROLLUP_SCHEMA.names)
-
-
-def read_live_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Live rows as stored, one Parquet file or any number of batch folders."""
-    return spark.read.schema(LIVE_SCHEMA).parquet(path).select(*LIVE_COLUMNS)
-
-
-def read_live(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed live table: the latest write per (facility_id, ingest_minute).
-
-    Upserts land as batch folders under ``path``; reading merges them, as a
-    log-structured store does.
-    """
-    return latest_per_key(read_live_rows(spark, path), LIVE_KEY)
-

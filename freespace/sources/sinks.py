@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from freespace.operators.live import cluster_by_key
 from freespace.operators.rollup import merge_rollup
-from freespace.schemas import LIVE_COLUMNS, ROLLUP_COLUMNS, SLOT_COLUMNS
-from freespace.sources.files import path_exists, read_live, read_rollup
+from freespace.schemas import ROLLUP_COLUMNS, SLOT_COLUMNS
+from freespace.sources.batches import holds_batches
+from freespace.sources.files import path_exists, read_rollup
 
 
 def write_archive(df: DataFrame, path: str, partition_by: Sequence[str] = SLOT_COLUMNS, mode: str = "append") -> None:
@@ -15,8 +16,11 @@ def write_archive(df: DataFrame, path: str, partition_by: Sequence[str] = SLOT_C
 
     Rows are rebalanced on the folder columns first, so each folder gets few
     files; adaptive execution splits a folder that holds too many rows over
-    several tasks instead of sending it to one.
+    several tasks instead of sending it to one. An archive that streams write to is refused,
+    since its readers wouldn't see these rows; see ``tables.append_archive``.
     """
+    if path_exists(df.sparkSession, f"{path}/_spark_metadata") or holds_batches(df.sparkSession, path):
+        raise ValueError(f"{path} is written by streams: append to it in batches")
     df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
@@ -38,27 +42,6 @@ def publish_messages(df: DataFrame, path: str | None = None, topic: str | None =
     df.write.mode("append").parquet(path)
 
 
-def write_live_batch(df: DataFrame, path: str, batch: str) -> None:
-    """Upsert live rows into the keyed live table at ``path``.
-
-    The rows land as their own batch folder; readers keep the latest write
-    per key (see ``read_live``). Rewriting the same batch replaces it, so a
-    retried micro-batch is applied once.
-    """
-    df.select(*LIVE_COLUMNS).write.mode("overwrite").parquet(f"{path}/batch={batch}")
-
-
-def compact_live(spark, source: str, target: str) -> None:
-    """Rewrite a live table's batches as one batch with one row per key.
-
-    Readers of ``target`` then merge nothing. Rows are clustered by facility
-    and minute, so a lookup by facility reads few files. ``source`` is left
-    as it is; point readers at ``target`` once it is written.
-    """
-    rows = cluster_by_key(read_live(spark, source), ["facility_id"], ["ingest_minute"])
-    rows.select(*LIVE_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch=compacted")
-
-
 def write_clustered(df: DataFrame, path: str, group: list[str], order: list[str]) -> None:
     """Write rows with each group together, ascending by ``order`` within files."""
     cluster_by_key(df, group, order).write.mode("overwrite").parquet(path)

@@ -1,26 +1,25 @@
 """Streaming jobs: archive, live upserts, fan-out, poll fan-out and rollups.
 
 Each query has a checkpoint of its own, so a restart continues from the last
-committed micro-batch without loss or duplicates. Sinks are either Spark's
-file sink (exactly once: readers of its folder see only committed batches)
-or ``foreachBatch`` writers that replace a whole batch folder, so re-running
-a micro-batch after a failure applies it once.
+committed micro-batch without loss or duplicates. Tables get each micro-batch as a
+batch of its own (see ``freespace.sources.batches``), which counts once however often it
+is tried; jobs can add to the same tables, and upkeep can merge their batches meanwhile.
 
 ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``, for
 instance ``{"processingTime": "600 seconds"}`` or ``{"availableNow": True}``;
 ``None`` starts a micro-batch as soon as data arrives.
 """
 
+import json
 import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from freespace.operators.keyed import latest_by_aggregate, latest_per_key
-from freespace.operators.live import live_candidates, live_key_rejects
+from freespace.operators.keyed import latest_per_key
+from freespace.operators.live import latest_per_facility, live_candidates, live_key_rejects
 from freespace.operators.messages import archive_rows, decode_messages
 from freespace.operators.rollup import hourly_mean
 from freespace.operators.snapshots import poll_messages
@@ -31,16 +30,13 @@ from freespace.schemas import (
     LIVE_COLUMNS,
     LIVE_SCHEMA,
     LIVE_KEY,
-    SLOT_COLUMNS,
     WRITE_ORDER,
 )
-from freespace.sources.files import ensure_folder, file_time
-from freespace.sources.sinks import write_live_batch
+from freespace.sources.batches import BATCH, compact, read_batches, write_batch
+from freespace.sources.files import ensure_folder, file_time, read_text
+from freespace.sources.tables import append_archive, upsert_live
 
 ARCHIVE_TRIGGER = {"processingTime": "600 seconds"}
-# The run and micro-batch number of the rows a foreachBatch writer stored.
-RUN_FIELD = T.StructField("run", T.StringType())
-EPOCH_FIELD = T.StructField("epoch", T.LongType())
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -56,12 +52,21 @@ def checkpoint_run(spark: SparkSession, checkpoint: str) -> str:
     replaces its own unfinished batch, while a query with a new checkpoint, whose batches
     count from 0 again, writes beside what earlier ones stored.
     """
-    started, query_id = file_time(spark, f"{checkpoint}/metadata"), spark.read.json(f"{checkpoint}/metadata").first()["id"]
-    return f"{started:015d}-{query_id}"
+    query = json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
+    return f"{file_time(spark, f'{checkpoint}/metadata'):015d}-{query}"
 
 
-def _batch_name(batch: DataFrame, checkpoint: str, epoch_id: int) -> str:
-    return f"{checkpoint_run(batch.sparkSession, checkpoint)}-{epoch_id:012d}"
+def _in_batches(checkpoint: str, write: Callable[[DataFrame, str, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that gives ``write`` every micro-batch with rows, the run's name and the batch's number."""
+    run = []
+
+    def write_rows(batch: DataFrame, epoch_id: int) -> None:
+        if not run:
+            run.append(checkpoint_run(batch.sparkSession, checkpoint))
+        if not batch.isEmpty():
+            write(batch, run[0], epoch_id)
+
+    return write_rows
 
 
 def start_archive(
@@ -76,13 +81,9 @@ def start_archive(
     Nothing is dropped by time: late or out-of-order messages are archived
     like the others. Empty micro-batches write no files.
     """
-    writer = (
-        archive_rows(messages)
-        .writeStream.format("parquet")
-        .option("path", archive_path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(*SLOT_COLUMNS)
-        .outputMode("append")
+    ensure_folder(messages.sparkSession, archive_path)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        _in_batches(checkpoint, lambda batch, run, number: append_archive(archive_rows(batch), archive_path, run, number))
     )
     if name:
         writer = writer.queryName(name)
@@ -94,25 +95,24 @@ def live_upsert_batch(live_path: str, checkpoint: str, rejects_path: str | None
 
     Within the batch the rows are reduced to the latest write per key before
     they are written, so the table grows by at most one row per key and batch.
-    Active readings without a facility id go to ``rejects_path``. Folders are named by the
-    query's ``checkpoint`` and the batch, so queries with checkpoints of their own can feed
-    one table.
+    Active readings without a facility id go to ``rejects_path``. Batches are named by the
+    query's ``checkpoint``, so queries with checkpoints of their own can feed one table.
     """
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
+    def write(batch: DataFrame, run: str, number: int) -> None:
         decoded = decode_messages(batch).persist()
         try:
             rows = latest_per_key(live_candidates(decoded), LIVE_KEY)
             if not rows.isEmpty():
-                write_live_batch(rows, live_path, _batch_name(batch, checkpoint, epoch_id))
+                upsert_live(rows, live_path, run, number)
             if rejects_path is not None:
                 rejects = live_key_rejects(decoded)
                 if not rejects.isEmpty():
-                    rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={_batch_name(batch, checkpoint, epoch_id)}")
+                    write_batch(rejects, rejects_path, run, number)
         finally:
             decoded.unpersist()
 
-    return write
+    return _in_batches(checkpoint, write)
 
 
 def start_live_upsert(
@@ -207,13 +207,8 @@ def start_polls_to_messages(
     return _start(writer, trigger)
 
 
-def _write_epoch(path: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        if not batch.isEmpty():
-            run = checkpoint_run(batch.sparkSession, checkpoint)
-            batch.write.mode("overwrite").parquet(f"{path}/run={run}/epoch={epoch_id}")
-
-    return write
+def _write_changes(path: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    return _in_batches(checkpoint, lambda batch, run, number: write_batch(batch, path, run, number))
 
 
 def start_hourly_means(
@@ -233,19 +228,26 @@ def start_hourly_means(
     means = hourly_mean(archive_rows(messages))
     writer = (
         means.writeStream.outputMode("update")
-        .foreachBatch(_write_epoch(result_path, checkpoint))
+        .foreachBatch(_write_changes(result_path, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
 
 
+def _current_means(rows: DataFrame) -> DataFrame:
+    """The latest value of every group, of the latest run only: means rebuilt with a new checkpoint replace all earlier ones."""
+    run = F.split_part(F.col(BATCH), F.lit("~"), F.lit(1))
+    return latest_per_key(rows.where(run == rows.select(F.max(run)).scalar()), HOURLY_GROUP, [BATCH])
+
+
 def read_hourly_means(spark: SparkSession, result_path: str) -> DataFrame:
-    """The current hourly means written by :func:`start_hourly_means`.
+    """The current hourly means written by :func:`start_hourly_means`."""
+    return _current_means(read_batches(spark, result_path, HOURLY_MEAN_SCHEMA)).select(*HOURLY_MEAN_COLUMNS)
 
-    The latest run's value counts: means rebuilt with a new checkpoint replace earlier ones.
-    """
-    rows = spark.read.schema(T.StructType([*HOURLY_MEAN_SCHEMA.fields, RUN_FIELD, EPOCH_FIELD])).parquet(result_path)
-    return latest_per_key(rows, HOURLY_GROUP, ["run", "epoch"]).select(*HOURLY_MEAN_COLUMNS)
+
+def compact_hourly_means(spark: SparkSession, result_path: str) -> None:
+    """Merge the small batches of running hourly means in place."""
+    compact(spark, result_path, HOURLY_MEAN_SCHEMA, _current_means)
 
 
 def start_latest_status(
@@ -269,7 +271,7 @@ def start_latest_status(
     ).select("facility_id", "_best.*")
     writer = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_write_epoch(status_path, checkpoint))
+        .foreachBatch(_write_changes(status_path, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
@@ -280,26 +282,11 @@ def read_latest_status(spark: SparkSession, status_path: str, seed: DataFrame |
 
     ``seed`` is the live table the stream started from.
     """
-    rows = spark.read.schema(LIVE_SCHEMA).parquet(status_path).select(*LIVE_COLUMNS)
-    if seed is not None:
-        rows = rows.unionByName(seed.select(*LIVE_COLUMNS))
-    return latest_by_aggregate(rows, ["facility_id"], ["ingest_minute", *WRITE_ORDER])
-
-
-__all__ = [
-    "ARCHIVE_TRIGGER",
-    "EPOCH_FIELD",
-    "RUN_FIELD",
-    "await_batches",
-    "checkpoint_run",
-    "live_upsert_batch",
-    "read_hourly_means",
-    "read_latest_status",
-    "run_until_stopped",
-    "start_archive",
-    "start_hourly_means",
-    "start_latest_status",
-    "start_live_upsert",
-    "start_pipeline",
-    "start_polls_to_messages",
-]
+    rows = read_batches(spark, status_path, LIVE_SCHEMA).select(*LIVE_COLUMNS)
+    return latest_per_facility(rows if seed is None else rows.unionByName(seed.select(*LIVE_COLUMNS)))
+
+
+def compact_latest_status(spark: SparkSession, status_path: str) -> None:
+    """Merge the small batches of each facility's current row in place."""
+    compact(spark, status_path, LIVE_SCHEMA, latest_per_facility)
+

@@ -209,8 +209,10 @@ def test_only_one_whole_object_with_typed_fields_decodes(spark):
     payloads = {
         '{"grp_nom": "A"} and more': (None, None, "unreadable", None),
         '{"grp_nom": "A"} {"grp_nom": "B"}': (None, None, "unreadable", None),
-        '{"grp_nom": 5, "grp_statut": 1}': (None, 1, "bad_field", "grp_nom"),
-        '{"grp_nom": {"a": "b"}, "grp_statut": 1}': (None, 1, "bad_field", "grp_nom"),
+        '{"grp_nom": 5, "grp_statut": 1}': ("5", 1, "bad_field", "grp_nom"),
+        '{"grp_nom": true, "grp_statut": 1}': ("true", 1, "bad_field", "grp_nom"),
+        '{"grp_nom": [1, null], "grp_statut": 1}': ("[1,null]", 1, "bad_field", "grp_nom"),
+        '{"grp_nom": {"a": "b"}, "grp_statut": 1}': ('{"a":"b"}', 1, "bad_field", "grp_nom"),
         '{"grp_nom": "A", "grp_nom": "B", "grp_statut": 1}': ("B", 1, None, None),
         ' {"grp_nom": "5", "grp_statut": 1}\n': ("5", 1, None, None),
     }

@@ -5,7 +5,7 @@ import os
 from collections import Counter
 
 from freespace.plans import jobs
-from freespace.sources import files
+from freespace.sources import files, tables
 from tests.compare import assert_same_frames
 from tests.conftest import data_root
 
@@ -37,7 +37,7 @@ def test_stream_polls_equal_batch_publication(spark):
 def test_preview_rows(spark, capsys):
     t = _tables()
     rows = jobs.preview_rows(spark, t)
-    archive = files.read_archive(spark, os.path.join(t, "reading_archive.parquet"))
+    archive = tables.read_archive(spark, os.path.join(t, "reading_archive.parquet"))
     got = rows.collect()
     assert len(got) == min(jobs.PREVIEW_ROWS, archive.count())
     assert rows.schema == archive.schema
@@ -54,6 +54,6 @@ def test_encode_readings_decode_back_on_tables(spark):
     encoded = jobs.encode_readings(spark, t)
     as_messages = encoded.selectExpr("ingest_seq AS offset", "ingest_partition AS partition", "timestamp", "value")
     back = decode_messages(as_messages).select("ingest_partition", "ingest_seq", *READING_COLUMNS)
-    archive = files.read_archive(spark, os.path.join(t, "reading_archive.parquet"))
+    archive = tables.read_archive(spark, os.path.join(t, "reading_archive.parquet"))
     assert_same_frames(back, archive.select("ingest_partition", "ingest_seq", *READING_COLUMNS))
     assert encoded.count() == archive.count()

@@ -107,11 +107,11 @@ def test_forecast_beats_profile_free_baseline_on_held_out_hours(spark):
 def test_percentiles_on_archive_within_one_percent_of_exact_ranks(spark):
     import os
 
-    from freespace.sources import files
+    from freespace.sources import tables
     from tests.conftest import data_root
 
     for dataset in ("sf0.01", "odd"):
-        archive = files.read_archive(spark, os.path.join(data_root(), dataset, "reading_archive.parquet"))
+        archive = tables.read_archive(spark, os.path.join(data_root(), dataset, "reading_archive.parquet"))
         got = {(r.facility_id, r.hour_of_day): r for r in stats.availability_percentiles(archive).collect()}
         pdf = archive.where("facility_id IS NOT NULL AND availability IS NOT NULL").select(
             "facility_id", "hour_of_day", "availability"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from freespace.operators import live, messages, rollup
 from freespace.plans import jobs
-from freespace.sources import files, sinks
+from freespace.sources import files, sinks, tables
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -33,7 +33,7 @@ def test_no_python_evaluation_in_batch_jobs(spark):
 
 
 def test_hourly_mean_one_shuffle_partial_aggregate_pruned_scan(spark):
-    archive = files.read_archive(spark, os.path.join(_tables(), "reading_archive.parquet"))
+    archive = tables.read_archive(spark, os.path.join(_tables(), "reading_archive.parquet"))
     text = plan(rollup.hourly_mean(archive))
     assert text.count("Exchange hashpartitioning") == 1
     assert "partial_avg" in text
@@ -63,10 +63,10 @@ def test_last_write_wins_trims_before_shuffle(spark):
 
 
 def test_slot_filters_prune_archive_folders(spark, scratch_dir):
-    archive = files.read_archive(spark, os.path.join(_tables(), "reading_archive.parquet"))
+    archive = tables.read_archive(spark, os.path.join(_tables(), "reading_archive.parquet"))
     path = os.path.join(scratch_dir, "archive")
     sinks.write_archive(archive, path)
-    text = plan(files.read_archive(spark, path).where(F.col("hour_of_day") == 3))
+    text = plan(tables.read_archive(spark, path).where(F.col("hour_of_day") == 3))
     assert "PartitionFilters: [isnotnull(hour_of_day" in text and "(hour_of_day#" in text
 
 

@@ -12,7 +12,7 @@ from freespace.operators import snapshots
 from freespace.operators.messages import archive_rows, decode_messages
 from freespace.plans import jobs
 from freespace.schemas import ARCHIVE_SCHEMA, READING_COLUMNS
-from freespace.sources import files, sinks
+from freespace.sources import sinks, tables
 from tests.builders import T0, messages as make_messages, polls as make_polls, reading
 from tests.compare import assert_same_frames
 from tests.conftest import data_root
@@ -37,7 +37,7 @@ def test_encode_then_decode_gives_back_every_reading(spark):
 
 
 def test_encode_roundtrip_over_odd_archive(spark):
-    archive = files.read_archive(spark, os.path.join(data_root(), "odd", "reading_archive.parquet"))
+    archive = tables.read_archive(spark, os.path.join(data_root(), "odd", "reading_archive.parquet"))
     back = decode_messages(_reencode(archive))
     left = archive.select("ingest_partition", "ingest_seq", *READING_COLUMNS)
     right = back.select("ingest_partition", "ingest_seq", *READING_COLUMNS)
@@ -75,21 +75,21 @@ def test_archive_roundtrip_and_empty_folder(spark, scratch_dir):
     path = os.path.join(scratch_dir, "archive")
     sinks.write_archive(a, path)
     assert any(d.startswith("hour_of_day=") for d in os.listdir(path))
-    back = files.read_archive(spark, path)
+    back = tables.read_archive(spark, path)
     assert_same_frames(back, a)
     empty = os.path.join(scratch_dir, "empty")
     os.makedirs(empty)
-    e = files.read_archive(spark, empty)
+    e = tables.read_archive(spark, empty)
     assert e.count() == 0 and e.schema == ARCHIVE_SCHEMA
     with pytest.raises(Exception):
-        files.read_archive(spark, os.path.join(scratch_dir, "missing")).count()
+        tables.read_archive(spark, os.path.join(scratch_dir, "missing")).count()
 
 
 def test_empty_source_writes_nothing(spark, scratch_dir):
     empty = archive_rows(make_messages(spark, []))
     path = os.path.join(scratch_dir, "archive")
     sinks.write_archive(empty, path)
-    assert files.read_archive(spark, path).count() == 0
+    assert tables.read_archive(spark, path).count() == 0
 
 
 def test_facility_uptime_counts_missing_and_empty_polls(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freespace.operators import live, messages, rollup, snapshots
 from freespace.schemas import LIVE_COLUMNS
-from freespace.sources import files, sinks
+from freespace.sources import files, tables
 from freespace.streaming import jobs as streams
 from tests.compare import assert_same_frames
 from tests.conftest import data_root
@@ -48,17 +48,17 @@ def _run_twice(spark, feed, scratch_dir, start_query):
 def test_stream_archive_equals_batch_across_restart(spark, feed, scratch_dir):
     out, ckpt = os.path.join(scratch_dir, "archive"), os.path.join(scratch_dir, "ckpt")
     _run_twice(spark, feed, scratch_dir, lambda s: streams.start_archive(s, out, ckpt, DRAIN))
-    assert_same_frames(files.read_archive(spark, out), messages.archive_rows(feed))
+    assert_same_frames(tables.read_archive(spark, out), messages.archive_rows(feed))
 
 
 def test_live_upsert_equals_batch_merge(spark, feed, scratch_dir):
-    state = files.read_live_rows(spark, os.path.join(_tables(), "live_state.parquet"))
+    state = tables.read_live_rows(spark, os.path.join(_tables(), "live_state.parquet"))
     path, ckpt = os.path.join(scratch_dir, "live"), os.path.join(scratch_dir, "ckpt")
-    sinks.write_live_batch(state, path, "seed")
+    tables.upsert_live(state, path, "seed")
     rejects = os.path.join(scratch_dir, "rejects")
     _run_twice(spark, feed, scratch_dir, lambda s: streams.start_live_upsert(s, path, ckpt, rejects, DRAIN))
     expected = live.merge_live(state, live.live_candidates(messages.decode_messages(feed)))
-    assert_same_frames(files.read_live(spark, path).select(*LIVE_COLUMNS), expected.select(*LIVE_COLUMNS))
+    assert_same_frames(tables.read_live(spark, path).select(*LIVE_COLUMNS), expected.select(*LIVE_COLUMNS))
     got_rejects = spark.read.parquet(rejects).select("ingest_partition", "ingest_seq")
     want_rejects = live.live_key_rejects(messages.decode_messages(feed)).select("ingest_partition", "ingest_seq")
     assert_same_frames(got_rejects, want_rejects)
@@ -71,7 +71,7 @@ def test_hourly_means_stream_equals_batch(spark, feed, scratch_dir):
 
 
 def test_latest_status_stream_equals_batch(spark, feed, scratch_dir):
-    state = files.read_live_rows(spark, os.path.join(_tables(), "live_state.parquet"))
+    state = tables.read_live_rows(spark, os.path.join(_tables(), "live_state.parquet"))
     out, ckpt = os.path.join(scratch_dir, "status"), os.path.join(scratch_dir, "ckpt")
     _run_twice(spark, feed, scratch_dir, lambda s: streams.start_latest_status(s, out, ckpt, DRAIN))
     expected = live.latest_per_facility(live.merge_live(state, live.live_candidates(messages.decode_messages(feed))))
@@ -89,8 +89,8 @@ def test_fanout_feeds_both_sinks(spark, feed, scratch_dir):
         return queries[-1]
 
     _run_twice(spark, feed, scratch_dir, start)
-    assert_same_frames(files.read_archive(spark, archive), messages.archive_rows(feed))
-    assert_same_frames(files.read_live(spark, live_path), live.live_rows(messages.decode_messages(feed)))
+    assert_same_frames(tables.read_archive(spark, archive), messages.archive_rows(feed))
+    assert_same_frames(tables.read_live(spark, live_path), live.live_rows(messages.decode_messages(feed)))
 
 
 def test_polls_stream_equals_batch(spark, scratch_dir):
@@ -112,7 +112,7 @@ def test_timed_trigger_takes_everything_available(spark, feed, scratch_dir):
     finally:
         q.stop()
     assert len(q.recentProgress) >= 1
-    assert_same_frames(files.read_archive(spark, out), messages.archive_rows(feed))
+    assert_same_frames(tables.read_archive(spark, out), messages.archive_rows(feed))
 
 
 def test_pipeline_stops_when_a_sink_fails(spark, feed, scratch_dir):
@@ -151,10 +151,10 @@ def test_pipeline_start_failure_leaves_nothing_running(spark, feed, scratch_dir)
 def test_empty_stream_changes_nothing(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
-    state = files.read_live_rows(spark, os.path.join(_tables(), "live_state.parquet"))
+    state = tables.read_live_rows(spark, os.path.join(_tables(), "live_state.parquet"))
     stream = files.read_message_stream(spark, landing)
     out = {n: os.path.join(scratch_dir, n) for n in ("means", "status", "live", "archive")}
-    sinks.write_live_batch(state, out["live"], "seed")
+    tables.upsert_live(state, out["live"], "seed")
     queries = [
         streams.start_hourly_means(stream, out["means"], os.path.join(scratch_dir, "c1"), DRAIN),
         streams.start_latest_status(stream, out["status"], os.path.join(scratch_dir, "c2"), DRAIN),
@@ -165,7 +165,7 @@ def test_empty_stream_changes_nothing(spark, scratch_dir):
         q.awaitTermination()
     assert streams.read_hourly_means(spark, out["means"]).count() == 0
     assert_same_frames(streams.read_latest_status(spark, out["status"], seed=state), live.latest_per_facility(state))
-    assert_same_frames(files.read_live(spark, out["live"]), state.select(*LIVE_COLUMNS))
+    assert_same_frames(tables.read_live(spark, out["live"]), state.select(*LIVE_COLUMNS))
 
 
 def test_streams_with_own_checkpoints_share_a_live_table(spark, feed, scratch_dir):
@@ -176,7 +176,7 @@ def test_streams_with_own_checkpoints_share_a_live_table(spark, feed, scratch_di
         streams.start_live_upsert(
             files.read_message_stream(spark, landing), live_path, os.path.join(scratch_dir, f"ckpt{part}"), None, DRAIN
         ).awaitTermination()
-    assert_same_frames(files.read_live(spark, live_path), live.live_rows(messages.decode_messages(feed)))
+    assert_same_frames(tables.read_live(spark, live_path), live.live_rows(messages.decode_messages(feed)))
 
 
 def test_rebuilt_means_replace_earlier_ones(spark, feed, scratch_dir):
@@ -189,6 +189,15 @@ def test_rebuilt_means_replace_earlier_ones(spark, feed, scratch_dir):
     assert_same_frames(streams.read_hourly_means(spark, means), rollup.hourly_mean(messages.archive_rows(feed)))
 
 
+def test_rebuilt_means_drop_groups_that_are_gone(spark, feed, scratch_dir):
+    means = os.path.join(scratch_dir, "means")
+    for run, part in enumerate([feed, feed.where("offset % 2 = 0")]):
+        landing = os.path.join(scratch_dir, f"landing{run}")
+        _land(part, landing, "offset", 1, 0, 1)
+        streams.start_hourly_means(files.read_message_stream(spark, landing), means, os.path.join(scratch_dir, f"ckpt{run}"), DRAIN).awaitTermination()
+    assert_same_frames(streams.read_hourly_means(spark, means), rollup.hourly_mean(messages.archive_rows(feed.where("offset % 2 = 0"))))
+
+
 def test_drained_pipeline_completes_both_sinks(spark, feed, scratch_dir):
     landing, archive, live_path = (os.path.join(scratch_dir, n) for n in ("landing", "archive", "live"))
     _land(feed, landing, "offset", 2, 0, 2)
@@ -196,5 +205,5 @@ def test_drained_pipeline_completes_both_sinks(spark, feed, scratch_dir):
         files.read_message_stream(spark, landing, 1), archive, live_path, os.path.join(scratch_dir, "ck"), trigger=DRAIN
     )
     streams.run_until_stopped(queries, poll_s=0.1)
-    assert files.read_archive(spark, archive).count() == feed.count()
-    assert_same_frames(files.read_live(spark, live_path), live.live_rows(messages.decode_messages(feed)))
+    assert tables.read_archive(spark, archive).count() == feed.count()
+    assert_same_frames(tables.read_live(spark, live_path), live.live_rows(messages.decode_messages(feed)))
