@@ -54,3 +54,15 @@ def integer_id(text) -> Column:
     """
     digits = F.regexp_extract(_col(text), INTEGER_TEXT, 1)
     return F.when(_col(text).rlike(INTEGER_TEXT), digits.try_cast("int"))
+
+
+LAST_DIGITS = r"^[^0-9]*([0-9]+)\s*$"
+
+
+def spelled_number(text) -> Column:
+    """The integer that a facility id stands for: as :func:`integer_id`, or its only digits if the id ends in them.
+
+    'P-1' is 1; 'A1B2' and numbers beyond the int range give null.
+    """
+    digits = F.regexp_extract(_col(text), LAST_DIGITS, 1)
+    return F.when(_col(text).rlike(INTEGER_TEXT), integer_id(text)).when(_col(text).rlike(LAST_DIGITS), digits.try_cast("int"))

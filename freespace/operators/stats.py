@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freespace.functions.clock import MICROS_PER_HOUR, utc_hour
+from freespace.functions.clock import MICROS_PER_HOUR, utc_date, utc_hour
 from freespace.schemas import WRITE_ORDER
 
 # percentile_approx keeps ranks within reading_count / accuracy of the exact
@@ -88,3 +88,48 @@ def availability_forecast(history: DataFrame, horizon_hours: int = 6, decay: flo
         "last_availability",
         "last_observed_at",
     )
+
+
+# How many readings of one weekday and hour weigh as much as the mean over all weekdays.
+WEEKDAY_WEIGHT = 50.0
+
+
+def _hourly(readings: DataFrame, *keys) -> DataFrame:
+    known = readings.where(F.col("facility_id").isNotNull() & F.col("availability").isNotNull())
+    return known.groupBy("facility_id", *keys).agg(F.count(F.lit(1)).alias("n"), F.avg("availability").alias("mean"))
+
+
+def forecast_backtest(archive: DataFrame, decoded: DataFrame, weekday_weight: float = WEEKDAY_WEIGHT) -> DataFrame:
+    """Forecast each facility's mean availability in the hours that ``decoded`` covers, from ``archive`` alone.
+
+    The forecast is the facility's mean of the weekday and hour in the archive, drawn towards its mean of
+    that hour on all days (``usual_mean``) the fewer readings there were; for an hour unknown to
+    the archive, the facility's overall mean. It is null for facilities without any archived value.
+    """
+    weekday = F.weekday(utc_date("ingest_ts")).alias("weekday")
+    hour = utc_hour("ingest_ts").alias("hour_of_day")
+    by_weekday = _hourly(archive.select("facility_id", "availability", "hour_of_day", weekday), "hour_of_day", "weekday")
+    total = F.sum(F.col("n") * F.col("mean")) / F.sum("n")
+    by_hour = _hourly(archive, "hour_of_day").select("facility_id", "hour_of_day", F.col("mean").alias("usual_mean"))
+    overall = by_weekday.groupBy("facility_id").agg(total.alias("overall"))
+    started = F.timestamp_micros(F.floor(F.unix_micros("ingest_ts") / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+    actual = (
+        _hourly(decoded.select("facility_id", "availability", started.alias("hour_start")), "hour_start")
+        .select("facility_id", "hour_start", F.col("n").alias("reading_count"), F.col("mean").alias("actual_mean"), F.col("hour_start").alias("ingest_ts"))
+        .select("*", hour, weekday)
+    )
+    near = (F.col("n") * F.col("mean") + F.lit(weekday_weight) * F.col("usual_mean")) / (F.col("n") + F.lit(weekday_weight))
+    return (
+        actual.join(by_hour, ["facility_id", "hour_of_day"], "left").join(by_weekday, ["facility_id", "hour_of_day", "weekday"], "left").join(overall, "facility_id", "left")
+        .select("facility_id", "hour_start", "reading_count", "actual_mean", "usual_mean", F.coalesce(near, "usual_mean", "overall").alias("forecast"))
+    )
+
+
+def forecast_errors(backtest: DataFrame) -> DataFrame:
+    """Mean absolute errors of the forecast and of the usual mean, for each facility and (facility_id null) over all.
+
+    Over the hours that have a usual mean, each weighing the same.
+    """
+    known = backtest.where(F.col("usual_mean").isNotNull())
+    errors = [F.avg(F.abs(F.col(c) - F.col("actual_mean"))).alias(f"{c}_error") for c in ("forecast", "usual_mean")]
+    return known.rollup("facility_id").agg(F.count(F.lit(1)).alias("hours"), *errors)

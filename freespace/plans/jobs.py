@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from freespace.functions.clock import MICROS_PER_DAY
 from freespace.functions.decode import encode_reading
-from freespace.operators import facilities, live, messages, reports, rollup, snapshots, stats
+from freespace.operators import facilities, feed_health, live, messages, places, reports, rollup, snapshots, stats
 from freespace.plans.workspace import checkpoint_root, work_dir
-from freespace.schemas import CALENDAR_GROUP, HOURLY_GROUP, HOURLY_MEAN_COLUMNS, LIVE_KEY, READING_COLUMNS, WRITE_ORDER
+from freespace.schemas import CALENDAR_GROUP, HOURLY_GROUP, HOURLY_MEAN_COLUMNS, LIVE_COLUMNS, LIVE_KEY, READING_COLUMNS, WRITE_ORDER
 from freespace.sources import batches, files, sinks, tables
+from freespace.streaming import full_periods, upkeep
 from freespace.streaming import jobs as streams
 
 # Parameters of the report jobs: the facility, day and hour they show.
@@ -27,6 +28,9 @@ PROFILE_DAY = 2
 MAP_DAY = 2
 MAP_HOUR = 0
 PREVIEW_ROWS = 5
+WALKING_DISTANCE_M = 1000.0
+# In how many micro-batches the upkeep job's streams read the topic.
+MICRO_BATCHES = 4
 # First date refreshed by the incremental calendar rollup.
 REFRESH_FROM = "2026-02-20"
 
@@ -308,6 +312,26 @@ def source_lag_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facilities.source_lag_by_facility(_decoded(spark, tables_dir, "facility_id", "observed_at_text"))
 
 
+def facility_id_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a facility id published, with the number it stands for, to plan a cleanup of the key."""
+    return feed_health.facility_id_spellings(_decoded(spark, tables_dir, "facility_id"))
+
+
+def nearby_alternatives(spark: SparkSession, tables_dir: str, max_distance_m: float = WALKING_DISTANCE_M) -> DataFrame:
+    """For every car park, the open ones within walking distance that have spaces free now, nearest first."""
+    return places.nearby_alternatives(_decoded(spark, tables_dir), max_distance_m)
+
+
+def free_spaces_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free spaces of all car parks together, hour by hour, each by its last known reading."""
+    return places.free_spaces_by_hour(_decoded(spark, tables_dir, "facility_id", "status", "available", "capacity"))
+
+
+def daily_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls made, missed and failed, and messages on the topic, for every day of the feed."""
+    return feed_health.daily_feed_report(_polls(spark, tables_dir), _messages(spark, tables_dir))
+
+
 # ---- archive and rollups ---------------------------------------------------------
 
 
@@ -341,12 +365,18 @@ def build_rollup(spark: SparkSession, tables_dir: str, target: str | None = None
 
     ``target`` is a folder to keep: a later run upserts the table in it by key and adds its
     rejects in a folder of their own. Without one, each run builds a new table.
+    """
+    return refresh_rollup(spark, _archive(spark, tables_dir), target or work_dir(spark, "rollup"))
 
-    The hourly groups are computed once and kept for the three outputs; they
-    hold one row per slot and facility variant, far fewer than the archive.
+
+def refresh_rollup(spark: SparkSession, archive: DataFrame, out: str) -> DataFrame:
+    """Upsert the archive's hourly means into the serving table ``table`` below ``out``; return that table.
+
+    Groups without an integer id go to ``rejects``; the size of the means is printed. The hourly groups
+    are computed once and kept for the three outputs; they hold one row per slot and facility variant, far
+    fewer than the archive.
     """
-    out = target or work_dir(spark, "rollup")
-    groups = rollup.hourly_groups(_archive(spark, tables_dir)).persist()
+    groups = rollup.hourly_groups(archive).persist()
     try:
         means = groups.select(*HOURLY_MEAN_COLUMNS)
         rollup.rollup_key_rejects(means).write.parquet(f"{out}/rejects/run={uuid.uuid4().hex}")
@@ -440,6 +470,47 @@ def availability_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.availability_forecast(history)
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Forecast the hours that the topic covers from the archive; print the errors, and write those of every facility.
+
+    The forecasts go to ``forecasts`` and the errors to ``errors`` below ``target``, or below a new folder.
+    """
+    out = target or work_dir(spark, "backtest")
+    history = _archive(spark, tables_dir).select("facility_id", "availability", "hour_of_day", "ingest_ts")
+    forecasts = stats.forecast_backtest(history, _decoded(spark, tables_dir, "facility_id", "availability"))
+    name = batches.write_batch(forecasts, f"{out}/forecasts", batches.new_writer())
+    forecasts = batches.read_batches(spark, f"{out}/forecasts", forecasts.schema, [name]).drop(batches.BATCH)
+    errors = stats.forecast_errors(forecasts)
+    name = batches.write_batch(errors, f"{out}/errors", batches.new_writer())
+    overall = batches.read_batches(spark, f"{out}/errors", errors.schema, [name]).orderBy(F.desc("hours")).first()
+    if overall:
+        print(f"mean absolute error over {overall.hours} hours: forecast {overall.forecast_error:.3f}, usual mean {overall.usual_mean_error:.3f}")
+    return forecasts
+
+
+def refresh_map_data(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Archive new messages, refresh the stored hourly means from the whole archive, and publish map data for every slot.
+
+    ``archive``, ``rollup`` and ``map`` lie below ``target``, or below a new folder, and last between runs;
+    the first run starts them from the tables ``reading_archive`` and ``rollup_state``. Without new
+    messages, a run appends nothing and publishes the same points.
+    """
+    out = target or work_dir(spark, "map_data")
+    archive = f"{out}/archive"
+    if not batches.holds_batches(spark, archive):
+        tables.append_archive(_archive(spark, tables_dir), archive)
+    feed = _messages(spark, tables_dir)
+    appended = None if feed.isEmpty() else tables.append_missing(feed, archive)
+    print("new messages archived" if appended else "no new messages")
+    if not files.path_exists(spark, f"{out}/rollup/table"):
+        sinks.upsert_rollup(_rollup_state(spark, tables_dir), f"{out}/rollup/table")
+    serving = refresh_rollup(spark, tables.read_archive(spark, archive), f"{out}/rollup")
+    points = reports.map_points_all_slots(serving)
+    # Readers of the map take its latest batch, so they see the last run's points until these are complete.
+    name = batches.write_batch(points, f"{out}/map", batches.new_writer())
+    return batches.read_batches(spark, f"{out}/map", points.schema, [name]).drop(batches.BATCH)
+
+
 # ---- reports from the serving table ----------------------------------------------
 
 
@@ -556,3 +627,36 @@ def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_latest_status(spark, f"{out}/status", seed=_live_state(spark, tables_dir))
 
 
+def stream_full_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the stretches in which each car park was full up to date as a stream; return them."""
+    out = work_dir(spark, "full_periods")
+    full_periods.start_full_periods(_message_stream(spark, tables_dir), f"{out}/periods", f"{out}/checkpoint", DRAIN).awaitTermination()
+    return full_periods.read_full_periods(spark, f"{out}/periods")
+
+
+def stream_polls_to_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish landed responses to a topic, archive every reading and keep a copy of the live table current, as streams; return the table."""
+    out = work_dir(spark, "polls_to_live")
+    path = _seeded_live(spark, tables_dir, out)
+    polls = files.read_poll_stream(spark, table(tables_dir, "feed_polls"))
+    # Draining the source takes two steps: the topic is complete once publishing has ended.
+    streams.start_publishing(polls, f"{out}/topic", f"{out}/checkpoints/publish", DRAIN).awaitTermination()
+    topic = files.read_topic_folder(spark, f"{out}/topic")
+    streams.run_until_stopped(streams.start_pipeline(topic, f"{out}/archive", path, f"{out}/checkpoints", f"{out}/rejects", DRAIN), poll_s=0.2)
+    return tables.read_live(spark, path).select(
+        "ingest_ts", "ingest_minute", *[c for c in LIVE_COLUMNS if c not in ("ingest_ts", "ingest_partition", "ingest_seq", "ingest_minute")]
+    )
+
+
+def compact_running_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streams that keep the archive, live, hourly-mean and status tables over the topic in several micro-batches, then merge their files in place."""
+    out = work_dir(spark, "running_tables")
+    landing = f"{out}/landing"
+    _messages(spark, tables_dir).repartitionByRange(MICRO_BATCHES, "timestamp").write.parquet(landing)
+    paths = {name: f"{out}/{name}" for name in upkeep.TABLES}
+    tables.upsert_live(_live_state(spark, tables_dir), paths["live"])
+    tables.upsert_live(live.latest_per_facility(_live_state(spark, tables_dir)), paths["status"])
+    feed = files.read_message_stream(spark, landing, max_files_per_trigger=1)
+    starts = {"archive": streams.start_archive, "live": streams.start_live_upsert, "hourly_means": streams.start_hourly_means, "status": streams.start_latest_status}
+    streams.run_until_stopped([start(feed, paths[name], f"{out}/checkpoints/{name}", trigger=DRAIN) for name, start in starts.items()], poll_s=0.2)
+    return upkeep.compact_tables(spark, paths)

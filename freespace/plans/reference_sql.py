@@ -451,6 +451,119 @@ SELECT s.facility_id, a.fetched_at AS first_missing_at, b.fetched_at AS last_mis
     s.final_no - s.first_no + 1 AS missed_polls, s.ongoing
 FROM stretches s JOIN numbered a ON a.poll_no = s.first_no JOIN numbered b ON b.poll_no = s.final_no"""
 
+FACILITY_ID_SPELLINGS = rf"""WITH {_DECODED},
+spellings AS (
+    SELECT facility_id, count(*) AS message_count, min(ingest_ts) AS first_seen, max(ingest_ts) AS last_seen
+    FROM decoded WHERE facility_id IS NOT NULL GROUP BY facility_id
+),
+numbered AS (
+    SELECT *, CASE WHEN regexp_full_match(facility_id, '\s*[+-]?[0-9]+\s*') THEN {_INTEGER_ID}
+        ELSE TRY_CAST(nullif(regexp_extract(facility_id, '^[^0-9]*([0-9]+)\s*$', 1), '') AS INTEGER) END AS facility_number
+    FROM spellings
+)
+SELECT facility_number, facility_id, CASE WHEN facility_number IS NOT NULL THEN count(*) OVER (PARTITION BY facility_number) END AS spelling_count,
+    message_count, first_seen, last_seen
+FROM numbered"""
+
+# A car park is an integer facility id.
+_CAR_PARKS = _DECODED + f""",
+car_parks AS (SELECT {_INTEGER_ID} AS car_park, * FROM decoded WHERE {_INTEGER_ID} IS NOT NULL)"""
+
+_DISTANCE = """2 * 6371000 * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))"""
+
+NEARBY_ALTERNATIVES = f"""WITH {_CAR_PARKS},
+latest AS (
+    SELECT * FROM car_parks
+    QUALIFY row_number() OVER (PARTITION BY car_park ORDER BY ingest_ts DESC, ingest_partition DESC, ingest_seq DESC) = 1
+),
+pairs AS (
+    SELECT a.car_park AS facility_id, b.car_park AS alternative_id, {_DISTANCE} AS distance_m,
+        b.facility_name AS alternative_name, b.available, b.ingest_ts AS read_at
+    FROM latest a JOIN latest b ON a.car_park <> b.car_park AND b.status > 0 AND b.available > b.full_level
+)
+SELECT facility_id, alternative_id, row_number() OVER (PARTITION BY facility_id ORDER BY distance_m, alternative_id) AS place,
+    distance_m, alternative_name, available, read_at
+FROM pairs WHERE distance_m <= 1000"""
+
+FREE_SPACES_BY_HOUR = f"""WITH {_CAR_PARKS},
+hours AS (
+    SELECT unnest(generate_series(min(epoch_us(ingest_ts)) // 3600000000 + 1, max(epoch_us(ingest_ts)) // 3600000000 + 1)) AS h FROM car_parks
+),
+states AS (
+    SELECT h, c.* FROM hours JOIN car_parks c ON epoch_us(c.ingest_ts) < h * 3600000000
+    QUALIFY row_number() OVER (PARTITION BY h, car_park ORDER BY ingest_ts DESC, ingest_partition DESC, ingest_seq DESC) = 1
+)
+SELECT make_timestamptz(h * 3600000000) AS hour_end, count(*) AS known_count, count(*) FILTER (status > 0) AS open_count,
+    CAST(coalesce(sum(greatest(coalesce(available, 0), 0)) FILTER (status > 0), 0) AS BIGINT) AS free_spaces,
+    CAST(coalesce(sum(coalesce(capacity, 0)) FILTER (status > 0), 0) AS BIGINT) AS capacity
+FROM states GROUP BY h"""
+
+DAILY_FEED_REPORT = f"""WITH {_DECODED},
+counted AS ({POLL_RECORD_COUNTS}),
+polled AS (
+    SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS d, count(*) AS polls, count(DISTINCT epoch_us(fetched_at) // 300000000) AS slots,
+        count(*) FILTER (record_count IS NULL) AS failed, count(*) FILTER (record_count = 0) AS empty, sum(record_count) AS readings
+    FROM counted GROUP BY d
+),
+sent AS (
+    SELECT CAST(timezone('UTC', ingest_ts) AS DATE) AS d, count(*) AS messages, count(DISTINCT facility_id) AS facilities
+    FROM decoded GROUP BY d
+),
+unread AS (
+    SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS d, count(*) AS n
+    FROM payloads WHERE coalesce(json_type(j), '') <> 'OBJECT' GROUP BY d
+),
+days AS (
+    SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d
+    FROM (SELECT d FROM polled UNION ALL SELECT d FROM sent)
+)
+SELECT days.d AS report_date, coalesce(polls, 0) AS polls, 288 - coalesce(slots, 0) AS missed_slots, coalesce(failed, 0) AS failed_polls,
+    coalesce(empty, 0) AS empty_polls, CAST(coalesce(readings, 0) AS BIGINT) AS polled_readings, coalesce(messages, 0) AS messages,
+    coalesce(n, 0) AS unreadable_messages, coalesce(facilities, 0) AS facilities
+FROM days LEFT JOIN polled USING (d) LEFT JOIN sent USING (d) LEFT JOIN unread USING (d)"""
+
+STREAM_FULL_PERIODS = f"""WITH {_DECODED},
+ordered AS (
+    SELECT facility_id, ingest_ts, available, available <= full_level AS is_full, row_number() OVER w AS n,
+        sum(CASE WHEN available <= full_level THEN 0 ELSE 1 END) OVER w AS free_readings, lead(ingest_ts) OVER w AS next_ts
+    FROM decoded WHERE status > 0 AND facility_id IS NOT NULL AND available IS NOT NULL AND full_level IS NOT NULL
+    WINDOW w AS (PARTITION BY facility_id ORDER BY ingest_ts, ingest_partition, ingest_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT facility_id, min(ingest_ts) AS started_at, max(ingest_ts) AS ended_at, count(*) AS reading_count, min(available) AS least_available,
+    arg_max_null(next_ts, n) AS free_again_at
+FROM ordered WHERE is_full GROUP BY facility_id, free_readings"""
+
+STREAM_POLLS_TO_LIVE = f"""WITH polled AS (
+    SELECT poll_id, ingest_ts, ingest_seq AS position, * EXCLUDE (poll_id, ingest_ts, ingest_seq) FROM ({ARCHIVE_POLLS})
+),
+fresh AS (
+    SELECT {_LIVE_SELECT.replace("ingest_seq", "0 AS ingest_seq").replace("ingest_partition", "0 AS ingest_part", 1)}, 1 AS published, poll_id, position
+    FROM polled WHERE status > 0 AND facility_id IS NOT NULL
+),
+candidates AS (
+    SELECT * EXCLUDE (ingest_part, ingest_seq) FROM fresh
+    UNION ALL BY NAME SELECT * EXCLUDE (ingest_partition, ingest_seq), 0 AS published, 0 AS poll_id, 0 AS position FROM live_state
+)
+SELECT ingest_ts, ingest_minute, facility_id, facility_name, status, available, capacity, full_level, object_id, longitude, latitude,
+    availability, observed_at, available_pct, is_fresh
+FROM candidates
+QUALIFY row_number() OVER (PARTITION BY facility_id, ingest_minute ORDER BY ingest_ts DESC, published DESC, poll_id DESC, position DESC) = 1"""
+
+REFRESH_MAP_DATA = f"""WITH {_ARCHIVED},
+extended AS (
+    SELECT {_ARCHIVE_COLUMNS} FROM reading_archive
+    UNION ALL SELECT {_ARCHIVE_COLUMNS} FROM archived a
+    WHERE NOT EXISTS (FROM reading_archive r WHERE r.ingest_partition = a.ingest_partition AND r.ingest_seq = a.ingest_seq)
+),
+{_ROLLUP.replace("reading_archive", "extended")},
+serving AS (
+    SELECT * FROM rollup
+    UNION ALL BY NAME SELECT * FROM rollup_state s WHERE NOT EXISTS (
+        FROM rollup r WHERE r.hour_of_day = s.hour_of_day AND r.day_of_month = s.day_of_month AND r.facility_id = s.facility_id)
+)
+{MAP_POINTS_ALL_SLOTS.strip().replace("rollup_state", "serving")}"""
+
 # Query name -> reference SQL. Jobs whose output is JSON text (message
 # values), approximate (percentiles), a sample (preview) or a forecast have
 # no entry; their tests use round trips, bounds or held-out data instead.
@@ -508,4 +621,10 @@ REFERENCE_SQL = {
     "rounded_means": ROUNDED_MEANS,
     "map_points_all_slots": MAP_POINTS_ALL_SLOTS,
     "hourly_profile_grid": HOURLY_PROFILE_GRID,
+    "facility_id_spellings": FACILITY_ID_SPELLINGS,
+    "free_spaces_by_hour": FREE_SPACES_BY_HOUR,
+    "daily_feed_report": DAILY_FEED_REPORT,
+    "stream_full_periods": STREAM_FULL_PERIODS,
+    "stream_polls_to_live": STREAM_POLLS_TO_LIVE,
+    "refresh_map_data": REFRESH_MAP_DATA,
 }

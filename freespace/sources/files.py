@@ -97,6 +97,11 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(stream_path(path))
 
 
+def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that a stream publishes to a folder, as a stream; only what it has committed."""
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(path)
+
+
 def read_topic(
     spark: SparkSession,
     servers: str,

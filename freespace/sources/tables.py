@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freespace.operators.keyed import latest_per_key
+from freespace.operators.messages import archive_rows
 from freespace.schemas import ARCHIVE_SCHEMA, LIVE_COLUMNS, LIVE_KEY, LIVE_SCHEMA, SLOT_COLUMNS
 from freespace.sources import batches
 
@@ -67,3 +69,16 @@ def write_rejects(rows: DataFrame, path: str) -> DataFrame:
     """Add rows that a keyed table can't take to the rejects at ``path``; return them, read back."""
     name = batches.write_batch(rows, path, batches.new_writer())
     return batches.read_batches(rows.sparkSession, path, rows.schema, [name]).select(*rows.columns)
+
+
+def append_missing(messages: DataFrame, path: str) -> str | None:
+    """Archive the messages whose (partition, offset) the archive at ``path`` lacks; return the batch's name, if any.
+
+    Only the archive's rows within the messages' offsets are compared, before anything is decoded.
+    """
+    spark = messages.sparkSession
+    ranges = messages.agg(F.min("offset").alias("first"), F.max("offset").alias("last")).first()
+    held = read_archive(spark, path).where(F.col("ingest_seq").between(ranges["first"], ranges["last"]))
+    keys = held.select(F.col("ingest_partition").alias("partition"), F.col("ingest_seq").alias("offset"))
+    missing = messages.join(keys, ["partition", "offset"], "left_anti")
+    return None if missing.isEmpty() else append_archive(archive_rows(missing), path)

@@ -22,7 +22,7 @@ from freespace.operators.keyed import latest_per_key
 from freespace.operators.live import latest_per_facility, live_candidates, live_key_rejects
 from freespace.operators.messages import archive_rows, decode_messages
 from freespace.operators.rollup import hourly_mean
-from freespace.operators.snapshots import poll_messages
+from freespace.operators.snapshots import poll_messages, topic_messages
 from freespace.schemas import (
     HOURLY_GROUP,
     HOURLY_MEAN_COLUMNS,
@@ -33,13 +33,13 @@ from freespace.schemas import (
     WRITE_ORDER,
 )
 from freespace.sources.batches import BATCH, compact, read_batches, write_batch
-from freespace.sources.files import ensure_folder, file_time, read_text
+from freespace.sources.files import ensure_folder, file_time, read_text, read_topic_folder
 from freespace.sources.tables import append_archive, upsert_live
 
 ARCHIVE_TRIGGER = {"processingTime": "600 seconds"}
 
 
-def _start(writer, trigger: dict | None) -> StreamingQuery:
+def start(writer, trigger: dict | None) -> StreamingQuery:
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -56,7 +56,7 @@ def checkpoint_run(spark: SparkSession, checkpoint: str) -> str:
     return f"{file_time(spark, f'{checkpoint}/metadata'):015d}-{query}"
 
 
-def _in_batches(checkpoint: str, write: Callable[[DataFrame, str, int], None]) -> Callable[[DataFrame, int], None]:
+def in_batches(checkpoint: str, write: Callable[[DataFrame, str, int], None]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that gives ``write`` every micro-batch with rows, the run's name and the batch's number."""
     run = []
 
@@ -83,11 +83,11 @@ def start_archive(
     """
     ensure_folder(messages.sparkSession, archive_path)
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _in_batches(checkpoint, lambda batch, run, number: append_archive(archive_rows(batch), archive_path, run, number))
+        in_batches(checkpoint, lambda batch, run, number: append_archive(archive_rows(batch), archive_path, run, number))
     )
     if name:
         writer = writer.queryName(name)
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def live_upsert_batch(live_path: str, checkpoint: str, rejects_path: str | None = None) -> Callable[[DataFrame, int], None]:
@@ -112,7 +112,7 @@ def live_upsert_batch(live_path: str, checkpoint: str, rejects_path: str | None
         finally:
             decoded.unpersist()
 
-    return _in_batches(checkpoint, write)
+    return in_batches(checkpoint, write)
 
 
 def start_live_upsert(
@@ -128,7 +128,7 @@ def start_live_upsert(
         messages.writeStream.foreachBatch(live_upsert_batch(live_path, checkpoint, rejects_path))
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def start_pipeline(
@@ -204,11 +204,40 @@ def start_polls_to_messages(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def _write_changes(path: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
-    return _in_batches(checkpoint, lambda batch, run, number: write_batch(batch, path, run, number))
+    return in_batches(checkpoint, lambda batch, run, number: write_batch(batch, path, run, number))
+
+
+#: Readings published from polls go to a partition of their own, above those of any earlier topic: at equal
+#: message times, the live table then prefers them to rows it took from there.
+POLL_PARTITION = 1 << 20
+
+
+def start_publishing(polls: DataFrame, topic_path: str, checkpoint: str, trigger: dict | None = None, topic: str = "availability") -> StreamingQuery:
+    """Publish every reading of landing responses once to a message folder that streams can follow as a topic."""
+    ensure_folder(polls.sparkSession, topic_path)
+    writer = topic_messages(polls, topic, POLL_PARTITION).writeStream.format("parquet").option("path", topic_path)
+    return start(writer.option("checkpointLocation", checkpoint), trigger)
+
+
+def start_polls_to_live(
+    polls: DataFrame, topic_path: str, archive_path: str, live_path: str, checkpoint_root: str, rejects_path: str | None = None, trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """The whole live path: publish landing responses to a topic, archive every reading, keep the live table current.
+
+    Three queries with checkpoints of their own run side by side; see :func:`run_until_stopped`. With a
+    trigger that drains its source, start them again until nothing new is published.
+    """
+    publishing = start_publishing(polls, topic_path, f"{checkpoint_root}/publish", trigger)
+    try:
+        topic = read_topic_folder(polls.sparkSession, topic_path)
+        return [publishing, *start_pipeline(topic, archive_path, live_path, checkpoint_root, rejects_path, trigger)]
+    except Exception:
+        publishing.stop()
+        raise
 
 
 def start_hourly_means(
@@ -231,7 +260,7 @@ def start_hourly_means(
         .foreachBatch(_write_changes(result_path, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def _current_means(rows: DataFrame) -> DataFrame:
@@ -274,7 +303,7 @@ def start_latest_status(
         .foreachBatch(_write_changes(status_path, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def read_latest_status(spark: SparkSession, status_path: str, seed: DataFrame | None = None) -> DataFrame:
