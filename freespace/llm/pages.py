@@ -143,6 +143,21 @@ def read_page(source: str | None) -> tuple[list[Block], Counter]:
     return blocks, opened
 
 
+def _without_template(blocks: list[Block], fixed: frozenset[int], main: tuple[str, ...]) -> list[Block]:
+    """Leave out the template's own texts: all beside the main slot, and those that open or close it.
+
+    Within the slot, a text that recurs amid the story is taken for the story's: articles may share a
+    sentence. So are all of its texts if most recur, as where a host's pages tell one story in several versions.
+    """
+    recurs = [b.token() in fixed for b in blocks]
+    inside = [n for n, b in enumerate(blocks) if b.path[:len(main)] == main]
+    own = [n for n in inside if not recurs[n]]
+    if 2 * len(own) >= len(inside):
+        inside = [n for n in inside if own and own[0] <= n <= own[-1]]
+    kept = set(inside)
+    return [b for n, b in enumerate(blocks) if n in kept or not recurs[n]]
+
+
 def article_text(source: str | None, fixed: frozenset[int] = frozenset(), slot: str | None = None) -> str:
     """The main text of a page: its blocks joined by one space.
 
@@ -150,12 +165,15 @@ def article_text(source: str | None, fixed: frozenset[int] = frozenset(), slot:
     without the template's ``fixed`` texts and without furniture beside the slot. A page without
     text in that slot is read by its own fullest container, and whole if no article is marked.
     """
-    blocks = [b for b in read_page(source)[0] if b.token() not in fixed]
+    blocks = read_page(source)[0]
     letters = _weights(blocks)
     main = tuple(slot.split("/")) if slot else ()
     if main and letters[main]:
         around = _article(main) or main
+        blocks = _without_template(blocks, fixed, main)
     else:
+        blocks = [b for b in blocks if b.token() not in fixed]
+        letters = _weights(blocks)
         main = max(letters, key=letters.__getitem__, default=())
         if not letters[main]:
             return ""
@@ -174,7 +192,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
     A text is the template's own if it is in one equivalence class with a container around it,
     on enough pages. The main slot is the container on enough pages that directly holds most
-    text besides the template's own, hints weighed in.
+    text, not all of it the template's own, hints weighed in.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,8 +230,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
         around, F.expr("host = at and vector = same and (outer = '' or path = outer or startswith(path, concat(outer, '/')))"), "left_semi",
     )
     own = fixed.groupBy("host", "path").agg(F.sum("letters").alias("own"))
-    filled = common.where("container").join(own, ["host", "path"], "left").withColumn("letters", F.col("letters") - F.coalesce("own", F.lit(0)))
-    slots = filled.where("letters > 0").groupBy("host").agg(F.max_by("path", F.struct("letters", "path")).alias("slot"))
+    # Containers with nothing but the template's own texts are no slots; of others, all text counts.
+    filled = common.where("container").join(own, ["host", "path"], "left").where(F.col("letters") > F.coalesce("own", F.lit(0)))
+    slots = filled.groupBy("host").agg(F.max_by("path", F.struct("letters", "path")).alias("slot"))
     return every.select("host").join(fixed.groupBy("host").agg(F.collect_set("token").alias("fixed")), "host", "left").join(slots, "host", "left")
 
 

@@ -64,3 +64,19 @@ def test_small_hosts_have_templates(spark):
     pages = [f"<body><div class=x><p>Fixed words<p>Story {k}</div>" for k in range(12)]
     for n in (2, 3, 9, 12):
         assert articles(spark, pages[:n]) == [f"Story {k}" for k in range(n)]
+
+
+def test_versions_of_one_story_stay_whole(spark):
+    sentences = [f"Sentence {n} of the story that all versions tell." for n in range(8)]
+    for n in (2, 3, 10, 30):
+        told = [[*sentences[:5], f"Only version {k} says this.", *sentences[5:]] for k in range(n)]
+        for wrap in ("article", "div"):
+            pages = [f"<body><nav><a>Home</a> Menu</nav><div>Welcome to our site</div><{wrap} class=story><p>" + "<p>".join(t) + f"</{wrap}><footer>All rights reserved" for t in told]
+            assert articles(spark, pages) == [" ".join(t) for t in told]
+
+
+def test_sentences_shared_by_articles_stay(spark):
+    for n in (2, 3, 10, 30):
+        told = [[f"Story {k} begins here.", "More was not known at first.", f"Later, {k} was known.", f"Story {k} ends."] for k in range(n)]
+        pages = ["<body><nav>Menu</nav><div class=story><p>" + "<p>".join(t) + "</div><footer>End" for t in told]
+        assert articles(spark, pages) == [" ".join(t) for t in told]
