@@ -11,24 +11,28 @@ The files are Parquet, one row for each block, so Spark writes them whole or not
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-from freespace.llm.storage import stored
-
 BLOCK_BYTES = 1 << 23
 BLOCK_DOCS = 1 << 16
 _MARKERS = 64
-#: How many words of at most how many characters keep their ids.
-_WORDS_KEPT = 1 << 19
+#: How many words, and parts of words, of at most how many characters keep their ids.
+_TEXTS_KEPT = 1 << 19
 _LONGEST_KEPT = 64
+#: A text of ASCII characters and the letters of Latin-1.
+_PLAIN = re.compile(r"[\t\n\r\x20-\x7EÀ-ÖØ-öø-ÿ]*")
 
 
 class Ends:
@@ -72,84 +76,100 @@ class Ends:
         return ((places - np.arange(self.count)) << self.low_bits) + self._low(0, self.count)
 
 
-class _WordIds(dict):
-    """The ids of every word asked for, as bytes; the tokenizer encodes each but once while there is room."""
+class _Remembered(dict):
+    """Token ids as bytes for every text asked for; short texts are encoded but once while there is room."""
 
-    def __init__(self, definition: str, id_type: str):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self._tokenizer, self._type = Tokenizer.from_str(definition), id_type
+        self._encode = encode
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self._type).tobytes()
-        if len(word) <= _LONGEST_KEPT:
-            if len(self) >= _WORDS_KEPT:
+    def __missing__(self, text: str) -> bytes:
+        ids = self._encode(text)
+        if len(text) <= _LONGEST_KEPT:
+            if len(self) >= _TEXTS_KEPT:
                 self.clear()
-            self[word] = ids
+            self[text] = ids
         return ids
 
 
-_words: dict[int, _WordIds] = {}
-
-
-def _id_type(tokenizer: Tokenizer, end_id: int) -> str:
-    return "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-
-
-def _drops_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether texts may be encoded word by word: white space leaves no trace in the ids, whatever stands beside it."""
-    probe = tokenizer.encode("one, two 3 \n\t four", add_special_tokens=False).ids
-    alone = [i for word in ("one,", "two", "3", "four") for i in tokenizer.encode(word, add_special_tokens=False).ids]
-    return probe == alone
-
-
-def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: int) -> tuple[Column, str]:
-    """A text column's token ids as bytes, ``end_id`` last, and the type of one id; a null text has only the end.
+class WordEncoder:
+    """Encodes texts part by part, for tokenizers that drop white space.
 
-    Special tokens written in a text are encoded as the tokenizer does by default; none is added.
-    The tokenizer must be one that drops white space.
+    ``end_id`` follows every text. Special tokens written in a text are encoded as the tokenizer
+    does by default; none is added. Texts in common Latin letters are cut as the tokenizer cuts
+    them, so that only its merges remain to be done; of other texts, it encodes every word.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        text_of_file = f.read()
-    tokenizer = Tokenizer.from_str(text_of_file)
-    if not _drops_spaces(tokenizer):
-        raise ValueError("only tokenizers that drop white space can encode word by word")
-    definition, id_type = spark.sparkContext.broadcast(text_of_file), _id_type(tokenizer, end_id)
-    end = np.array([end_id], id_type).tobytes()
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        key = hash(definition.value)
-        if key not in _words:
-            _words[key] = _WordIds(definition.value, id_type)
-        ids = _words[key].__getitem__
-        found = ((t.as_py() or "").replace("\n", " ").replace("\t", " ").split(" ") for t in texts)
-        return pa.array([b"".join(map(ids, words)) + end for words in found], pa.binary())
 
-    return encode(text.cast("string")), id_type
+    def __init__(self, definition: str, end_id: int):
+        self._tokenizer = Tokenizer.from_str(definition)
+        spaced = "one, two 3 \n\t four"
+        if self._ids(spaced) != [i for word in spaced.split() for i in self._ids(word)]:
+            raise ValueError("only tokenizers that drop white space can encode word by word")
+        ids = max(self._tokenizer.get_vocab_size(), end_id + 1)
+        self.id_bytes = 2 if ids <= 1 << 16 else 4
+        self._id = [i.to_bytes(self.id_bytes, "little") for i in range(ids)]
+        self._end = self._id[end_id]
+        self._cut = self._pattern(json.loads(definition))
+        self._merge, split = self._tokenizer.model.tokenize, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._letters = {ord(c): "".join(part for part, _ in split(c)) for c in map(chr, range(0xC0, 0x100))}
+        self._parts = _Remembered(self._part)
+        self._words = _Remembered(lambda word: b"".join([self._id[i] for i in self._ids(word)]))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    @staticmethod
+    def _pattern(spec: dict) -> re.Pattern | None:
+        """What the tokenizer cuts lower-cased texts of plain characters into, if it does so by one pattern."""
+        splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+        lowers = any(n["type"] == "Lowercase" for n in (spec["normalizer"] or {}).get("normalizers", []))
+        if not lowers or [s["type"] for s in splits] != ["Split", "ByteLevel"] or splits[0]["behavior"] != "Removed" or not splits[0]["invert"]:
+            return None
+        return re.compile(splits[0]["pattern"]["Regex"].replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9"))
+
+    def _part(self, part: str) -> bytes:
+        return b"".join([self._id[token.id] for token in self._merge(part if part.isascii() else part.translate(self._letters))])
+
+    def encode(self, text: str | None) -> bytes:
+        text = text or ""
+        if self._cut and "<|" not in text and _PLAIN.fullmatch(text):
+            return b"".join(map(self._parts.__getitem__, self._cut.findall(text.lower()))) + self._end
+        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").replace("\t", " ").split(" "))) + self._end
+
+
+@lru_cache(2)
+def _encoder(definition: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks that a Python process runs, with what it remembers."""
+    return WordEncoder(definition, end_id)
+
+
+def _pack(definition: Broadcast, end_id: int):
+    """Sorted rows (doc_id, text) of a partition into blocks."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, shard, schema = _encoder(definition.value, end_id), TaskContext.get().partitionId(), None
+        id_bytes, number, before, docs, ids, size = encoder.id_bytes, 0, 0, [], [], 0
 
-def _pack(id_bytes: int):
-    """Sorted rows (doc_id, ids) of a partition into blocks."""
-
-    def block(shard: int, number: int, before: int, docs: list, ids: list[bytes], schema: pa.Schema) -> pa.RecordBatch:
-        ends = np.cumsum([len(i) for i in ids], dtype=np.int64) // id_bytes
-        row = {"shard": shard, "block": number, "before": before, "n_ids": int(ends[-1]), "doc_ids": docs, "ends": Ends.of(ends).parts(), "ids": b"".join(ids)}
-        return pa.RecordBatch.from_pylist([row], schema=schema)
+        def block() -> pa.RecordBatch:
+            ends = np.cumsum([len(i) for i in ids], dtype=np.int64) // id_bytes
+            row = {
+                "shard": shard, "block": number, "before": before, "n_ids": int(ends[-1]), "id_bytes": id_bytes,
+                "doc_ids": docs, "ends": Ends.of(ends).parts(), "ids": b"".join(ids),
+            }
+            return pa.RecordBatch.from_pylist([row], schema=schema)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, number, before, docs, ids, size, schema = TaskContext.get().partitionId(), 0, 0, [], [], 0, None
         for batch in batches:
             schema = schema or _block_schema(batch.schema.field("doc_id").type)
-            for doc, encoded in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                encoded = encoded.as_py()
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                encoded = encoder.encode(text.as_py())
                 if docs and (size + len(encoded) > BLOCK_BYTES or len(docs) == BLOCK_DOCS):
-                    yield block(shard, number, before, docs, ids, schema)
+                    yield block()
                     number, before, docs, ids, size = number + 1, before + size // id_bytes, [], [], 0
                 docs.append(doc)
                 ids.append(encoded)
                 size += len(encoded)
         if docs:
-            yield block(shard, number, before, docs, ids, schema)
+            yield block()
 
     return pack
 
@@ -160,29 +180,29 @@ _ENDS = "struct<count: long, low_bits: int, low: binary, high: binary, marks: bi
 def _block_schema(doc_id: pa.DataType) -> pa.Schema:
     ends = pa.struct([("count", pa.int64()), ("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary()), ("marks", pa.binary())])
     return pa.schema([
-        ("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()),
+        ("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("id_bytes", pa.int32()),
         ("doc_ids", pa.list_(doc_id)), ("ends", ends), ("ids", pa.binary()),
     ])
 
 
 def write_packed(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
-    """Write the token ids of ``docs`` (doc_id, text) at ``path``, in ascending order of doc_id.
+    """Write the token ids of ``docs`` (doc_id, text) at ``path``, in ascending order of doc_id, each text's end marked by ``end_id``.
 
-    Null ids come first; documents of one id are ordered by their tokens. Documents are encoded
-    where they are read; only their ids are sorted, in ranges that split any number of equal ids.
+    A null text has only the end. Null ids come first; documents of one id are ordered by a hash
+    of their text, and may be split over tasks. An empty table makes a table without blocks.
     """
-    ids, id_type = token_ids(docs.sparkSession, F.col("text"), tokenizer_file, end_id)
-    encoded = stored(docs.select("doc_id", ids.alias("ids")), "token_ids").withColumn("tie", F.xxhash64("ids"))
-    order = ["doc_id", "tie"]
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
-    (
-        encoded.repartitionByRange(*order).sortWithinPartitions(*order, "ids").select("doc_id", "ids")
-        .mapInArrow(_pack(np.dtype(id_type).itemsize), f"shard int, block int, before long, n_ids long, doc_ids array<{doc_type}>, ends {_ENDS}, ids binary")
-        .withColumn("id_bytes", F.lit(np.dtype(id_type).itemsize)).write.parquet(path)
-    )
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+    text = F.col("text").cast("string")
+    order = ["doc_id", F.xxhash64("text"), "text"]
+    blocks = f"shard int, block int, before long, n_ids long, id_bytes int, doc_ids array<{docs.schema['doc_id'].dataType.simpleString()}>, ends {_ENDS}, ids binary"
+    ordered = docs.select("doc_id", text.alias("text")).repartitionByRange(*order[:2]).sortWithinPartitions(*order)
+    ordered.mapInArrow(_pack(definition, end_id), blocks).write.parquet(path)
 
 
 def _unpack(schema: pa.Schema):
+    """Blocks into rows (shard, doc_id, place in the shard, ids)."""
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
