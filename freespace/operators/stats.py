@@ -133,3 +133,22 @@ def forecast_errors(backtest: DataFrame) -> DataFrame:
     known = backtest.where(F.col("usual_mean").isNotNull())
     errors = [F.avg(F.abs(F.col(c) - F.col("actual_mean"))).alias(f"{c}_error") for c in ("forecast", "usual_mean")]
     return known.rollup("facility_id").agg(F.count(F.lit(1)).alias("hours"), *errors)
+
+
+def usual_availability(archive: DataFrame, least_values: int = 10) -> DataFrame:
+    """Mean and sample standard deviation of each facility's availability by hour of day, where enough values are known."""
+    known = archive.where(F.col("facility_id").isNotNull() & F.col("availability").isNotNull())
+    return known.groupBy("facility_id", "hour_of_day").agg(
+        F.avg("availability").alias("usual_mean"), F.stddev_samp("availability").alias("usual_sd"), F.count(F.lit(1)).alias("_n"),
+    ).where(F.col("_n") >= least_values).drop("_n")
+
+
+def unusual_readings(decoded: DataFrame, usual: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Readings whose availability is more than so many standard deviations from what ``usual`` says for the facility and hour.
+
+    Inactive, late and repeated readings are judged like any other; facilities or hours that ``usual`` lacks never appear.
+    """
+    readings = decoded.withColumn("hour_of_day", utc_hour("ingest_minute")).join(usual, ["facility_id", "hour_of_day"])
+    return readings.where(F.abs(F.col("availability") - F.col("usual_mean")) > deviations * F.col("usual_sd")).select(
+        "ingest_partition", "ingest_seq", "ingest_ts", "facility_id", "facility_name", "hour_of_day", "availability", "usual_mean", "usual_sd"
+    )

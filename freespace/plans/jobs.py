@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from freespace.functions.clock import MICROS_PER_DAY
 from freespace.functions.decode import encode_reading
-from freespace.operators import facilities, feed_health, live, messages, places, reports, rollup, snapshots, stats
+from freespace.operators import curves, facilities, feed_health, live, messages, places, reports, rollup, snapshots, stats
 from freespace.plans.workspace import checkpoint_root, work_dir
 from freespace.schemas import CALENDAR_GROUP, HOURLY_GROUP, HOURLY_MEAN_COLUMNS, LIVE_COLUMNS, LIVE_KEY, READING_COLUMNS, WRITE_ORDER
 from freespace.sources import batches, files, sinks, tables
@@ -470,6 +470,14 @@ def availability_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.availability_forecast(history)
 
 
+def five_minute_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each car park's free spaces every five minutes, over the archive and the topic, one day in a row."""
+    columns = ["facility_id", *WRITE_ORDER, "availability"]
+    topic = _decoded(spark, tables_dir, "facility_id", "availability").select(*columns, F.lit(0).alias("precedence"))
+    history = _archive(spark, tables_dir).select(*columns, F.lit(1).alias("precedence")).unionByName(topic)
+    return curves.five_minute_curves(_stored(history, "history"))
+
+
 def forecast_backtest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Forecast the hours that the topic covers from the archive; print the errors, and write those of every facility.
 
@@ -660,3 +668,12 @@ def compact_running_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     starts = {"archive": streams.start_archive, "live": streams.start_live_upsert, "hourly_means": streams.start_hourly_means, "status": streams.start_latest_status}
     streams.run_until_stopped([start(feed, paths[name], f"{out}/checkpoints/{name}", trigger=DRAIN) for name, start in starts.items()], poll_s=0.2)
     return upkeep.compact_tables(spark, paths)
+
+
+def stream_unusual_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raise an alert for every reading far from the facility's usual availability at that hour, as a stream; return the alerts."""
+    out = work_dir(spark, "unusual_readings")
+    usual = _stored(stats.usual_availability(_archive(spark, tables_dir)), "usual_availability")
+    streams.start_unusual_readings(_message_stream(spark, tables_dir), usual, f"{out}/alerts", f"{out}/checkpoint", trigger=DRAIN).awaitTermination()
+    schema = stats.unusual_readings(_decoded(spark, tables_dir), usual).schema
+    return batches.read_batches(spark, f"{out}/alerts", schema).drop(batches.BATCH)

@@ -564,6 +564,34 @@ serving AS (
 )
 {MAP_POINTS_ALL_SLOTS.strip().replace("rollup_state", "serving")}"""
 
+STREAM_UNUSUAL_READINGS = f"""WITH {_ARCHIVED},
+usual AS (
+    SELECT facility_id, hour_of_day, avg(availability) AS usual_mean, stddev_samp(availability) AS usual_sd
+    FROM reading_archive WHERE facility_id IS NOT NULL AND availability IS NOT NULL GROUP BY ALL HAVING count(*) >= 10
+)
+SELECT ingest_partition, ingest_seq, ingest_ts, facility_id, facility_name, hour_of_day, availability, usual_mean, usual_sd
+FROM archived JOIN usual USING (facility_id, hour_of_day) WHERE abs(availability - usual_mean) > 3 * usual_sd"""
+
+FIVE_MINUTE_CURVES = f"""WITH {_DECODED},
+history AS (
+    SELECT {_INTEGER_ID} AS facility_id, availability, epoch_us(ingest_ts) AS at_us, (ingest_ts, ingest_partition, ingest_seq, archived) AS place
+    FROM (
+        SELECT facility_id, availability, ingest_ts, ingest_partition, ingest_seq, 1 AS archived FROM reading_archive
+        UNION ALL SELECT facility_id, availability, ingest_ts, ingest_partition, ingest_seq, 0 FROM decoded
+    ) WHERE {_INTEGER_ID} IS NOT NULL
+),
+marks AS (
+    SELECT facility_id, unnest(range((min(at_us) // 86400000000) * 288, (max(at_us) // 86400000000 + 1) * 288)) AS mark FROM history GROUP BY facility_id
+),
+readings AS (SELECT facility_id, at_us, arg_max_null(availability, place) AS availability FROM history GROUP BY facility_id, at_us),
+taken AS (
+    SELECT m.facility_id, m.mark, CASE WHEN m.mark * 300000000 - r.at_us <= 900000000 THEN r.availability END AS v
+    FROM (SELECT *, mark * 300000000 AS until FROM marks) m ASOF LEFT JOIN readings r ON m.facility_id = r.facility_id AND m.until >= r.at_us
+)
+SELECT facility_id, CAST(make_timestamp(mark // 288 * 86400000000) AS DATE) AS reading_date, CAST(count(v) AS INTEGER) AS known_count,
+    list(v ORDER BY mark) AS free_spaces
+FROM taken GROUP BY facility_id, mark // 288"""
+
 # Query name -> reference SQL. Jobs whose output is JSON text (message
 # values), approximate (percentiles), a sample (preview) or a forecast have
 # no entry; their tests use round trips, bounds or held-out data instead.
@@ -627,4 +655,6 @@ REFERENCE_SQL = {
     "stream_full_periods": STREAM_FULL_PERIODS,
     "stream_polls_to_live": STREAM_POLLS_TO_LIVE,
     "refresh_map_data": REFRESH_MAP_DATA,
+    "stream_unusual_readings": STREAM_UNUSUAL_READINGS,
+    "five_minute_curves": FIVE_MINUTE_CURVES,
 }

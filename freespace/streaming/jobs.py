@@ -23,6 +23,7 @@ from freespace.operators.live import latest_per_facility, live_candidates, live_
 from freespace.operators.messages import archive_rows, decode_messages
 from freespace.operators.rollup import hourly_mean
 from freespace.operators.snapshots import poll_messages, topic_messages
+from freespace.operators.stats import unusual_readings
 from freespace.schemas import (
     HOURLY_GROUP,
     HOURLY_MEAN_COLUMNS,
@@ -319,3 +320,18 @@ def compact_latest_status(spark: SparkSession, status_path: str) -> None:
     """Merge the small batches of each facility's current row in place."""
     compact(spark, status_path, LIVE_SCHEMA, latest_per_facility)
 
+
+def start_unusual_readings(
+    messages: DataFrame, usual: DataFrame, alerts_path: str, checkpoint: str, deviations: float = 3.0, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Write an alert for every reading far from what ``usual`` (see ``stats.usual_availability``) says, after each micro-batch.
+
+    Read the alerts with ``batches.read_batches``: those of a repeated micro-batch count once.
+    """
+    ensure_folder(messages.sparkSession, alerts_path)
+
+    def write(batch: DataFrame, run: str, number: int) -> None:
+        decoded = decode_messages(batch, ["facility_id", "facility_name", "availability"])
+        write_batch(unusual_readings(decoded, usual, deviations), alerts_path, run, number)
+
+    return start(messages.writeStream.foreachBatch(in_batches(checkpoint, write)).option("checkpointLocation", checkpoint), trigger)
