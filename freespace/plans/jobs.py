@@ -17,7 +17,7 @@ from freespace.functions.clock import MICROS_PER_DAY
 from freespace.functions.decode import encode_reading
 from freespace.operators import curves, facilities, feed_health, live, messages, places, reports, rollup, snapshots, stats
 from freespace.plans.workspace import checkpoint_root, work_dir
-from freespace.schemas import CALENDAR_GROUP, HOURLY_GROUP, HOURLY_MEAN_COLUMNS, LIVE_COLUMNS, LIVE_KEY, READING_COLUMNS, WRITE_ORDER
+from freespace.schemas import ARCHIVE_COLUMNS, CALENDAR_GROUP, HOURLY_GROUP, HOURLY_MEAN_COLUMNS, LIVE_COLUMNS, LIVE_KEY, READING_COLUMNS, SLOT_COLUMNS, WRITE_ORDER
 from freespace.sources import batches, files, sinks, tables
 from freespace.streaming import full_periods, upkeep
 from freespace.streaming import jobs as streams
@@ -282,6 +282,30 @@ def rebuild_live_from_archive(spark: SparkSession, tables_dir: str, target: str
     return tables.read_live_rows(spark, out, [tables.upsert_live(live.live_rows(_archive(spark, tables_dir)), out)])
 
 
+def repair_after_outage(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Add polled readings that never reached the topic to the archive and the live table; return them.
+
+    ``archive`` and ``live`` lie below ``target``, or below a new folder, and last between runs; the first run
+    starts them from the topic and the table ``live_state``. ``in_live`` tells whether the live table
+    holds the reading now. The archive is written last and decides what is missing, so an interrupted run can be repeated.
+    """
+    out = target or work_dir(spark, "repair")
+    archive, path = f"{out}/archive", f"{out}/live"
+    if not batches.holds_batches(spark, path):
+        tables.upsert_live(_live_state(spark, tables_dir), path)
+    if not batches.holds_batches(spark, archive):
+        tables.upsert_live(live.live_rows(_decoded(spark, tables_dir)), path)
+        tables.append_archive(messages.archive_rows(_messages(spark, tables_dir)), archive)
+    missing = _stored(snapshots.readings_missing(_polls(spark, tables_dir), tables.read_archive(spark, archive)), "missing_readings")
+    if not missing.isEmpty():
+        tables.upsert_live(live.live_rows(missing), path)
+        tables.append_archive(missing.select(*ARCHIVE_COLUMNS), archive)
+    key = ["ingest_partition", "ingest_seq"]
+    held = tables.read_live(spark, path).select(*key, F.lit(True).alias("in_live"))
+    columns = [c for c in missing.columns if c not in (*key, *SLOT_COLUMNS)]
+    return missing.join(held, key, "left").select(*columns, F.coalesce("in_live", F.lit(False)).alias("in_live"))
+
+
 # ---- facilities ----------------------------------------------------------------
 
 

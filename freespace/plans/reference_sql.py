@@ -592,6 +592,25 @@ SELECT facility_id, CAST(make_timestamp(mark // 288 * 86400000000) AS DATE) AS r
     list(v ORDER BY mark) AS free_spaces
 FROM taken GROUP BY facility_id, mark // 288"""
 
+REPAIR_AFTER_OUTAGE = f"""WITH {_ARCHIVED},
+polled AS (SELECT *, CAST(ingest_seq AS INTEGER) AS position FROM ({ARCHIVE_POLLS})),
+missing AS (
+    SELECT * FROM polled p WHERE facility_id IS NOT NULL AND NOT EXISTS (
+        FROM archived a WHERE a.facility_id = p.facility_id AND epoch_us(a.ingest_ts) // 300000000 = epoch_us(p.ingest_ts) // 300000000)
+),
+candidates AS (
+    SELECT facility_id, ingest_minute, ingest_ts, 1 AS repaired, poll_id, position FROM missing WHERE status > 0
+    UNION ALL SELECT facility_id, ingest_minute, ingest_ts, 0, NULL, NULL FROM live_state
+    UNION ALL SELECT facility_id, ingest_minute, ingest_ts, 0, NULL, NULL FROM archived WHERE status > 0 AND facility_id IS NOT NULL
+),
+held AS (
+    SELECT poll_id, position FROM candidates
+    QUALIFY row_number() OVER (PARTITION BY facility_id, ingest_minute ORDER BY ingest_ts DESC, repaired DESC, poll_id DESC, position DESC) = 1
+)
+SELECT poll_id, position, ingest_ts, ingest_minute, facility_id, facility_name, status, available, capacity, full_level, observed_at_text,
+    object_id, longitude, latitude, availability, (poll_id, position) IN (SELECT (poll_id, position) FROM held WHERE poll_id IS NOT NULL) AS in_live
+FROM missing"""
+
 # Query name -> reference SQL. Jobs whose output is JSON text (message
 # values), approximate (percentiles), a sample (preview) or a forecast have
 # no entry; their tests use round trips, bounds or held-out data instead.
@@ -657,4 +676,5 @@ REFERENCE_SQL = {
     "refresh_map_data": REFRESH_MAP_DATA,
     "stream_unusual_readings": STREAM_UNUSUAL_READINGS,
     "five_minute_curves": FIVE_MINUTE_CURVES,
+    "repair_after_outage": REPAIR_AFTER_OUTAGE,
 }

@@ -24,22 +24,26 @@ def write_archive(df: DataFrame, path: str, partition_by: Sequence[str] = SLOT_C
     df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
-def publish_messages(df: DataFrame, path: str | None = None, topic: str | None = None, **kafka_options: str) -> None:
-    """Publish messages without a key: to a Kafka topic, or to a message folder.
+def publishing_target(path: str | None = None, topic: str | None = None, **kafka_options: str) -> tuple[str, dict[str, str]]:
+    """Format and options that publish messages to a Kafka topic, or else to a message folder, in batch and as a stream.
 
-    ``df`` must hold a binary ``value``. With ``topic`` the rows go to Kafka
-    (``kafka_options`` such as ``kafka.bootstrap.servers`` pass through);
-    otherwise they are appended as Parquet under ``path``.
+    ``kafka_options`` such as ``kafka.bootstrap.servers`` pass through to Spark's connector.
     """
     if topic is not None:
-        writer = df.select("value").write.format("kafka").option("topic", topic)
-        for k, v in kafka_options.items():
-            writer = writer.option(k, v)
-        writer.save()
-        return
+        return "kafka", {"topic": topic, **kafka_options}
     if path is None:
-        raise ValueError("publish_messages needs a topic or a path")
-    df.write.mode("append").parquet(path)
+        raise ValueError("publishing needs a topic or a path")
+    return "parquet", {"path": path}
+
+
+def publish_messages(df: DataFrame, path: str | None = None, topic: str | None = None, **kafka_options: str) -> None:
+    """Publish messages without a key: to a Kafka topic, or appended to a message folder.
+
+    ``df`` must hold a binary ``value``, which is all that a topic takes; it sets the rest itself.
+    """
+    form, options = publishing_target(path, topic, **kafka_options)
+    rows = df.select("value") if topic is not None else df
+    rows.write.mode("append").format(form).options(**options).save()
 
 
 def write_clustered(df: DataFrame, path: str, group: list[str], order: list[str]) -> None:

@@ -35,6 +35,7 @@ from freespace.schemas import (
 )
 from freespace.sources.batches import BATCH, compact, read_batches, write_batch
 from freespace.sources.files import ensure_folder, file_time, read_text, read_topic_folder
+from freespace.sources.sinks import publishing_target
 from freespace.sources.tables import append_archive, upsert_live
 
 ARCHIVE_TRIGGER = {"processingTime": "600 seconds"}
@@ -212,16 +213,22 @@ def _write_changes(path: str, checkpoint: str) -> Callable[[DataFrame, int], Non
     return in_batches(checkpoint, lambda batch, run, number: write_batch(batch, path, run, number))
 
 
-#: Readings published from polls go to a partition of their own, above those of any earlier topic: at equal
-#: message times, the live table then prefers them to rows it took from there.
-POLL_PARTITION = 1 << 20
-
+def start_publishing(
+    polls: DataFrame, topic_path: str | None, checkpoint: str, trigger: dict | None = None, topic: str = "availability", **kafka_options: str,
+) -> StreamingQuery:
+    """Publish every reading of landing responses as they arrive, to a message folder or, without one, to a Kafka topic.
 
-def start_publishing(polls: DataFrame, topic_path: str, checkpoint: str, trigger: dict | None = None, topic: str = "availability") -> StreamingQuery:
-    """Publish every reading of landing responses once to a message folder that streams can follow as a topic."""
-    ensure_folder(polls.sparkSession, topic_path)
-    writer = topic_messages(polls, topic, POLL_PARTITION).writeStream.format("parquet").option("path", topic_path)
-    return start(writer.option("checkpointLocation", checkpoint), trigger)
+    Streams can follow the folder as a topic; it gets every reading once, however often publishing is
+    restarted. Kafka may get readings twice after a failure.
+    """
+    if topic_path is None:
+        form, options = publishing_target(topic=topic, **kafka_options)
+        writer = poll_messages(polls).select("value").writeStream
+    else:
+        ensure_folder(polls.sparkSession, topic_path)
+        form, options = publishing_target(topic_path)
+        writer = topic_messages(polls, topic).writeStream
+    return start(writer.format(form).options(**options).option("checkpointLocation", checkpoint), trigger)
 
 
 def start_polls_to_live(

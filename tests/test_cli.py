@@ -1,8 +1,13 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
+from freespace import follow
 from freespace.__main__ import available_jobs, main
+from freespace.operators.snapshots import poll_messages
+from freespace.sources import files, sinks, tables
+from freespace.streaming import jobs as streams
 from tests.conftest import data_root
 
 
@@ -17,3 +22,28 @@ def test_cli_writes_result(spark, scratch_dir):
     assert main(["hourly_mean", os.path.join(data_root(), "sf0.001"), "--output", out]) == 0
     table = pq.read_table(out)
     assert table.num_rows > 0 and "avg_availability" in table.column_names
+
+
+def test_following_a_feed_fills_the_store(spark, scratch_dir):
+    source = os.path.join(data_root(), "sf0.01")
+    for option, table in (("--messages", "feed_messages"), ("--polls", "feed_polls")):
+        store = f"{scratch_dir}/{table}"
+        args = follow.arguments([option, f"{source}/{table}.parquet", "--store", store, "--drain"])
+        for _ in range(2):  # the second run finds nothing new
+            streams.run_until_stopped(follow.start(spark, args), 0.1)
+        messages = files.read_messages(spark, f"{source}/feed_messages.parquet") if table == "feed_messages" else poll_messages(files.read_polls(spark, f"{source}/feed_polls.parquet"))
+        assert tables.read_archive(spark, f"{store}/archive").count() == messages.count()
+        assert tables.read_live(spark, f"{store}/live").count() > 0
+
+
+def test_following_needs_one_source():
+    for wrong in ([], ["--messages", "a", "--polls", "b"]):
+        with pytest.raises(SystemExit):
+            follow.arguments([*wrong, "--store", "s"])
+
+
+def test_publishing_targets():
+    assert sinks.publishing_target(topic="t", **{"kafka.bootstrap.servers": "b:9092"}) == ("kafka", {"topic": "t", "kafka.bootstrap.servers": "b:9092"})
+    assert sinks.publishing_target("/landing") == ("parquet", {"path": "/landing"})
+    with pytest.raises(ValueError):
+        sinks.publishing_target()

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from freespace.operators.messages import archive_rows
 from freespace.operators.snapshots import topic_messages
 from freespace.plans import jobs
 from freespace.plans.reference_sql import STREAM_FULL_PERIODS, STREAM_POLLS_TO_LIVE
@@ -101,6 +102,22 @@ def test_map_data_refreshed_again_appends_nothing(spark, scratch_dir):
     assert_same_frames(first, second)
 
 
+def test_a_repair_interrupted_or_repeated_adds_each_reading_once(spark, scratch_dir, monkeypatch):
+    tables_dir, target = os.path.join(data_root(), "sf0.01"), f"{scratch_dir}/repair"
+    tables.append_archive(archive_rows(files.read_messages(spark, f"{tables_dir}/feed_messages.parquet")), f"{target}/archive")
+    topic = tables.read_archive(spark, f"{target}/archive").count()
+
+    def interrupted(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(tables, "append_archive", interrupted)
+        jobs.repair_after_outage(spark, tables_dir, target)
+    repaired = jobs.repair_after_outage(spark, tables_dir, target)
+    assert 0 < repaired.count() == tables.read_archive(spark, f"{target}/archive").count() - topic
+    assert jobs.repair_after_outage(spark, tables_dir, target).count() == 0
+
+
 def test_repeated_runs_keep_lasting_tables_right(spark, scratch_dir):
     tables_dir = os.path.join(data_root(), "sf0.001")
     for job, path in ((jobs.archive_messages, "archive"), (jobs.quarantine_bad_messages, "quarantine"), (jobs.live_rows, "live"), (jobs.rebuild_live_from_archive, "rebuilt")):
