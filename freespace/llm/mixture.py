@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from freespace.llm.cuts import find_cuts, hex_key
-from freespace.llm.storage import stored
+from freespace.llm.storage import stored, unused
 
 #: How sources weigh in turn, in the order of their names.
 WEIGHTS = (5, 2, 1)
@@ -96,17 +96,18 @@ def mix_sources(
         ranked.join(cuts, "stratum").where((F.col("key") >= F.col("bound")) & (fits < F.col("gap")))
         .groupBy("stratum").agg(F.min(F.struct(fits.alias("miss"), "key"))["key"].alias("extra"))
     )
+    own, rank = unused(docs, "_source"), unused(docs, "_rank")
     state = stored(sources.join(cuts, "stratum", "left").join(closing, "stratum", "left"), "mixture").select(
-        F.struct("source", "source_size", "target", "whole", "inclusion", "bound", "extra").alias("_source")
+        F.struct("source", "source_size", "target", "whole", "inclusion", "bound", "extra").alias(own)
     )
-    part = {c: F.col(f"_source.{c}") for c in ("source_size", "target", "whole", "bound", "extra", "inclusion")}
-    chosen = (F.col("_rank") < part["bound"]) | (F.col("_rank") == part["extra"])
+    part = {c: F.col(f"{own}.{c}") for c in ("source_size", "target", "whole", "bound", "extra", "inclusion")}
+    chosen = (F.col(rank) < part["bound"]) | (F.col(rank) == part["extra"])
     size = word_count(F.col(text_col))
     return (
-        docs.join(state, F.col(source_col).eqNullSafe(F.col("_source.source")))
-        .withColumn("_rank", _rank(u, part["inclusion"], doc_id))
+        docs.join(state, F.col(source_col).eqNullSafe(F.col(f"{own}.source")))
+        .withColumn(rank, _rank(u, part["inclusion"], doc_id))
         .withColumn(into, F.struct(
             size.alias("size"), part["source_size"].alias("source_size"), part["target"].alias("target"),
             (part["whole"] + F.when(chosen, 1).otherwise(0)).alias("copies"),
-        )).drop("_source", "_rank")
+        )).drop(own, rank)
     )

@@ -16,3 +16,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark, path = df.sparkSession, work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or with as many underscores after it as it takes to differ from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
