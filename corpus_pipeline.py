@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freespace.llm import decontaminate, language, mixture, shards, simhash
-from freespace.llm.storage import stored
+from freespace.llm.storage import stored, unused
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -43,22 +43,30 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that contain a passage of a benchmark item."""
+    """Drop documents that contain a passage of a benchmark item. Null and empty texts contain none and stay."""
     keyed = _keyed(docs)
     hits = decontaminate.benchmark_hits(keyed, spark.read.parquet(f"{tables}/benchmark.parquet"), id_col="_key")
     return keyed.join(hits.where(F.size("spans") > 0).select(F.col("id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take documents as often as the mixture of sources wants them; a document taken twice is two rows."""
-    copies = F.sequence(F.lit(1), F.col("mix.copies"))
-    mixed = mixture.mix_sources(docs).where("mix.copies > 0")
-    return mixed.withColumn("mix", F.explode(copies)).select(*docs.columns)
+    """Take documents as often as the mixture of sources wants them; a document taken twice is two rows.
+
+    Null and empty texts hold no words, so they are taken by the odds of their source alone.
+    """
+    mix = unused(docs, "mix")
+    copies = F.col(f"{mix}.copies")
+    return mixture.mix_sources(docs, into=mix).where(copies > 0).withColumn(mix, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Deal the documents into eight shards of nearly the same bytes."""
-    return shards.deal_into_shards(docs).select(*docs.columns, "place.shard", "place.slot")
+    """Deal the documents into eight shards of nearly the same bytes; null and empty texts weigh one byte.
+
+    Adds the columns shard and slot, with underscores after their names where documents have such columns.
+    """
+    place = unused(docs, "place")
+    added = [F.col(f"{place}.{name}").alias(unused(docs, name)) for name in ("shard", "slot")]
+    return shards.deal_into_shards(docs, into=place).select(*docs.columns, *added)
 
 
 STAGES = [
