@@ -46,3 +46,13 @@ def test_texts_that_share_an_id_are_judged_alone(spark, scratch_dir):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, other), (2, clean)]
     kept = corpus_pipeline.without_benchmark(spark, docs.where("doc_id = 3"), scratch_dir)
     assert [(r.doc_id, r.text) for r in kept.collect()] == [(3, clean + " fin")]
+
+
+def test_columns_of_documents_stay_as_they_are(spark, scratch_dir):
+    names = ["mix", "place", "shard", "slot", "_source", "_rank"]
+    docs = spark.createDataFrame(documents(), SCHEMA).selectExpr("*", *(f"concat('{n}', doc_id) AS {n}" for n in names))
+    for stage in (corpus_pipeline.mixed_sources, corpus_pipeline.sharded):
+        kept = stage(spark, docs, scratch_dir)
+        assert kept.columns[:len(docs.columns)] == docs.columns
+        assert kept.count() == kept.where(" AND ".join(f"{n} = concat('{n}', doc_id)" for n in names)).count() > 0
+    assert kept.columns[len(docs.columns):] == ["shard_", "slot_"]
