@@ -6,7 +6,7 @@ and *integer* facility id, which several hourly-mean groups can share
 (renames, moved positions, id spellings such as '001' and '1').
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -130,3 +130,31 @@ def archive_dedup(archive: DataFrame) -> DataFrame:
     distinct messages with equal payloads stay apart.
     """
     return archive.dropDuplicates(["ingest_partition", "ingest_seq"])
+
+
+def summarise_readings(archive: DataFrame) -> DataFrame:
+    """What is kept of readings that leave the archive: counts, sum and extremes of availability by date, hour and facility.
+
+    Groups are those of :func:`calendar_hourly_mean`, so means can still be worked out; see
+    :func:`means_with_summaries`. Repeated, inactive and malformed readings count like any other.
+    """
+    return archive.withColumn("ingest_date", utc_date("ingest_minute")).groupBy(*CALENDAR_GROUP).agg(
+        F.count(F.lit(1)).alias("reading_count"), F.count("availability").alias("value_count"), F.sum("availability").alias("availability_sum"),
+        F.min("availability").alias("least"), F.max("availability").alias("greatest"),
+    )
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One row per group, from summaries made at different times."""
+    totals = [F.sum(c).alias(c) for c in ("reading_count", "value_count", "availability_sum")]
+    return summaries.groupBy(*CALENDAR_GROUP).agg(*totals, F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+
+
+def means_with_summaries(archive: DataFrame, summaries: DataFrame, group: Sequence[str] = HOURLY_GROUP) -> DataFrame:
+    """The hourly means of an archive some of whose readings are only left as summaries.
+
+    They equal :func:`hourly_mean` of the whole archive, or with ``CALENDAR_GROUP`` as ``group``
+    :func:`calendar_hourly_mean`.
+    """
+    parts = summarise_readings(archive).unionByName(summaries).withColumn("day_of_month", F.dayofmonth("ingest_date"))
+    return parts.groupBy(*group).agg(F.try_divide(F.sum("availability_sum"), F.sum("value_count")).alias("avg_availability"))

@@ -8,6 +8,7 @@ folder under the session's checkpoint folder and return what they wrote, read
 back from storage.
 """
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 
 from freespace.functions.clock import MICROS_PER_DAY
 from freespace.functions.decode import encode_reading
-from freespace.operators import curves, facilities, feed_health, live, messages, places, reports, rollup, snapshots, stats
+from freespace.operators import curves, facilities, feed_health, live, messages, overflow, places, rekey, reports, rollup, snapshots, stats
 from freespace.plans.workspace import checkpoint_root, work_dir
 from freespace.schemas import ARCHIVE_COLUMNS, CALENDAR_GROUP, HOURLY_GROUP, HOURLY_MEAN_COLUMNS, LIVE_COLUMNS, LIVE_KEY, READING_COLUMNS, SLOT_COLUMNS, WRITE_ORDER
-from freespace.sources import batches, files, sinks, tables
+from freespace.sources import batches, files, retention, sinks, tables
 from freespace.streaming import full_periods, upkeep
 from freespace.streaming import jobs as streams
 
@@ -33,6 +34,10 @@ WALKING_DISTANCE_M = 1000.0
 MICRO_BATCHES = 4
 # First date refreshed by the incremental calendar rollup.
 REFRESH_FROM = "2026-02-20"
+# First date whose readings the retention job keeps one by one.
+KEEP_FROM = dt.date(2026, 2, 1)
+# How many partitions the rekeyed topic has.
+REKEYED_PARTITIONS = 2
 
 
 def table(tables_dir: str, name: str) -> str:
@@ -178,6 +183,24 @@ def archive_messages(spark: SparkSession, tables_dir: str, target: str | None =
     return tables.read_archive(spark, out, [tables.append_archive(messages.archive_rows(feed), out)])
 
 
+def rekey_topic(
+    spark: SparkSession, tables_dir: str, target: str | None = None, topic: str = "readings_by_facility", partition_count: int = REKEYED_PARTITIONS,
+) -> DataFrame:
+    """Publish the topic anew with the facility id as message key; return the new messages and where each came from.
+
+    Writes a message folder ``messages`` below ``target`` (or a new folder), and each key's partition as
+    ``keys``, for messages published later. The old topic stays as it is.
+    """
+    out = target or work_dir(spark, "rekeyed_topic")
+    feed = _messages(spark, tables_dir)
+    keyed = _stored(rekey.message_keys(feed), "message_keys")
+    assigned = _stored(rekey.assign_partitions(keyed, partition_count), "assigned_partitions")
+    assigned.where("key is not null").select("key", "partition").write.parquet(f"{out}/keys")
+    published = rekey.rekeyed(feed, keyed, assigned)
+    published.withColumns({"topic": F.lit(topic), "timestampType": F.lit(0)}).write.parquet(f"{out}/messages")
+    return spark.read.schema(published.schema).parquet(f"{out}/messages")
+
+
 def active_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded messages whose status is above 0."""
     return messages.active_only(_decoded(spark, tables_dir))
@@ -346,6 +369,12 @@ def nearby_alternatives(spark: SparkSession, tables_dir: str, max_distance_m: fl
     return places.nearby_alternatives(_decoded(spark, tables_dir), max_distance_m)
 
 
+def overflow_to_neighbours(spark: SparkSession, tables_dir: str, max_distance_m: float = WALKING_DISTANCE_M) -> DataFrame:
+    """How free the neighbours of each car park are while it is full, and at other times, by hour of day."""
+    readings = _stored(overflow.numbered_readings(_decoded(spark, tables_dir, *overflow.OVERFLOW_READING_COLUMNS)), "overflow_readings")
+    return overflow.overflow_to_neighbours(readings, max_distance_m)
+
+
 def free_spaces_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Free spaces of all car parks together, hour by hour, each by its last known reading."""
     return places.free_spaces_by_hour(_decoded(spark, tables_dir, "facility_id", "status", "available", "capacity"))
@@ -477,6 +506,23 @@ def archive_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.archive_dedup(_archive(spark, tables_dir))
 
 
+def retire_old_readings(
+    spark: SparkSession, tables_dir: str, archive: str | None = None, summaries: str | None = None, keep_from: dt.date = KEEP_FROM,
+) -> DataFrame:
+    """Replace readings older than ``keep_from`` by hourly summaries; return all summaries.
+
+    ``archive`` is a folder of batches, changed in place. Without it, the job works on a copy of the
+    table ``reading_archive``.
+    """
+    out = work_dir(spark, "retention")
+    if archive is None:
+        archive = f"{out}/archive"
+        tables.append_archive(_archive(spark, tables_dir), archive)
+    summaries = summaries or f"{archive.rstrip('/')}_summaries"
+    retention.retire_readings(spark, archive, summaries, keep_from)
+    return retention.read_summaries(spark, archive, summaries)
+
+
 def full_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly means over the archive and every topic message, archived alike."""
     return rollup.hourly_mean(_history(spark, tables_dir, [*HOURLY_GROUP, "availability"]))

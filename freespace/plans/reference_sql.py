@@ -611,6 +611,33 @@ SELECT poll_id, position, ingest_ts, ingest_minute, facility_id, facility_name,
     object_id, longitude, latitude, availability, (poll_id, position) IN (SELECT (poll_id, position) FROM held WHERE poll_id IS NOT NULL) AS in_live
 FROM missing"""
 
+OVERFLOW_TO_NEIGHBOURS = f"""WITH {_CAR_PARKS},
+placed AS (
+    SELECT * FROM car_parks WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY car_park ORDER BY ingest_ts DESC, ingest_partition DESC, ingest_seq DESC) = 1
+),
+pairs AS (SELECT a.car_park AS facility_id, b.car_park AS neighbour_id FROM placed a JOIN placed b ON a.car_park <> b.car_park AND {_DISTANCE} <= 1000),
+states AS (
+    SELECT car_park AS facility_id, ingest_ts, available <= full_level AS is_full FROM car_parks
+    WHERE status > 0 AND available IS NOT NULL AND full_level IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY car_park, ingest_ts ORDER BY ingest_partition DESC, ingest_seq DESC) = 1
+),
+readings AS (
+    SELECT p.facility_id, p.neighbour_id, c.ingest_ts, {_PCT} AS pct
+    FROM car_parks c JOIN pairs p ON c.car_park = p.neighbour_id WHERE status > 0 AND {_PCT} IS NOT NULL
+)
+SELECT r.facility_id, r.neighbour_id, CAST(hour(timezone('UTC', r.ingest_ts)) AS INTEGER) AS hour_of_day,
+    count(*) FILTER (is_full) AS full_count, count(*) FILTER (NOT is_full) AS other_count,
+    avg(pct) FILTER (is_full) AS full_pct, avg(pct) FILTER (NOT is_full) AS other_pct
+FROM readings r ASOF JOIN states s ON r.facility_id = s.facility_id AND r.ingest_ts >= s.ingest_ts
+GROUP BY ALL"""
+
+RETIRE_OLD_READINGS = """
+SELECT CAST(timezone('UTC', ingest_minute) AS DATE) AS ingest_date, hour_of_day, facility_name, facility_id, latitude, longitude,
+    count(*) AS reading_count, count(availability) AS value_count, CAST(sum(availability) AS BIGINT) AS availability_sum,
+    min(availability) AS least, max(availability) AS greatest
+FROM reading_archive WHERE timezone('UTC', ingest_minute) < TIMESTAMP '2026-02-01' GROUP BY ALL"""
+
 # Query name -> reference SQL. Jobs whose output is JSON text (message
 # values), approximate (percentiles), a sample (preview) or a forecast have
 # no entry; their tests use round trips, bounds or held-out data instead.
@@ -677,4 +704,6 @@ REFERENCE_SQL = {
     "stream_unusual_readings": STREAM_UNUSUAL_READINGS,
     "five_minute_curves": FIVE_MINUTE_CURVES,
     "repair_after_outage": REPAIR_AFTER_OUTAGE,
+    "overflow_to_neighbours": OVERFLOW_TO_NEIGHBOURS,
+    "retire_old_readings": RETIRE_OLD_READINGS,
 }

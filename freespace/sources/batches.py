@@ -12,7 +12,8 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freespace.sources.files import file_names, folder_bytes, read_text, write_text
@@ -121,15 +122,52 @@ def compact(
     if not names:
         return
     rows = read_batches(spark, path, schema, names)
+    merged = _write_merged(keep(rows).select(*schema.names), path, names, partition_by)
+    if len(read_batches(spark, path, schema, [merged]).inputFiles()) < len(rows.inputFiles()):
+        _record_merge(spark, path, merged, names)
+
+
+def _write_merged(rows: DataFrame, path: str, names: Sequence[str], partition_by: Sequence[str]) -> str:
     last = max(names).split("~")
     merged = _name(last[0], int(last[1]), _MERGED)
-    kept = keep(rows).select(*schema.names).hint("rebalance", *partition_by)
-    kept.write.partitionBy(*partition_by).parquet(_folder(path, merged))
-    if len(read_batches(spark, path, schema, [merged]).inputFiles()) >= len(rows.inputFiles()):
-        return
+    rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(_folder(path, merged))
+    return merged
+
+
+def _record_merge(spark: SparkSession, path: str, merged: str, names: Sequence[str], note: str | None = None) -> None:
+    """Make readers open batch ``merged`` in place of the batches ``names``, in one step."""
     upto: dict[str, int] = {}
     for writer, number, attempt in (name.split("~") for name in names):
         if not attempt.startswith(_MERGED):
             upto[writer] = max(int(number), upto.get(writer, 0))
-    record = {"name": merged, "upto": upto, "merged": [name for name in names if f"~{_MERGED}" in name]}
+    record = {"name": merged, "upto": upto, "merged": [name for name in names if f"~{_MERGED}" in name], "note": note}
     write_text(spark, f"{path}/_merged/{merged}.json", json.dumps(record))
+
+
+def take_out(
+    spark: SparkSession, path: str, schema: T.StructType, leaving: Column, store: Callable[[DataFrame], str], partition_by: Sequence[str] = (),
+) -> None:
+    """Take the rows that ``leaving`` picks out of the table, once ``store`` has put them, or what is to be kept of them, elsewhere.
+
+    ``store`` gets these rows and returns a note, such as the name of a batch. The note appears among
+    :func:`notes` in the same step in which the rows leave, so an interrupted run has neither effect.
+    Only batches that hold such rows are rewritten, with earlier ones of the same writers. Streams may
+    write meanwhile, but no other upkeep of the table may run.
+    """
+    names = current_batches(spark, path)
+    held = {r[BATCH] for r in read_batches(spark, path, schema, names).where(leaving).select(BATCH).distinct().collect()}
+    if not held:
+        return
+    upto: dict[str, str] = {}
+    for name in sorted(n for n in held if f"~{_MERGED}" not in n):
+        upto[name.split("~")[0]] = name
+    chosen = [n for n in names if n in held or (f"~{_MERGED}" not in n and n <= upto.get(n.split("~")[0], ""))]
+    rows = read_batches(spark, path, schema, chosen)
+    note = store(rows.where(leaving).drop(BATCH))
+    merged = _write_merged(rows.where(~F.coalesce(leaving, F.lit(False))).select(*schema.names), path, chosen, partition_by)
+    _record_merge(spark, path, merged, chosen, note)
+
+
+def notes(spark: SparkSession, path: str) -> list[str]:
+    """What :func:`take_out` noted down whenever rows left the table."""
+    return [m["note"] for m in _merges(spark, path) if m.get("note")]
