@@ -86,9 +86,9 @@ def learn_profiles(
     return (
         labelled.mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        .withColumn("place", F.row_number().over(order) - 1)
-        .where(F.col("place") < size)
-        .select("lang", "gram", "place")
+        .withColumn("nth", F.row_number().over(order))
+        .where(F.col("nth") <= size)
+        .select("lang", "gram", (F.col("nth") - 1).alias("place"))
     )
 
 
