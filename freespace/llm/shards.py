@@ -16,8 +16,11 @@ from freespace.llm.storage import stored
 
 #: Largest share of a shard's bytes by which a cut may miss its place.
 TOLERANCE = 0.001
+#: Largest share of a shard's bytes that a group of copies may have to stay in one shard for certain.
+LIGHT_GROUP = 0.01
 #: Runs of slots numbered side by side within each shard.
 SLOT_RUNS = 512
+_TEXT_DIGITS = 16
 
 
 def text_bytes(text: Column) -> Column:
@@ -31,8 +34,8 @@ def deal_into_shards(
     """Add a struct<shard, slot> named ``into`` to every document (replacing a column of that name).
 
     Shards 0 to ``shards`` - 1 hold nearly the same bytes of text; slots count a shard's rows
-    from 0 without gaps. Copies of a text share a shard unless a shard would become too heavy:
-    a group of copies is cut by a hash of the ids. Rows that repeat both text and id can't be
+    from 0 without gaps. Copies of a text share a shard, unless they hold over a hundredth of a
+    shard's bytes: such a group may be cut by a hash of the ids. Rows that repeat both text and id can't be
     told apart and stay together. Null texts count as one group, null ids likewise. An empty
     table gives an empty table.
     """
@@ -49,6 +52,13 @@ def deal_into_shards(
     cuts = find_cuts(rows, wanted, 32).orderBy("cut").collect()
     # A cut falls before or after the range that holds its target, whichever is nearer.
     bounds = [c["start"] if c["target"] - c["below"] < c["below"] + c["inside"] - c["target"] else c["start"] + "g" for c in cuts]
+    # Bounds longer than a text's hash cut a group of copies; light groups go whole into the later shard.
+    group = F.substring("key", 1, _TEXT_DIGITS)
+    split = {b[:_TEXT_DIGITS] for b in bounds if len(b) > _TEXT_DIGITS}
+    if split:
+        weights = rows.where(group.isin(*split)).groupBy(group.alias("text")).agg(F.sum("weight").alias("weight"))
+        light = {r["text"] for r in weights.where(F.col("weight") <= total / shards * LIGHT_GROUP).collect()}
+        bounds = [b[:_TEXT_DIGITS] if b[:_TEXT_DIGITS] in light else b for b in bounds]
     shard = sum((F.when(F.col("_key") >= b, 1).otherwise(0) for b in bounds), F.lit(0))
 
     runs = rows.withColumnRenamed("key", "_key").groupBy(shard.alias("_shard"), F.col("run").alias("_run")).agg(F.count("*").alias("n"))
