@@ -9,6 +9,7 @@ bytes they share, then, if those reach the guaranteed number, by their differing
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import combinations
 
 import numpy as np
@@ -21,6 +22,8 @@ from freespace.llm.components import connected_components
 from freespace.llm.storage import stored
 
 HASH_SEED = 42
+#: Lists with more fingerprints than this are filed again under one more byte.
+LONG_LIST = 1000
 _CHUNK = 1 << 16
 
 
@@ -97,11 +100,19 @@ def linked(prints: np.ndarray, ids: np.ndarray, max_bits: int) -> list[tuple[int
     return out
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
+def _mask(positions: Iterable[int]) -> int:
+    """The bits of these byte positions as a signed 64-bit integer."""
+    mask = sum(0xFF << 8 * p for p in positions)
+    return mask - ((mask >> 63) << 64)
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int, long_list: int = LONG_LIST) -> DataFrame:
     """Links (a, b) between the ids of distinct fingerprints, enough to connect all within ``max_bits``.
 
     ``prints`` has one row for each distinct fingerprint. It is filed under each group of
-    positional bytes; lists of one entry are dropped before any comparison.
+    positional bytes; lists of one entry are dropped before any comparison. Up to 4 bits, linked
+    fingerprints share at least one byte beside those of their list. So a list of more than ``long_list``
+    is filed again under each further byte, which spreads it over tasks and loses no link.
     """
 
     @F.arrow_udf("array<struct<a:long,b:long>>")
@@ -112,14 +123,18 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
         links = [linked(bits[a:b], ids[a:b], max_bits) for a, b in zip([0, *ends[:-1]], ends, strict=True)] if len(ends) else []
         return pa.array([[{"a": a, "b": b} for a, b in x] for x in links], pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    keys = []
-    for number, group in enumerate(byte_groups(max_bits)):
-        mask = sum(0xFF << 8 * p for p in group)
-        mask -= (mask >> 63) << 64
-        keys.append(F.struct(F.lit(number).alias("list"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bytes")))
+    groups = byte_groups(max_bits)
+    masks = [[_mask({*group, p}) for p in range(8) if p not in group] for group in groups]
+    keys = [F.struct(F.lit(n).alias("list"), F.lit(-1).alias("further"), F.col("fingerprint").bitwiseAND(F.lit(_mask(g))).alias("bytes")) for n, g in enumerate(groups)]
+    filed = prints.select(F.explode(F.array(*keys)).alias("key"), F.struct("fingerprint", "id").alias("entry"))
+    if len(groups[0]) < 8 - max_bits:
+        long = stored(filed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > long_list), "long-lists")
+        further = F.transform(F.get(F.array(*(F.array(*map(F.lit, m)) for m in masks)), F.col("key.list")), lambda mask, n: F.struct(
+            F.col("key.list").alias("list"), n.alias("further"), F.col("entry.fingerprint").bitwiseAND(mask).alias("bytes"),
+        ))
+        filed = filed.join(long, "key", "left").select(F.explode(F.when(F.col("n").isNull(), F.array("key")).otherwise(further)).alias("key"), "entry")
     return (
-        prints.select(F.explode(F.array(*keys)).alias("key"), F.struct("fingerprint", "id").alias("entry"))
-        .groupBy("key").agg(F.collect_list("entry").alias("filed"))
+        filed.groupBy("key").agg(F.collect_list("entry").alias("filed"))
         .where(F.size("filed") > 1)
         .select(F.explode(compare("filed")).alias("link")).select("link.a", "link.b")
     )
