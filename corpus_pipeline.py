@@ -52,7 +52,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take documents as often as the mixture of sources wants them; a document taken twice is two rows.
 
-    Null and empty texts hold no words, so they are taken by the odds of their source alone.
+    Null and empty texts hold no words, so they have the least odds of their source.
     """
     mix = unused(docs, "mix")
     copies = F.col(f"{mix}.copies")

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -160,6 +161,45 @@ def test_mixture_meets_targets(spark, docs, empty):
     assert mixture.mix_sources(docs).count() == docs.count() and mixture.mix_sources(empty).count() == 0
 
 
+def test_documents_are_taken_by_their_own_odds(spark):
+    # Made-up texts of 2, 10 or 50 words; source a has more words than wanted, source b too few.
+    rows = [row(k, "w " * (2, 10, 50)[k % 3], source="a" if k % 4 else "b") for k in range(12000)]
+    mixed = mixture.mix_sources(spark.createDataFrame(rows, SCHEMA), weights=(1, 1)).select("source", "mix.*").toPandas()
+    means = mixed.groupby(["source", "size"]).agg({"copies": "mean", "expected": ["min", "max"]})
+    assert (means["expected"]["min"] == means["expected"]["max"]).all()
+    assert (means["copies"]["mean"] - means["expected"]["min"]).abs().max() < 0.06
+    for source in "ab":
+        odds = means["expected"]["min"][source].tolist()
+        assert odds == sorted(odds) and odds[0] < 0.75 * odds[2]
+    words = (mixed["size"] * mixed["expected"]).groupby(mixed["source"]).sum()
+    assert words.to_dict() == pytest.approx(mixed.groupby("source")["target"].first().to_dict())
+
+
+def test_long_lists_of_fingerprints_lose_no_link(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.integers(0, 1 << 63, 8, dtype=np.uint64)
+    flips = np.array([sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 5), replace=False)) for _ in range(600)], dtype=np.uint64)
+    prints = np.unique(np.resize(centres, 600) ^ flips)
+    rows = [(k, int(p)) for k, p in enumerate(prints.view(np.int64))]
+    df = spark.createDataFrame(rows, "id long, fingerprint long")
+    for max_bits in (2, 4):
+        expected = {k: k for k, _ in rows}
+        for a, b in zip(*np.nonzero(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= max_bits, 1)), strict=True):
+            old, new = expected[int(b)], expected[int(a)]
+            expected = {k: min(old, new) if c in (old, new) else c for k, c in expected.items()}
+        links = simhash.fingerprint_links(df, max_bits, long_list=5)
+        found = {k: k for k in expected} | {r.node: r.component for r in simhash.connected_components(links).collect()}
+        assert found == expected
+
+
+def test_light_groups_of_copies_share_a_shard(spark):
+    # Made-up texts in 300 groups of 20 copies; each holds less than a hundredth of a shard.
+    rows = [row(k, f"text {k % 300:04d}") for k in range(6000)]
+    dealt = shards.deal_into_shards(spark.createDataFrame(rows, SCHEMA), 2).select("text", "place.shard").toPandas()
+    assert (dealt.groupby("text")["shard"].nunique() == 1).all()
+    assert dealt["shard"].value_counts().min() >= 2960
+
+
 def test_statistics_equal_plain_counts(spark, docs):
     more = spark.createDataFrame([row(90, "# a\n# a\n\n  \n# b é|é é|é é|é é|é"), row(91, "x y z x y z x\nx y z")], SCHEMA)
     for r in docs.union(more).select("text", quality.text_statistics(F.col("text")).alias("s")).collect():
